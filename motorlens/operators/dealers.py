@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
+from motorlens.operators.cleaning import CLEAN_LISTINGS_SQL
 from motorlens.session import ensure_checkpoint_dir
 
 
@@ -90,3 +91,14 @@ def dealer_network_components(listings: DataFrame, max_dealers: int = 50, max_ro
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("dealer_id"), F.col("label").alias("component"), "size")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DEALER_INVENTORY_SUMMARY_SQL = (
+    f"WITH rows AS (SELECT DISTINCT * FROM ({CLEAN_LISTINGS_SQL})) "
+    "SELECT dealer_id, count(*) AS ads, count(DISTINCT vin) AS vehicles, "
+    "CAST(round(avg(CAST(last_seen - first_seen AS DOUBLE))) AS DOUBLE) AS avg_days, "
+    "CAST(round(avg((1 - ask_price / msrp) * 100) FILTER (WHERE msrp > 0 AND ask_price > 0)) AS DOUBLE) "
+    "AS avg_discount_pct FROM rows GROUP BY dealer_id"
+)

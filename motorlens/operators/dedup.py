@@ -51,3 +51,26 @@ def mileage_is_plausible():
     mileage is known and non-zero.
     """
     return ~((F.col("mileage") == 0) & (F.col("is_new") == F.lit(False)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_keep_first(source: str, keys: str, order: str) -> str:
+    return (f"SELECT * EXCLUDE (_pick) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) "
+            f"AS _pick FROM ({source})) WHERE _pick = 1")
+
+
+_SQL_TIE_BREAK = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE_BREAK)
+
+
+def distinct_ads_sql(source: str) -> str:
+    """DuckDB statement of ``distinct_ads`` over a clean-listings query."""
+    return _sql_keep_first(source, "vin, first_seen", f"last_seen DESC NULLS LAST, {_SQL_TIE_BREAK}")
+
+
+def distinct_vehicles_sql(source: str) -> str:
+    """DuckDB statement of ``distinct_vehicles`` over a clean-listings query."""
+    return _sql_keep_first(source, "vin", f"first_seen ASC NULLS LAST, last_seen DESC NULLS LAST, {_SQL_TIE_BREAK}")
+
+
+PLAUSIBLE_MILEAGE_SQL = "NOT (mileage = 0 AND is_new = false)"

@@ -25,12 +25,17 @@ US_AD_COLUMNS = [
 def _parsed(fields) -> Column:
     """The payload parsed against an all-text schema; broken JSON fills only the corrupt column."""
     return F.from_json(
-        bytes_as_text("value"),
+        F.col("value").cast("string"),
         text_struct(fields, CORRUPT_COLUMN),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
 
 
+def _parsed_ok(parsed: str) -> Column:
+    """The payload is valid UTF-8 and parsed as one JSON object (NULL for a NULL value)."""
+    return F.is_valid_utf8(F.col("value").cast("string")) & F.col(f"{parsed}.{CORRUPT_COLUMN}").isNull()
+
+
 def payload_is_bad() -> Column:
     """True when ``value`` is NULL, not valid UTF-8, or not one JSON object."""
     text = F.col("value").cast("string")
@@ -52,8 +57,8 @@ def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[
     ``vin``). ``year`` stays text. With ``blank_as_null`` empty text fields
     become NULL. Envelope columns named in ``keep`` are carried along.
     """
-    p = messages.select(_parsed(US_AD_FIELDS).alias("p"), "timestamp", *keep)
-    good = F.col(f"p.{CORRUPT_COLUMN}").isNull()
+    p = messages.select(_parsed(US_AD_FIELDS).alias("p"), "value", "timestamp", *keep)
+    good = _parsed_ok("p")
 
     def field(name: str) -> Column:
         return F.when(good, F.col(f"p.{name}"))
@@ -76,8 +81,8 @@ def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[
 
 def decode_eu_ads(messages: DataFrame) -> DataFrame:
     """European ads: mileage and year text, plus integer copies as ``odometer`` and ``year``."""
-    p = messages.select(_parsed(EU_AD_FIELDS).alias("p"), "timestamp")
-    good = F.col(f"p.{CORRUPT_COLUMN}").isNull()
+    p = messages.select(_parsed(EU_AD_FIELDS).alias("p"), "value", "timestamp")
+    good = _parsed_ok("p")
     mileage = F.when(good, F.col("p.mileage"))
     year = F.when(good, F.col("p.manufacture_year"))
     return p.select(
@@ -213,3 +218,97 @@ def replay_us_ads(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     header = [h.strip() for h in header]
     body = export.filter(F.col("line_no") != F.lit(head["line_no"]))
     return csv_lines_to_messages(body, header)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the feed rules over the raw message tables, used by the tests.
+
+def _sql_text(table: str) -> str:
+    """Messages with ``j``, the payload text when it is one valid JSON object, else NULL."""
+    return (
+        f"(SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j "
+        f"FROM (SELECT *, try(decode(value)) AS t FROM {table}))"
+    )
+
+
+def _sql_field(name: str) -> str:
+    return f"json_extract_string(j, '$.{name}')"
+
+
+def _sql_decoded_us(source: str, blank_as_null: bool = False, keep: tuple[str, ...] = ()) -> str:
+    from motorlens.operators.cleaning import sql_double
+
+    def text(name: str, wire: str | None = None) -> str:
+        f = _sql_field(wire or name)
+        return f"NULLIF({f}, '')" if blank_as_null else f
+
+    id_text = _sql_field("id")
+    cols = {
+        "id": f"CASE WHEN regexp_full_match({id_text}, '[+-]?[0-9]+') THEN try_cast({id_text} AS BIGINT) END",
+        "price": sql_double(_sql_field("price")),
+        "odometer": sql_double(_sql_field("odometer")),
+        "posting_date": (f"CASE WHEN regexp_matches({_sql_field('posting_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                         f"THEN CAST(try_strptime(substr({_sql_field('posting_date')}, 1, 10), '%Y-%m-%d') AS DATE) END"),
+        "timestamp": "timestamp",
+        "vin": text("vin", "VIN"),
+    }
+    select = ", ".join(f"{cols.get(c, text(c))} AS \"{c}\"" for c in US_AD_COLUMNS)
+    extra = "".join(f", \"{c}\"" for c in keep)
+    return f"SELECT {select}{extra} FROM {_sql_text(source)}"
+
+
+DECODE_US_ADS_SQL = _sql_decoded_us("us_ad_feed")
+DECODE_US_ADS_BLANK_AS_NULL_SQL = _sql_decoded_us("us_ad_feed", blank_as_null=True)
+
+
+def _sql_decoded_eu(source: str) -> str:
+    from motorlens.operators.cleaning import sql_int
+
+    return (
+        f"SELECT {_sql_field('mileage')} AS mileage, {_sql_field('manufacture_year')} AS manufacture_year, "
+        f"timestamp, {sql_int(_sql_field('mileage'))} AS odometer, {sql_int(_sql_field('manufacture_year'))} AS year "
+        f"FROM {_sql_text(source)}"
+    )
+
+
+DECODE_EU_ADS_SQL = _sql_decoded_eu("eu_ad_feed")
+
+
+def sql_vin_is_valid(vin: str) -> str:
+    """DuckDB statement of the VIN check-digit rule."""
+    from motorlens.functions.vin import VIN_LETTER_VALUES, VIN_LETTERS, VIN_SHAPE, VIN_WEIGHTS
+
+    digits = f"translate(upper({vin}), '{VIN_LETTERS}', '{VIN_LETTER_VALUES}')"
+    total = " + ".join(f"(ascii(substr({digits}, {i + 1}, 1)) - 48) * {w}" for i, w in enumerate(VIN_WEIGHTS) if w)
+    rem = f"(({total}) % 11)"
+    return (f"coalesce(CASE WHEN regexp_matches({vin}, '{VIN_SHAPE}') THEN (CASE WHEN {rem} = 10 THEN 'X' "
+            f"ELSE CAST({rem} AS VARCHAR) END) = substr({vin}, 9, 1) END, false)")
+
+
+VALIDATE_VINS_SQL = f"SELECT vin, {sql_vin_is_valid('vin')} AS is_vin_valid FROM ({DECODE_US_ADS_SQL})"
+
+MERGE_FEEDS_SQL = (
+    f"SELECT 'us' AS market, timestamp, {{year}} AS year, odometer, vin, state, manufacturer FROM ({DECODE_US_ADS_SQL}) "
+    f"UNION ALL SELECT 'eu' AS market, timestamp, year, CAST(odometer AS DOUBLE) AS odometer, NULL AS vin, "
+    f"NULL AS state, NULL AS manufacturer FROM ({DECODE_EU_ADS_SQL})"
+)
+
+
+def _fill_merge() -> str:
+    from motorlens.operators.cleaning import sql_int
+
+    return MERGE_FEEDS_SQL.replace("{year}", sql_int("year"))
+
+
+MERGE_FEEDS_SQL = _fill_merge()
+
+QUARANTINE_BAD_MESSAGES_SQL = (
+    "SELECT topic, \"partition\", \"offset\", timestamp, try(decode(key)) AS key_text, t AS value_text "
+    f"FROM {_sql_text('us_ad_feed')} WHERE j IS NULL"
+)
+
+DEDUPE_AD_STREAM_SQL = _sql_decoded_us(
+    "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY timestamp, \"partition\", "
+    "\"offset\") AS _first FROM us_ad_feed) WHERE _first = 1)",
+    keep=("partition", "offset"),
+)

@@ -154,3 +154,82 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
         .orderBy("window_start", F.col("state").asc_nulls_first())
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the feed statistics over the raw message tables.
+
+def _us(body: str) -> str:
+    from motorlens.operators.feeds import DECODE_US_ADS_SQL
+
+    return f"WITH ads AS ({DECODE_US_ADS_SQL}) {body}"
+
+
+def _merged(body: str) -> str:
+    from motorlens.operators.feeds import MERGE_FEEDS_SQL
+
+    return f"WITH merged AS ({MERGE_FEEDS_SQL}) {body}"
+
+
+def _vin_ok(vin: str) -> str:
+    from motorlens.operators.feeds import sql_vin_is_valid
+
+    return sql_vin_is_valid(vin)
+
+
+RUNNING_MILEAGE_BY_YEAR_SQL = _us(
+    "SELECT year, CAST(round(avg(odometer)) AS DOUBLE) AS avg_mileage FROM ads WHERE year IS NOT NULL "
+    "GROUP BY year ORDER BY year DESC"
+)
+AVG_MILEAGE_STREAM_SQL = RUNNING_MILEAGE_BY_YEAR_SQL.replace("AS avg_mileage", "AS \"AvgMileage\"")
+
+CONDITION_LEADERBOARD_SQL = _us(
+    "SELECT manufacturer, count(*) AS cars FROM ads WHERE condition = 'excellent' GROUP BY manufacturer "
+    "ORDER BY cars DESC, manufacturer"
+)
+EXCELLENT_CONDITION_STREAM_SQL = CONDITION_LEADERBOARD_SQL.replace("AS cars", "AS \"NumOfCars\"").replace(
+    "ORDER BY cars", "ORDER BY \"NumOfCars\"")
+
+_SQL_WINDOWS = (
+    "counts AS (SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, state, count(*) AS ads FROM ("
+    "SELECT time_bucket(INTERVAL 30 SECOND, timestamp) AS window_start, state FROM ads UNION ALL "
+    "SELECT time_bucket(INTERVAL 30 SECOND, timestamp) - INTERVAL 30 SECOND, state FROM ads) GROUP BY 1, 2, 3) "
+)
+
+STATE_WINDOW_COUNTS_SQL = _us(", " + _SQL_WINDOWS + "SELECT * FROM counts")
+
+BUSIEST_STATE_WINDOWS_SQL = _us(
+    ", " + _SQL_WINDOWS + "SELECT * FROM (SELECT * FROM counts ORDER BY ads DESC, window_start, state NULLS FIRST "
+    "LIMIT 10) ORDER BY window_start, state NULLS FIRST"
+)
+ADS_PER_STATE_STREAM_SQL = BUSIEST_STATE_WINDOWS_SQL.replace("SELECT * FROM (SELECT * FROM counts", (
+    "SELECT window_start, window_end, state, ads AS \"NumOfAds\" FROM (SELECT * FROM counts"))
+ADS_PER_STATE_SNAPSHOTS_SQL = BUSIEST_STATE_WINDOWS_SQL
+
+TOP_STATES_PER_WINDOW_SQL = _us(
+    ", " + _SQL_WINDOWS + "SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY "
+    "ads DESC, state NULLS FIRST) AS INTEGER) AS rank FROM counts) WHERE rank <= 10"
+)
+
+VIN_VALIDITY_BY_STATE_SQL = _us(
+    f"SELECT state, count(*) AS ads, CAST(sum(CAST({_vin_ok('vin')} AS BIGINT)) AS BIGINT) AS valid_vins, "
+    f"sum(CAST({_vin_ok('vin')} AS BIGINT)) / count(*) AS valid_share FROM ads GROUP BY state"
+)
+
+REPEATED_VINS_IN_FEED_SQL = _us(
+    f"SELECT upper(vin) AS vin, count(DISTINCT id) AS ads, count(DISTINCT state) AS states FROM ads "
+    f"WHERE {_vin_ok('vin')} GROUP BY upper(vin) HAVING count(DISTINCT id) >= 2"
+)
+
+VIN_CHECK_STREAM_SQL = _us(f"SELECT vin AS \"VIN\", {_vin_ok('vin')} AS is_vin_valid FROM ads")
+
+COMBINED_MILEAGE_BY_YEAR_SQL = _merged(
+    "SELECT year, CAST(round(avg(odometer)) AS DOUBLE) AS avg_mileage FROM merged WHERE year IS NOT NULL "
+    "GROUP BY year ORDER BY year DESC"
+)
+COMBINED_MILEAGE_STREAM_SQL = COMBINED_MILEAGE_BY_YEAR_SQL.replace("AS avg_mileage", "AS \"AvgMileage\"")
+
+MILEAGE_BY_YEAR_AND_MARKET_SQL = _merged(
+    "SELECT market, year, count(*) AS ads, CAST(round(avg(odometer)) AS DOUBLE) AS avg_mileage FROM merged "
+    "WHERE year IS NOT NULL GROUP BY market, year ORDER BY year DESC, market"
+)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
-from motorlens.operators.dedup import mileage_is_plausible
+from motorlens.operators.cleaning import CLEAN_BIRTHS_SQL, CLEAN_LISTINGS_SQL
+from motorlens.operators.dedup import (
+    PLAUSIBLE_MILEAGE_SQL,
+    distinct_ads_sql,
+    distinct_vehicles_sql,
+    mileage_is_plausible,
+)
 
 
 def _discount_pct():
@@ -228,3 +234,107 @@ def approx_distinct_vehicles_by_month(listings: DataFrame, relative_sd: float =
             F.approx_count_distinct("vin", relative_sd).alias("distinct_vins_est"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the analyses over the raw tables, used by the tests.
+
+def _with(body: str) -> str:
+    return (
+        f"WITH listings AS ({CLEAN_LISTINGS_SQL}), "
+        f"ads AS ({distinct_ads_sql('SELECT * FROM listings')}), "
+        f"vehicles AS ({distinct_vehicles_sql('SELECT * FROM listings')}), "
+        f"plausible AS (SELECT * FROM ads WHERE msrp > 0 AND {PLAUSIBLE_MILEAGE_SQL}), "
+        f"births AS ({CLEAN_BIRTHS_SQL}) "
+        + body
+    )
+
+
+_SQL_DISCOUNT = "(1 - ask_price / msrp) * 100"
+
+DISTINCT_ADS_SQL = _with("SELECT * FROM ads")
+DISTINCT_VEHICLES_SQL = _with("SELECT * FROM vehicles")
+PLAUSIBLE_LISTINGS_SQL = _with("SELECT * FROM plausible")
+
+DAYS_ON_MARKET_SQL = _with(
+    "SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, "
+    "CAST(round(avg(CAST(last_seen - first_seen AS DOUBLE))) AS DOUBLE) AS avg_days "
+    "FROM ads WHERE year(first_seen) BETWEEN 2018 AND 2020 GROUP BY 1"
+)
+
+MSRP_DISCOUNT_SQL = _with(
+    f"SELECT CAST(round(avg({_SQL_DISCOUNT})) AS DOUBLE) AS avg_discount_pct FROM ads WHERE msrp > 0 AND ask_price > 0"
+)
+
+RELISTING_COUNTS_SQL = _with(
+    "SELECT vin, count(*) AS ads FROM plausible GROUP BY vin ORDER BY ads DESC, vin ASC NULLS LAST LIMIT 20"
+)
+
+MILEAGE_BY_MODEL_YEAR_SQL = _with(
+    f"SELECT model_year, CAST(round(avg(mileage)) AS DOUBLE) AS avg_mileage FROM vehicles "
+    f"WHERE {PLAUSIBLE_MILEAGE_SQL} AND model_year < 2021 GROUP BY model_year ORDER BY model_year DESC"
+)
+
+MONTHLY_AD_VOLUME_SQL = _with(
+    "SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, CAST(month(first_seen) AS INTEGER) AS posting_month, "
+    "count(*) AS ads, year(first_seen) || '-' || month(first_seen) AS month FROM listings "
+    "WHERE date_trunc('month', first_seen) BETWEEN DATE '2018-06-01' AND DATE '2020-06-30' "
+    "GROUP BY 1, 2, 4 ORDER BY ads DESC, posting_year, posting_month"
+)
+
+_SQL_BRAND_COUNTS = (
+    "counts AS (SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, brand, count(*) AS ads "
+    "FROM vehicles GROUP BY 1, 2), maxima AS (SELECT posting_year, max(ads) AS top_ads FROM counts GROUP BY 1) "
+)
+
+TOP_BRAND_PER_YEAR_SQL = (
+    f"WITH listings AS ({CLEAN_LISTINGS_SQL}), vehicles AS ({distinct_vehicles_sql('SELECT * FROM listings')}), "
+    + _SQL_BRAND_COUNTS
+    + "SELECT c.brand, c.posting_year, c.ads FROM counts c JOIN maxima m "
+    "ON c.posting_year IS NOT DISTINCT FROM m.posting_year AND c.ads = m.top_ads "
+    "ORDER BY c.posting_year DESC NULLS LAST, c.brand"
+)
+
+TOP_BRAND_PER_YEAR_AS_WRITTEN_SQL = (
+    f"WITH listings AS ({CLEAN_LISTINGS_SQL}), vehicles AS ({distinct_vehicles_sql('SELECT * FROM listings')}), "
+    + _SQL_BRAND_COUNTS
+    + "SELECT c.brand, m.posting_year, c.ads FROM counts c JOIN maxima m ON c.ads = m.top_ads "
+    "ORDER BY m.posting_year DESC"
+)
+
+# Two-decimal rounding on the shortest decimal form of the mean, as Spark rounds.
+SEATS_VS_BIRTHS_SQL = _with(
+    "SELECT s.posting_year, s.avg_seats, b.births FROM (SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, "
+    "CAST(round(CAST(CAST(avg(seats) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS avg_seats "
+    "FROM vehicles WHERE seats IS NOT NULL GROUP BY 1) s "
+    "JOIN births b ON s.posting_year = b.year WHERE b.births IS NOT NULL"
+)
+
+PRICE_DROPS_PER_VEHICLE_SQL = _with(
+    "SELECT vin, count(*) AS ads, max(ask_price) FILTER (WHERE pos = 1) AS first_price, "
+    "max(ask_price) FILTER (WHERE pos = n) AS last_price, count(drop) AS drops, "
+    "coalesce(sum(drop), 0.0) AS total_drop FROM (SELECT vin, ask_price, "
+    "row_number() OVER (PARTITION BY vin ORDER BY first_seen ASC NULLS LAST) AS pos, "
+    "count(*) OVER (PARTITION BY vin) AS n, "
+    "CASE WHEN ask_price < lag(ask_price) OVER (PARTITION BY vin ORDER BY first_seen ASC NULLS LAST) "
+    "THEN lag(ask_price) OVER (PARTITION BY vin ORDER BY first_seen ASC NULLS LAST) - ask_price END AS drop "
+    "FROM plausible WHERE ask_price > 0) WHERE n >= 2 GROUP BY vin"
+)
+
+BRAND_SHARE_BY_YEAR_SQL = _with(
+    "SELECT posting_year, brand, vehicles, vehicles / sum(vehicles) OVER (PARTITION BY posting_year) AS share "
+    "FROM (SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, brand, count(*) AS vehicles FROM vehicles "
+    "WHERE first_seen IS NOT NULL GROUP BY 1, 2)"
+)
+
+MSRP_DISCOUNT_BY_BRAND_YEAR_SQL = _with(
+    f"SELECT brand, CAST(year(first_seen) AS INTEGER) AS posting_year, count(*) AS ads, "
+    f"CAST(round(avg({_SQL_DISCOUNT})) AS DOUBLE) AS avg_discount_pct FROM ads "
+    f"WHERE msrp > 0 AND ask_price > 0 AND first_seen IS NOT NULL GROUP BY 1, 2"
+)
+
+DAYS_ON_MARKET_BY_BRAND_SQL = _with(
+    "SELECT brand, CAST(year(first_seen) AS INTEGER) AS posting_year, count(*) AS ads, "
+    "CAST(round(avg(CAST(last_seen - first_seen AS DOUBLE))) AS DOUBLE) AS avg_days FROM ads "
+    "WHERE year(first_seen) BETWEEN 2018 AND 2020 GROUP BY 1, 2"
+)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
+from motorlens.operators.cleaning import CLEAN_LISTINGS_SQL
 
 CURVE_COLUMNS = ["model", "brand", "model_year", "min_price", "max_price", "avg_price", "cars", "price_diff"]
 
@@ -148,3 +149,50 @@ def approx_price_quantiles_by_model(
         )
         .select("model", "brand", "cars", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the price analyses over the raw tables, used by the tests.
+
+_SQL_GROUPS = (
+    f"WITH listings AS ({CLEAN_LISTINGS_SQL}), groups AS (SELECT model, brand, model_year, "
+    "min(ask_price) AS min_price, max(ask_price) AS max_price, CAST(round(avg(ask_price)) AS DOUBLE) AS avg_price, "
+    "count(*) AS cars FROM listings WHERE ask_price > 0 AND ask_price < 500000 AND model_year < 2021 "
+    "GROUP BY model, brand, model_year), "
+    "curve AS (SELECT model, brand, model_year, min_price, max_price, avg_price, cars, "
+    "avg_price - lead(avg_price) OVER (PARTITION BY model, brand ORDER BY model_year) AS price_diff FROM groups) "
+)
+
+PRICE_CURVE_SQL = _SQL_GROUPS + "SELECT * FROM curve ORDER BY model_year DESC, model, brand"
+
+PRICE_CURVE_AS_WRITTEN_SQL = _SQL_GROUPS + (
+    "SELECT model, brand, model_year, min_price, max_price, avg_price, cars, avg_price - lead(avg_price) OVER "
+    "(ORDER BY model ASC NULLS FIRST, brand ASC NULLS FIRST, model_year ASC NULLS FIRST) AS price_diff "
+    "FROM groups ORDER BY model_year DESC"
+)
+
+_SQL_RANKED = (
+    "ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY model, brand ORDER BY model_year DESC) - 1 AS INTEGER) "
+    "AS age_rank FROM curve) "
+)
+
+MODEL_PRICE_HISTORY_SQL = _SQL_GROUPS + ", " + _SQL_RANKED + (
+    "SELECT * FROM ranked WHERE model = 'Corolla' ORDER BY model_year DESC, brand"
+)
+
+DEPRECIATION_PHASES_SQL = _SQL_GROUPS + ", " + _SQL_RANKED + (
+    "SELECT model, brand, CAST(round(avg(price_diff) FILTER (WHERE age_rank BETWEEN 1 AND 4)) AS DOUBLE) "
+    "AS early_avg_diff, CAST(round(avg(price_diff) FILTER (WHERE age_rank >= 5)) AS DOUBLE) AS late_avg_diff "
+    "FROM ranked GROUP BY model, brand"
+)
+
+PRICE_DASHBOARD_SQL = _SQL_GROUPS + (
+    "SELECT DISTINCT brand, model, model_year, avg_price, price_diff, cars FROM curve WHERE model = 'Corolla' "
+    "ORDER BY model_year DESC"
+)
+
+DEPRECIATION_RATE_FIT_SQL = _SQL_GROUPS + (
+    "SELECT model, brand, count(*) AS years, regr_slope(ln(avg_price), CAST(model_year AS DOUBLE)) AS slope, "
+    "1 - exp(-regr_slope(ln(avg_price), CAST(model_year AS DOUBLE))) AS annual_decline "
+    "FROM curve WHERE avg_price >= 1 GROUP BY model, brand HAVING count(*) >= 3"
+)
