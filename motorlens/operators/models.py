@@ -77,12 +77,14 @@ def price_model(ads: DataFrame, max_price: float = 500000, holdout_share: float
 
 
 def time_to_sell_model(ads: DataFrame, max_price: float = 500000, holdout_share: float = 0.2,
-                       reg_param: float = 0.01) -> DataFrame:
+                       reg_param: float = 1.0) -> DataFrame:
     """Expected days on market per ad, learned from price, discount from list
     price, brand, model year and mileage.
 
     Trains on ads with a known, non-negative listing span. Input is
-    ``distinct_ads`` output.
+    ``distinct_ads`` output. Time on market is noisy, so the default
+    regularisation is strong: with no usable signal the predictions shrink
+    towards the mean instead of fitting noise.
     """
     discount = F.when(F.col("msrp") > 0, (F.lit(1.0) - F.try_divide(F.col("ask_price"), F.col("msrp"))) * 100)
     rows = (
