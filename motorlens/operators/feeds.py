@@ -165,7 +165,9 @@ def dedupe_ad_stream(messages: DataFrame) -> DataFrame:
 
 # One CSV field: a double-quoted field (quotes doubled inside, optional outer
 # white space) that ends at a comma or the end, or else any run of non-commas.
-_CSV_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*(?=,|\z)|[^,]*)'
+# The quoted body is written as an unrolled loop so that long texts do not
+# make the regex engine recurse once per character.
+_CSV_FIELD = r'(?:^|,)(\s*"[^"]*+(?:""[^"]*+)*+"\s*(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)^\s*"(.*)"\s*$'
 
 
