@@ -31,6 +31,18 @@ def _parsed(fields) -> Column:
     )
 
 
+def _parse_once(messages: DataFrame, fields, keep: tuple[str, ...]) -> DataFrame:
+    """``p`` (the parsed payload), ``value``, ``timestamp`` and ``keep`` columns.
+
+    The parse sits inside a generator, which filters cannot be pushed
+    through. Without it Catalyst would substitute the parse into every
+    reference of a filter on a decoded field (a VIN check has dozens), and
+    each message would be parsed that many times.
+    """
+    row = F.struct(_parsed(fields).alias("p"), "value", "timestamp", *keep)
+    return messages.select(F.inline(F.array(row)))
+
+
 def _parsed_ok(parsed: str) -> Column:
     """The payload is valid UTF-8 and parsed as one JSON object (NULL for a NULL value)."""
     return F.is_valid_utf8(F.col("value").cast("string")) & F.col(f"{parsed}.{CORRUPT_COLUMN}").isNull()
@@ -57,7 +69,7 @@ def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[
     ``vin``). ``year`` stays text. With ``blank_as_null`` empty text fields
     become NULL. Envelope columns named in ``keep`` are carried along.
     """
-    p = messages.select(_parsed(US_AD_FIELDS).alias("p"), "value", "timestamp", *keep)
+    p = _parse_once(messages, US_AD_FIELDS, keep)
     good = _parsed_ok("p")
 
     def field(name: str) -> Column:
@@ -81,7 +93,7 @@ def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[
 
 def decode_eu_ads(messages: DataFrame) -> DataFrame:
     """European ads: mileage and year text, plus integer copies as ``odometer`` and ``year``."""
-    p = messages.select(_parsed(EU_AD_FIELDS).alias("p"), "value", "timestamp")
+    p = _parse_once(messages, EU_AD_FIELDS, ())
     good = _parsed_ok("p")
     mileage = F.when(good, F.col("p.mileage"))
     year = F.when(good, F.col("p.manufacture_year"))

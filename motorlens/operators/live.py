@@ -85,19 +85,15 @@ def vin_validity_by_state(ads: DataFrame) -> DataFrame:
 def repeated_vins_in_feed(ads: DataFrame) -> DataFrame:
     """Valid VINs (compared in upper case) seen in two or more distinct ads.
 
-    Distinct ids and states are counted after per-(vin, id) and
-    per-(vin, state) de-duplication, which is merged map-side.
+    Both distinct counts come from one pass over the decoded feed; Spark
+    plans them as one aggregation keyed by (vin, id) and (vin, state), so a
+    VIN's rows are combined map-side.
     """
     valid = ads.filter(vin_is_valid("vin")).select(F.upper("vin").alias("vin"), "id", "state")
-    ids = valid.filter(F.col("id").isNotNull()).select("vin", "id").distinct().groupBy("vin").agg(F.count(F.lit(1)).alias("ads"))
-    states = (
-        valid.filter(F.col("state").isNotNull()).select("vin", "state").distinct()
-        .groupBy("vin").agg(F.count(F.lit(1)).alias("states"))
-    )
     return (
-        ids.filter(F.col("ads") >= 2)
-        .join(states, "vin", "left")
-        .select("vin", "ads", F.coalesce("states", F.lit(0)).cast("long").alias("states"))
+        valid.groupBy("vin")
+        .agg(F.countDistinct("id").alias("ads"), F.countDistinct("state").alias("states"))
+        .filter(F.col("ads") >= 2)
     )
 
 

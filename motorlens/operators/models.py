@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.operators.market import plausible_listings
+from motorlens.session import ensure_checkpoint_dir
 
 
 def _holdout(keys: list[str], share: float) -> Column:
@@ -26,8 +27,14 @@ def _holdout(keys: list[str], share: float) -> Column:
 
 def _regression(rows: DataFrame, label: str, categorical: list[str], numeric: list[str],
                 key: list[str], holdout_share: float, reg_param: float) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training share and score every row."""
-    prepared = rows
+    """Fit on the training share and score every row.
+
+    The input is written once to the shared checkpoint folder, so the
+    several passes of fitting and scoring read it instead of recomputing
+    the de-duplication each time.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    prepared = rows.select(*dict.fromkeys(key + [label] + categorical + numeric + ["ask_price"])).checkpoint()
     features = []
     for c in numeric:
         prepared = prepared.withColumn(f"{c}__known", F.col(c).isNotNull().cast("double"))
@@ -48,7 +55,7 @@ def _regression(rows: DataFrame, label: str, categorical: list[str], numeric: li
         features.append(f"{c}__onehot")
     stages.append(VectorAssembler(inputCols=features, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                                   regParam=reg_param, elasticNetParam=0.0, maxIter=50))
+                                   regParam=reg_param, elasticNetParam=0.0, solver="normal"))
     model = Pipeline(stages=stages).fit(prepared.filter(F.col("split") == "train"))
     return model, model.transform(prepared)
 
