@@ -60,7 +60,8 @@ def test_scan_reads_only_needed_columns(spark, folder):
     text = plan(queries.price_curve(spark, folder))
     assert "ReadSchema: struct<askPrice:string,brandName:string,modelName:string,vf_ModelYear:string>" in text
     text = plan(queries.running_mileage_by_year(spark, folder))
-    assert "ReadSchema: struct<value:binary>" in text
+    # The payload and its record time; key and the other envelope columns are not read.
+    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in text
 
 
 def test_vin_filter_reaches_the_scan(spark, folder):
