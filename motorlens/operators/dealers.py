@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
 from motorlens.operators.cleaning import CLEAN_LISTINGS_SQL
+from motorlens.operators.dedup import distinct_ads_sql
 from motorlens.session import ensure_checkpoint_dir
 
 
@@ -93,6 +94,34 @@ def dealer_network_components(listings: DataFrame, max_dealers: int = 50, max_ro
     return labels.join(sizes, "label").select(F.col("node").alias("dealer_id"), F.col("label").alias("component"), "size")
 
 
+def dealer_price_positioning(ads: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:
+    """How each dealer prices against the market for the same car.
+
+    Each priced ad (``0 < ask_price < max_price``, ``model_year <
+    before_year``) is compared with the mean asking price of all such ads of
+    its (model, brand, model year), NULL keys matching each other.
+    ``price_index`` is the dealer's mean of ask / market mean (1.0 is at
+    market); ``above_market_share`` the share of its ads priced above it.
+    The market side is aggregated to one row per car group and joined back on
+    the group keys, so a popular group is never gathered into one task.
+    """
+    keys = ["model", "brand", "model_year"]
+    priced = ads.filter(
+        (F.col("ask_price") > 0) & (F.col("ask_price") < max_price) & (F.col("model_year") < before_year)
+    ).select("dealer_id", *keys, "ask_price")
+    market = priced.groupBy(*keys).agg(F.avg("ask_price").alias("market_price"))
+    joined = priced.alias("a").join(
+        market.alias("m"),
+        [F.col(f"a.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys],
+    ).select("a.dealer_id", (F.col("a.ask_price") / F.col("m.market_price")).alias("ratio"),
+             (F.col("a.ask_price") > F.col("m.market_price")).alias("above"))
+    return joined.groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.avg("ratio").alias("price_index"),
+        F.avg(F.col("above").cast("double")).alias("above_market_share"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DEALER_INVENTORY_SUMMARY_SQL = (
@@ -102,3 +131,14 @@ DEALER_INVENTORY_SUMMARY_SQL = (
     "CAST(round(avg((1 - ask_price / msrp) * 100) FILTER (WHERE msrp > 0 AND ask_price > 0)) AS DOUBLE) "
     "AS avg_discount_pct FROM rows GROUP BY dealer_id"
 )
+
+DEALER_PRICE_POSITIONING_SQL = (
+    f"WITH listings AS ({CLEAN_LISTINGS_SQL}), ads AS ({distinct_ads_sql('SELECT * FROM listings')}), "
+    "priced AS (SELECT dealer_id, model, brand, model_year, ask_price FROM ads WHERE ask_price > 0 "
+    "AND ask_price < 500000 AND model_year < 2021), market AS (SELECT model, brand, model_year, "
+    "avg(ask_price) AS market_price FROM priced GROUP BY ALL) "
+    "SELECT a.dealer_id, count(*) AS ads, avg(a.ask_price / m.market_price) AS price_index, "
+    "avg(CAST(a.ask_price > m.market_price AS DOUBLE)) AS above_market_share FROM priced a JOIN market m "
+    "ON a.model IS NOT DISTINCT FROM m.model AND a.brand IS NOT DISTINCT FROM m.brand "
+    "AND a.model_year IS NOT DISTINCT FROM m.model_year GROUP BY a.dealer_id"
+)

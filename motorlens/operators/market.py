@@ -236,6 +236,22 @@ def approx_distinct_vehicles_by_month(listings: DataFrame, relative_sd: float =
     )
 
 
+def annual_mileage_by_brand(vehicles: DataFrame) -> DataFrame:
+    """Typical yearly mileage per brand: each vehicle's mileage divided by its
+    age in years when first seen.
+
+    Age counts the model year as year one (``posting_year - model_year +
+    1``); vehicles with a non-positive age (model years past the posting
+    date), unknown year or date, or no positive mileage are left out.
+    """
+    age = F.year("first_seen") - F.col("model_year") + 1
+    rows = vehicles.filter(mileage_is_plausible() & (F.col("mileage") > 0) & (age >= 1))
+    return rows.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        round_half_up(F.avg(F.col("mileage") / age)).alias("avg_annual_mileage"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the analyses over the raw tables, used by the tests.
 
@@ -338,3 +354,9 @@ DAYS_ON_MARKET_BY_BRAND_SQL = _with(
     "CAST(round(avg(CAST(last_seen - first_seen AS DOUBLE))) AS DOUBLE) AS avg_days FROM ads "
     "WHERE year(first_seen) BETWEEN 2018 AND 2020 GROUP BY 1, 2"
 )
+
+ANNUAL_MILEAGE_BY_BRAND_SQL = _with(
+    f"SELECT brand, count(*) AS vehicles, CAST(round(avg(mileage / (year(first_seen) - model_year + 1))) AS DOUBLE) "
+    f"AS avg_annual_mileage FROM vehicles WHERE {PLAUSIBLE_MILEAGE_SQL} AND mileage > 0 "
+    f"AND year(first_seen) - model_year + 1 >= 1 GROUP BY brand"
+)

@@ -181,6 +181,14 @@ def dealer_inventory_summary(spark, tables):
     return dealers.dealer_inventory_summary(listings(spark, tables))
 
 
+def dealer_price_positioning(spark, tables):
+    return dealers.dealer_price_positioning(ads(spark, tables))
+
+
+def annual_mileage_by_brand(spark, tables):
+    return market.annual_mileage_by_brand(vehicles(spark, tables))
+
+
 def brand_share_by_year(spark, tables):
     return market.brand_share_by_year(vehicles(spark, tables))
 

@@ -14,7 +14,8 @@ BATCH = [
     "clean_listings", "distinct_ads", "distinct_vehicles", "plausible_listings", "days_on_market", "msrp_discount",
     "relisting_counts", "mileage_by_model_year", "monthly_ad_volume", "top_brand_per_year",
     "top_brand_per_year_as_written", "seats_vs_births", "price_drops_per_vehicle", "dealer_inventory_summary",
-    "brand_share_by_year", "msrp_discount_by_brand_year", "days_on_market_by_brand",
+    "brand_share_by_year", "msrp_discount_by_brand_year", "days_on_market_by_brand", "dealer_price_positioning",
+    "annual_mileage_by_brand",
     "approx_distinct_vehicles_by_month", "price_curve", "price_curve_as_written", "model_price_history",
     "depreciation_phases", "depreciation_rate_fit", "approx_price_quantiles_by_model", "decode_us_ads",
     "decode_eu_ads", "validate_vins", "merge_feeds", "running_mileage_by_year", "condition_leaderboard",
