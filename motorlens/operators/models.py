@@ -55,7 +55,7 @@ def _regression(rows: DataFrame, label: str, categorical: list[str], numeric: li
         features.append(f"{c}__onehot")
     stages.append(VectorAssembler(inputCols=features, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                                   regParam=reg_param, elasticNetParam=0.0, solver="normal"))
+                                   regParam=reg_param, elasticNetParam=0.0, solver="auto"))
     model = Pipeline(stages=stages).fit(prepared.filter(F.col("split") == "train"))
     return model, model.transform(prepared)
 

@@ -23,11 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """A headed CSV with every column as text, columns named by the header.
 
-    ``multi_line`` allows quoted line breaks; such files are read whole per
-    file, so convert large ones to Parquet once (see ``stage_listings``).
+    ``multi_line`` allows quoted line breaks, but then each file is read
+    whole by one task; leave it off for large exports without them, and
+    stage them to Parquet once (see ``stage_listings``).
     """
     return spark.read.options(**{**_CSV_READ, "sep": sep, "multiLine": str(multi_line).lower()}).csv(path)
 
@@ -57,7 +58,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema=CLEAN_LISTING_SCHEMA)
     Reading as text first binds columns by name rather than by position.
     Dates and doubles written by Spark cast back exactly.
     """
-    text = read_csv(spark, path)
+    text = read_csv(spark, path, multi_line=True)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -69,10 +70,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def read_raw_listings(spark: SparkSession, raw: str, raw_format: str = "csv") -> DataFrame:
+def read_raw_listings(spark: SparkSession, raw: str, raw_format: str = "csv", multi_line: bool = False) -> DataFrame:
     """Raw dealer listings with every column as text, named by the header."""
     if raw_format == "csv":
-        return read_csv(spark, raw)
+        return read_csv(spark, raw, multi_line=multi_line)
     df = spark.read.format(raw_format).load(raw)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
