@@ -78,7 +78,7 @@ def listing_field_quality(raw: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the same rules, used by the tests to check the Spark
 # plans. They run over the raw tables registered as views under their names.
 

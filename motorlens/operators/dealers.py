@@ -122,7 +122,7 @@ def dealer_price_positioning(ads: DataFrame, max_price: float = 500000, before_y
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 DEALER_INVENTORY_SUMMARY_SQL = (
     f"WITH rows AS (SELECT DISTINCT * FROM ({CLEAN_LISTINGS_SQL})) "

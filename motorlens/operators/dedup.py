@@ -53,7 +53,7 @@ def mileage_is_plausible():
     return ~((F.col("mileage") == 0) & (F.col("is_new") == F.lit(False)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 def _sql_keep_first(source: str, keys: str, order: str) -> str:
     return (f"SELECT * EXCLUDE (_pick) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) "

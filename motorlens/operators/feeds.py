@@ -234,7 +234,7 @@ def replay_us_ads(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return csv_lines_to_messages(body, header)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the feed rules over the raw message tables, used by the tests.
 
 def _sql_text(table: str) -> str:

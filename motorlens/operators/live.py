@@ -152,7 +152,7 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the feed statistics over the raw message tables.
 
 def _us(body: str) -> str:

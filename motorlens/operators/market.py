@@ -252,7 +252,7 @@ def annual_mileage_by_brand(vehicles: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the analyses over the raw tables, used by the tests.
 
 def _with(body: str) -> str:

@@ -151,7 +151,7 @@ def approx_price_quantiles_by_model(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the price analyses over the raw tables, used by the tests.
 
 _SQL_GROUPS = (
