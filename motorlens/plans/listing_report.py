@@ -1,6 +1,7 @@
 """The batch listing report: stage, answer the listing questions, publish.
 
-Staging runs only when no complete staged table exists. The ad-level and
+Staging runs only when no complete staged table exists; raw rows with
+unreadable values are also set aside in a quarantine folder beside it. The ad-level and
 vehicle-level de-duplications and the price curve are each computed once
 and reused by every question that needs them. Results are written as
 Parquet under ``results``; the two serving tables go to a relational
@@ -28,7 +29,8 @@ def listing_report(
     refresh: bool = False,
 ) -> DataFrame:
     """Run the whole report and return one row per result: its name, row count and folder."""
-    listings = files.stage_listings(spark, raw_listings, staged, refresh=refresh, raw_format=raw_format)
+    listings = files.stage_listings(spark, raw_listings, staged, refresh=refresh, raw_format=raw_format,
+                                    quarantine=f"{staged.rstrip('/')}_quarantine")
     births_raw = files.read_csv(spark, raw_births) if raw_format == "csv" else spark.read.format(raw_format).load(raw_births)
     births = cleaning.clean_births(births_raw)
 

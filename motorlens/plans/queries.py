@@ -99,10 +99,10 @@ def clean_births(spark, tables):
 
 
 def quarantine_bad_listings(spark, tables):
-    """Bad raw rows, written to a quarantine folder beside a staged table."""
+    """Stage the listings with a quarantine folder beside them; return the quarantined rows."""
     work = new_work_dir(spark, "quarantine_bad_listings")
-    bad = cleaning.quarantine_bad_listings(raw_listings(spark, tables))
-    files.write_quarantine(bad, f"{work}/quarantine/listings")
+    files.stage_listings(spark, f"{tables}/dealer_listings.parquet", f"{work}/staged/listings",
+                         raw_format="parquet", quarantine=f"{work}/quarantine/listings")
     return spark.read.parquet(f"{work}/quarantine/listings")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators.cleaning import clean_listings
+from motorlens.operators.cleaning import clean_listings, quarantine_bad_listings
 from motorlens.schemas import CLEAN_LISTING_SCHEMA
 
 # Text written and read back unchanged: keep outer spaces, quote with doubled quotes,
@@ -85,15 +85,21 @@ def stage_listings(
     refresh: bool = False,
     raw_format: str = "csv",
     staged_format: str = "parquet",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Clean raw listings once into the staged zone and return the staged table.
 
     When ``staged`` already holds a complete write and ``refresh`` is off,
     nothing is recomputed. A partial write (no ``_SUCCESS`` marker) is
-    redone, replacing whatever is there.
+    redone, replacing whatever is there. With ``quarantine``, raw rows
+    holding unreadable values are also written there; the staged table
+    still keeps every row.
     """
     if refresh or not is_complete(spark, staged):
-        write_table(clean_listings(read_raw_listings(spark, raw, raw_format)), staged, staged_format)
+        raw_rows = read_raw_listings(spark, raw, raw_format)
+        write_table(clean_listings(raw_rows), staged, staged_format)
+        if quarantine:
+            write_quarantine(quarantine_bad_listings(raw_rows), quarantine)
     return read_staged(spark, staged, staged_format)
 
 
