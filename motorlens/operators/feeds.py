@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.messages import bytes_as_text
 from motorlens.functions.parsing import blank_to_null, to_date_prefix, to_double, to_int, to_long_strict
-from motorlens.functions.vin import vin_is_valid
+from motorlens.functions.vin import VIN_LETTER_VALUES, VIN_LETTERS, VIN_SHAPE, VIN_WEIGHTS, vin_is_valid
+from motorlens.operators.cleaning import sql_double, sql_int
 from motorlens.schemas import CORRUPT_COLUMN, EU_AD_FIELDS, US_AD_FIELDS, text_struct
 
 US_AD_COLUMNS = [
@@ -250,8 +251,6 @@ def _sql_field(name: str) -> str:
 
 
 def _sql_decoded_us(source: str, blank_as_null: bool = False, keep: tuple[str, ...] = ()) -> str:
-    from motorlens.operators.cleaning import sql_double
-
     def text(name: str, wire: str | None = None) -> str:
         f = _sql_field(wire or name)
         return f"NULLIF({f}, '')" if blank_as_null else f
@@ -276,8 +275,6 @@ DECODE_US_ADS_BLANK_AS_NULL_SQL = _sql_decoded_us("us_ad_feed", blank_as_null=Tr
 
 
 def _sql_decoded_eu(source: str) -> str:
-    from motorlens.operators.cleaning import sql_int
-
     return (
         f"SELECT {_sql_field('mileage')} AS mileage, {_sql_field('manufacture_year')} AS manufacture_year, "
         f"timestamp, {sql_int(_sql_field('mileage'))} AS odometer, {sql_int(_sql_field('manufacture_year'))} AS year "
@@ -290,8 +287,6 @@ DECODE_EU_ADS_SQL = _sql_decoded_eu("eu_ad_feed")
 
 def sql_vin_is_valid(vin: str) -> str:
     """DuckDB statement of the VIN check-digit rule."""
-    from motorlens.functions.vin import VIN_LETTER_VALUES, VIN_LETTERS, VIN_SHAPE, VIN_WEIGHTS
-
     digits = f"translate(upper({vin}), '{VIN_LETTERS}', '{VIN_LETTER_VALUES}')"
     total = " + ".join(f"(ascii(substr({digits}, {i + 1}, 1)) - 48) * {w}" for i, w in enumerate(VIN_WEIGHTS) if w)
     rem = f"(({total}) % 11)"
@@ -309,8 +304,6 @@ MERGE_FEEDS_SQL = (
 
 
 def _fill_merge() -> str:
-    from motorlens.operators.cleaning import sql_int
-
     return MERGE_FEEDS_SQL.replace("{year}", sql_int("year"))
 
 

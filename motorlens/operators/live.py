@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
 from motorlens.functions.vin import vin_is_valid
+from motorlens.operators.feeds import DECODE_US_ADS_SQL, MERGE_FEEDS_SQL, sql_vin_is_valid
 
 
 def running_mileage_by_year(ads: DataFrame) -> DataFrame:
@@ -156,20 +157,14 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
 # DuckDB statements of the feed statistics over the raw message tables.
 
 def _us(body: str) -> str:
-    from motorlens.operators.feeds import DECODE_US_ADS_SQL
-
     return f"WITH ads AS ({DECODE_US_ADS_SQL}) {body}"
 
 
 def _merged(body: str) -> str:
-    from motorlens.operators.feeds import MERGE_FEEDS_SQL
-
     return f"WITH merged AS ({MERGE_FEEDS_SQL}) {body}"
 
 
 def _vin_ok(vin: str) -> str:
-    from motorlens.operators.feeds import sql_vin_is_valid
-
     return sql_vin_is_valid(vin)
 
 

@@ -130,3 +130,14 @@ def test_time_to_sell_model_no_worse_than_the_mean_on_listings(listings):
     test = scored.filter("split = 'test'").withColumn("baseline", F.lit(train_mean))
     assert test.count() > 100
     assert _rmse(test, "days", "predicted_days") <= 1.01 * _rmse(test, "days", "baseline")
+
+
+def test_dealer_networks_on_a_long_chain_and_a_placeholder(spark):
+    # Made-up listings: vehicle i is listed by dealers i and i+1 (a 200-dealer chain), and one
+    # placeholder VIN is listed by 60 otherwise unrelated dealers.
+    rows = [(f"v{i}", f"d{i:03d}") for i in range(199)] + [(f"v{i}", f"d{i + 1:03d}") for i in range(199)]
+    rows += [("placeholder", f"x{j:02d}") for j in range(60)]
+    listings = spark.createDataFrame(rows, "vin string, dealer_id string")
+    got = {r.dealer_id: (r.component, r.size) for r in dealers.dealer_network_components(listings).collect()}
+    assert all(got[f"d{i:03d}"] == ("d000", 200) for i in range(200))
+    assert all(got[f"x{j:02d}"] == (f"x{j:02d}", 1) for j in range(60))
