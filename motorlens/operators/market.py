@@ -8,6 +8,8 @@ de-duplicated), ``ads`` (after ``distinct_ads``) or ``vehicles`` (after
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,26 @@ def _days_listed():
     return F.datediff(F.col("last_seen"), F.col("first_seen"))
 
 
+def _seen_in_years(first_year: int, last_year: int):
+    """``first_seen`` within the calendar years, as a date range the Parquet reader can use."""
+    return (F.col("first_seen") >= F.lit(dt.date(first_year, 1, 1))) & (
+        F.col("first_seen") < F.lit(dt.date(last_year + 1, 1, 1)))
+
+
+def _month_starts_between(start: str, end: str):
+    """``first_seen`` in a month whose first day lies in ``[start, end]``, as a date range."""
+    lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    if lo.day != 1:
+        lo = dt.date(lo.year + lo.month // 12, lo.month % 12 + 1, 1)
+    hi = dt.date(hi.year + hi.month // 12, hi.month % 12 + 1, 1)
+    return (F.col("first_seen") >= F.lit(lo)) & (F.col("first_seen") < F.lit(hi))
+
+
 def days_on_market(ads: DataFrame, first_year: int = 2018, last_year: int = 2020) -> DataFrame:
     """Rounded mean of signed days listed per posting year, bounds inclusive."""
     return (
-        ads.select(F.year("first_seen").alias("posting_year"), _days_listed().alias("days"))
-        .filter(F.col("posting_year").between(first_year, last_year))
+        ads.filter(_seen_in_years(first_year, last_year))
+        .select(F.year("first_seen").alias("posting_year"), _days_listed().alias("days"))
         .groupBy("posting_year")
         .agg(round_half_up(F.avg("days")).alias("avg_days"))
     )
@@ -88,12 +105,11 @@ def mileage_by_model_year(vehicles: DataFrame, before_year: int = 2021) -> DataF
 def monthly_ad_volume(listings: DataFrame, start: str = "2018-06-01", end: str = "2020-06-30") -> DataFrame:
     """Listing rows per posting month whose first day lies in ``[start, end]``.
 
-    The month filter runs before the aggregation, so only rows in range are
-    shuffled.
+    The month filter is a date range applied before the aggregation, so only
+    rows in range are read and shuffled.
     """
-    month_start = F.trunc("first_seen", "month")
     return (
-        listings.filter(month_start.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        listings.filter(_month_starts_between(start, end))
         .groupBy(F.year("first_seen").alias("posting_year"), F.month("first_seen").alias("posting_month"))
         .agg(F.count(F.lit(1)).alias("ads"))
         .withColumn("month", F.concat_ws("-", F.col("posting_year").cast("string"), F.col("posting_month").cast("string")))
@@ -213,8 +229,8 @@ def msrp_discount_by_brand_year(ads: DataFrame) -> DataFrame:
 def days_on_market_by_brand(ads: DataFrame, first_year: int = 2018, last_year: int = 2020) -> DataFrame:
     """Ads and rounded mean days listed per brand and posting year."""
     return (
-        ads.select("brand", F.year("first_seen").alias("posting_year"), _days_listed().alias("days"))
-        .filter(F.col("posting_year").between(first_year, last_year))
+        ads.filter(_seen_in_years(first_year, last_year))
+        .select("brand", F.year("first_seen").alias("posting_year"), _days_listed().alias("days"))
         .groupBy("brand", "posting_year")
         .agg(F.count(F.lit(1)).alias("ads"), round_half_up(F.avg("days")).alias("avg_days"))
     )

@@ -97,7 +97,9 @@ def stage_listings(
     """
     if refresh or not is_complete(spark, staged):
         raw_rows = read_raw_listings(spark, raw, raw_format)
-        write_table(clean_listings(raw_rows), staged, staged_format)
+        # Sorting each file by first-seen date (no shuffle) keeps row-group date ranges narrow,
+        # so date filters skip row groups when the staged table is read.
+        write_table(clean_listings(raw_rows).sortWithinPartitions("first_seen"), staged, staged_format)
         if quarantine:
             write_quarantine(quarantine_bad_listings(raw_rows), quarantine)
     return read_staged(spark, staged, staged_format)

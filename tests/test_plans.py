@@ -77,3 +77,15 @@ def test_dedup_limits_groups_before_the_shuffle(spark, folder):
     assert exchange_at and limit_at
     # One group limit sits above the exchange (final) and one below it (partial, map-side).
     assert min(limit_at) < min(exchange_at) < max(limit_at)
+
+
+def test_date_ranges_reach_the_staged_scan(spark, folder, tmp_path):
+    from motorlens.operators import dedup, market
+    from motorlens.sources import files
+
+    staged = files.stage_listings(spark, os.path.join(folder, "dealer_listings.parquet"), str(tmp_path / "staged"),
+                                  raw_format="parquet")
+    text = plan(market.days_on_market(dedup.distinct_ads(staged)))
+    assert "GreaterThanOrEqual(first_seen,2018-01-01)" in text and "LessThan(first_seen,2021-01-01)" in text
+    text = plan(market.monthly_ad_volume(staged))
+    assert "GreaterThanOrEqual(first_seen,2018-06-01)" in text and "LessThan(first_seen,2020-07-01)" in text
