@@ -17,7 +17,7 @@ def encode_json(df: DataFrame, nest_window: bool = True) -> DataFrame:
 
     ``window_start`` and ``window_end`` columns become a nested ``window``
     member with ``start`` and ``end``, as Spark encodes its window struct.
-    Timestamps are written in ISO-8601 with the session time zone.
+    Timestamps are written in ISO-8601 in UTC, whatever the session time zone.
     """
     cols = df.columns
     members = []
@@ -25,4 +25,5 @@ def encode_json(df: DataFrame, nest_window: bool = True) -> DataFrame:
         members.append(F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window"))
         cols = [c for c in cols if c not in ("window_start", "window_end")]
     members.extend(F.col(c) for c in cols)
-    return df.select(F.to_json(F.struct(*members)).alias("value"))
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
+    return df.select(F.to_json(F.struct(*members), options).alias("value"))
