@@ -289,10 +289,13 @@ def encode_result_messages(spark, tables):
 
 
 def dedupe_ad_stream(spark, tables):
+    """Store the feed once and track each message's first copy on the stream; join them."""
     work = new_work_dir(spark, "dedupe_ad_stream")
-    q = jobs.start_dedupe(_us_stream(spark, tables), f"{work}/deduped", f"{work}/checkpoints/dedupe", ONCE)
-    q.awaitTermination()
-    return jobs.read_deduped(spark, f"{work}/deduped")
+    copy = jobs.start_feed_copy(_us_stream(spark, tables), f"{work}/feed", f"{work}/checkpoints/feed", ONCE)
+    firsts = jobs.start_dedupe(_us_stream(spark, tables), f"{work}/first_copies", f"{work}/checkpoints/dedupe", ONCE)
+    copy.awaitTermination()
+    firsts.awaitTermination()
+    return jobs.read_deduped(spark, f"{work}/first_copies", spark.read.parquet(f"{work}/feed"))
 
 
 def read_ad_feed(spark, tables):

@@ -11,12 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from motorlens.operators import feeds, live
 from motorlens.sources.files import write_table
@@ -138,50 +135,46 @@ def start_feed_copy(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     return _trigger(writer, trigger).start(out)
 
 
-_FIRST_COPY_STATE = "timestamp timestamp, partition int, offset long"
-_MESSAGE_ROW = "key binary, value binary, timestamp timestamp, partition int, offset long"
-
-
-def _first_copy(group_key, batches, state):
-    """Emit a copy when it is earlier than every copy seen before; remember only its position."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[[0]]
-    candidate = (best["timestamp"].iloc[0], int(best["partition"].iloc[0]), int(best["offset"].iloc[0]))
-    if state.exists:
-        ts, part, off = state.get
-        if (pd.Timestamp(ts), int(part), int(off)) <= (pd.Timestamp(candidate[0]), candidate[1], candidate[2]):
-            return
-    state.update(candidate)
-    yield best[["key", "value", "timestamp", "partition", "offset"]]
-
-
 def start_dedupe(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the first copy of each re-sent message, exactly, on a stream.
+    """Track the first copy of each re-sent message, exactly, on a stream.
 
     Copies are grouped by SHA-256 digests of key and value, and the state of
     a message is only the position of its best copy so far (timestamp,
-    partition, offset), not its payload. A copy is appended to Parquet files
-    under ``out`` when it beats every earlier copy; ``read_deduped`` keeps the
-    minimum per message over everything appended, which equals the answer
-    over the whole stream however late a copy arrives.
+    partition, offset, topic), not its payload. Update mode writes the
+    positions a trigger improved to ``out/batch_id=<n>`` (replaced on replay).
+    ``read_deduped`` joins the best positions with the stored feed copy (see
+    ``start_feed_copy``), which gives the answer over the whole stream
+    however late a copy arrives.
     """
     keyed = messages.select(
         F.coalesce(F.sha2("key", 256), F.lit("-")).alias("key_digest"),
         F.coalesce(F.sha2("value", 256), F.lit("-")).alias("value_digest"),
-        "key", "value", "timestamp", "partition", "offset",
-    )
-    firsts = keyed.groupBy("key_digest", "value_digest").applyInPandasWithState(
-        _first_copy, _MESSAGE_ROW, _FIRST_COPY_STATE, "append", GroupStateTimeout.NoTimeout
+        F.struct("timestamp", "partition", "offset", "topic").alias("position"),
     )
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start(out)
+    best = keyed.groupBy("key_digest", "value_digest").agg(F.min("position").alias("first"))
 
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key_digest", "value_digest", "first.*").write.mode("overwrite").parquet(
+            f"{out.rstrip('/')}/batch_id={batch_id}")
 
-def read_deduped(spark, out: str) -> DataFrame:
-    """The de-duplicated ads after ``start_dedupe``: decoded, with partition and offset."""
-    versions = spark.read.parquet(out)
-    final = feeds.dedupe_messages(versions)
-    return feeds.decode_us_ads(final, keep=("partition", "offset"))
+    writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(emit)
+    return _trigger(writer, trigger).start()
+
+
+def read_deduped(spark, positions: str, feed: DataFrame) -> DataFrame:
+    """The de-duplicated ads after ``start_dedupe``: decoded, with partition and offset.
+
+    ``feed`` holds every message once (the stored copy of the topic); the
+    best position of each message is the minimum over all emitted updates.
+    """
+    updates = spark.read.parquet(positions)
+    best = (
+        updates.groupBy("key_digest", "value_digest")
+        .agg(F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("first"))
+        .select("first.*")
+    )
+    kept = feed.join(best, ["topic", "partition", "offset", "timestamp"], "left_semi")
+    return feeds.decode_us_ads(kept, keep=("partition", "offset"))
 
 
 def start_quarantine(messages: DataFrame, good_sinks: Sequence, quarantine: str, checkpoint: str,
