@@ -271,6 +271,7 @@ def _sql_decoded_us(source: str, blank_as_null: bool = False, keep: tuple[str, .
 
 
 DECODE_US_ADS_SQL = _sql_decoded_us("us_ad_feed")
+DECODE_US_ADS_WITH_BAD_SQL = _sql_decoded_us("us_ad_feed").replace(" FROM (SELECT *, CASE", ", j IS NULL AS bad FROM (SELECT *, CASE", 1)
 DECODE_US_ADS_BLANK_AS_NULL_SQL = _sql_decoded_us("us_ad_feed", blank_as_null=True)
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.parsing import round_half_up
 from motorlens.functions.vin import vin_is_valid
-from motorlens.operators.feeds import DECODE_US_ADS_SQL, MERGE_FEEDS_SQL, sql_vin_is_valid
+from motorlens.operators.feeds import (
+    DECODE_US_ADS_SQL,
+    DECODE_US_ADS_WITH_BAD_SQL,
+    MERGE_FEEDS_SQL,
+    decode_us_ads,
+    payload_is_bad,
+    sql_vin_is_valid,
+)
 
 
 def running_mileage_by_year(ads: DataFrame) -> DataFrame:
@@ -153,6 +160,26 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def feed_quality_by_hour(messages: DataFrame) -> DataFrame:
+    """Per hour of record time: messages, unparseable payloads, valid VINs and
+    ads without a usable year (absent, NULL or blank), for watching the feed.
+
+    Takes raw messages; one pass, one aggregation per hour.
+    """
+    ads = decode_us_ads(messages.withColumn("bad", payload_is_bad()), keep=("bad",))
+    hour = F.window("timestamp", "1 hour")
+    return (
+        ads.groupBy(hour.alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if("bad").alias("bad_payloads"),
+            F.count_if(vin_is_valid("vin")).alias("valid_vins"),
+            F.count_if(F.col("year").isNull() | (F.col("year") == "")).alias("missing_year"),
+        )
+        .select(F.col("w.start").alias("hour_start"), "messages", "bad_payloads", "valid_vins", "missing_year")
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the feed statistics over the raw message tables.
 
@@ -224,3 +251,10 @@ MILEAGE_BY_YEAR_AND_MARKET_SQL = _merged(
     "SELECT market, year, count(*) AS ads, CAST(round(avg(odometer)) AS DOUBLE) AS avg_mileage FROM merged "
     "WHERE year IS NOT NULL GROUP BY market, year ORDER BY year DESC, market"
 )
+
+FEED_QUALITY_BY_HOUR_SQL = _us(
+    "SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS hour_start, count(*) AS messages, "
+    "count(*) FILTER (WHERE bad) AS bad_payloads, "
+    f"count(*) FILTER (WHERE {_vin_ok('vin')}) AS valid_vins, "
+    "count(*) FILTER (WHERE year IS NULL OR year = '') AS missing_year FROM ads GROUP BY 1"
+).replace(f"WITH ads AS ({DECODE_US_ADS_SQL})", f"WITH ads AS ({DECODE_US_ADS_WITH_BAD_SQL})")

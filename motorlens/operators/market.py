@@ -268,6 +268,34 @@ def annual_mileage_by_brand(vehicles: DataFrame) -> DataFrame:
     )
 
 
+# Bands of days listed, as (label, lowest day, highest day); the last band is open-ended.
+DAY_BANDS = [("0-6", 0, 6), ("7-29", 7, 29), ("30-89", 30, 89), ("90+", 90, None)]
+
+
+def _day_band():
+    days = _days_listed()
+    band = F.when(F.col("last_seen").isNull(), F.lit("unknown")).when(days < 0, F.lit("negative"))
+    for label, low, high in DAY_BANDS:
+        band = band.when(days >= low, F.lit(label)) if high is None else band.when(days <= high, F.lit(label))
+    return band
+
+
+def days_on_market_distribution(ads: DataFrame) -> DataFrame:
+    """Ads per posting year and band of days listed, with the band's share of the year.
+
+    Bands are ``0-6``, ``7-29``, ``30-89`` and ``90+`` days; spans where
+    ``last_seen`` precedes ``first_seen`` are ``negative``, and a missing
+    ``last_seen`` is ``unknown``. Ads without ``first_seen`` are left out.
+    """
+    counts = (
+        ads.filter(F.col("first_seen").isNotNull())
+        .groupBy(F.year("first_seen").alias("posting_year"), _day_band().alias("band"))
+        .agg(F.count(F.lit(1)).alias("ads"))
+    )
+    year_total = F.sum("ads").over(Window.partitionBy("posting_year"))
+    return counts.select("posting_year", "band", "ads", (F.col("ads") / year_total).alias("share"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the analyses over the raw tables, used by the tests.
 
@@ -376,3 +404,11 @@ ANNUAL_MILEAGE_BY_BRAND_SQL = _with(
     f"AS avg_annual_mileage FROM vehicles WHERE {PLAUSIBLE_MILEAGE_SQL} AND mileage > 0 "
     f"AND year(first_seen) - model_year + 1 >= 1 GROUP BY brand"
 )
+
+DAYS_ON_MARKET_DISTRIBUTION_SQL = _with(
+    "SELECT posting_year, band, ads, ads / sum(ads) OVER (PARTITION BY posting_year) AS share FROM ("
+    "SELECT CAST(year(first_seen) AS INTEGER) AS posting_year, CASE WHEN last_seen IS NULL THEN 'unknown' "
+    "WHEN last_seen - first_seen < 0 THEN 'negative' WHEN last_seen - first_seen <= 6 THEN '0-6' "
+    "WHEN last_seen - first_seen <= 29 THEN '7-29' WHEN last_seen - first_seen <= 89 THEN '30-89' ELSE '90+' END "
+    "AS band, count(*) AS ads FROM ads WHERE first_seen IS NOT NULL GROUP BY 1, 2)"
+)

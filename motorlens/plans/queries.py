@@ -339,6 +339,14 @@ def vin_validity_by_state(spark, tables):
     return live.vin_validity_by_state(us_ads(spark, tables))
 
 
+def feed_quality_by_hour(spark, tables):
+    return live.feed_quality_by_hour(us_messages(spark, tables))
+
+
+def days_on_market_distribution(spark, tables):
+    return market.days_on_market_distribution(ads(spark, tables))
+
+
 def repeated_vins_in_feed(spark, tables):
     return live.repeated_vins_in_feed(us_ads(spark, tables))
 

@@ -15,7 +15,7 @@ BATCH = [
     "relisting_counts", "mileage_by_model_year", "monthly_ad_volume", "top_brand_per_year",
     "top_brand_per_year_as_written", "seats_vs_births", "price_drops_per_vehicle", "dealer_inventory_summary",
     "brand_share_by_year", "msrp_discount_by_brand_year", "days_on_market_by_brand", "dealer_price_positioning",
-    "annual_mileage_by_brand",
+    "annual_mileage_by_brand", "feed_quality_by_hour", "days_on_market_distribution",
     "approx_distinct_vehicles_by_month", "price_curve", "price_curve_as_written", "model_price_history",
     "depreciation_phases", "depreciation_rate_fit", "approx_price_quantiles_by_model", "decode_us_ads",
     "decode_eu_ads", "validate_vins", "merge_feeds", "running_mileage_by_year", "condition_leaderboard",
