@@ -54,17 +54,26 @@ def price_curve_as_written(listings: DataFrame, max_price: float = 500000, befor
     """Literal variant: the step runs over one global order of all groups.
 
     Groups are ordered by model, brand and model year (NULLs first) and each is
-    compared with the next group in that order, whatever its series. The
-    ordering window has no partition, so it runs over the aggregated groups
-    (one row per model, brand and year) in a single task.
+    compared with the next group in that order, whatever its series. Inside a
+    series that is the next year, found by a window partitioned by series;
+    only the newest year of a series needs the next series, so the global
+    order is taken over one row per series (its oldest year's price), not
+    over every group.
     """
-    everything = Window.orderBy(
-        F.col("model").asc_nulls_first(), F.col("brand").asc_nulls_first(), F.col("model_year").asc_nulls_first()
+    series_keys = ["model", "brand"]
+    groups = _curve_groups(listings, max_price, before_year)
+    within = groups.withColumn(
+        "_next", F.lead("avg_price").over(Window.partitionBy(*series_keys).orderBy("model_year")))
+    firsts = groups.groupBy(*series_keys).agg(F.min_by("avg_price", "model_year").alias("_first"))
+    series_order = Window.orderBy(F.col("model").asc_nulls_first(), F.col("brand").asc_nulls_first())
+    following = firsts.select(*series_keys, F.lead("_first").over(series_order).alias("_next_series"))
+    joined = within.alias("g").join(
+        following.alias("s"),
+        F.col("g.model").eqNullSafe(F.col("s.model")) & F.col("g.brand").eqNullSafe(F.col("s.brand")),
     )
+    step = F.col("g.avg_price") - F.coalesce(F.col("g._next"), F.col("s._next_series"))
     return (
-        _curve_groups(listings, max_price, before_year)
-        .withColumn("price_diff", F.col("avg_price") - F.lead("avg_price").over(everything))
-        .select(*CURVE_COLUMNS)
+        joined.select(*[F.col(f"g.{c}").alias(c) for c in CURVE_COLUMNS if c != "price_diff"], step.alias("price_diff"))
         .orderBy(F.col("model_year").desc())
     )
 
