@@ -34,21 +34,23 @@ def build_session(master: str | None = None, app_name: str = "motorlens", conf:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. When that is unset and the
-    session runs in local mode, a fresh local folder is created and registered
-    as the checkpoint folder; on a cluster an unset value is an error, since a
-    machine-local folder would not be visible to executors.
+    It is the cluster's ``spark.checkpoint.dir``, or the checkpoint folder
+    already registered on the context. When neither exists and the session
+    runs in local mode, a fresh local folder is registered as the checkpoint
+    folder; on a cluster that is an error, since a machine-local folder would
+    not be visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="motorlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="motorlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
