@@ -82,6 +82,13 @@ def read_as(kind: str, c) -> Column:
     return readers[kind](c) if kind in readers else _col(c)
 
 
+def lenient_cast(c, type_name: str) -> Column:
+    """Read text as ``date``, ``double``/``float``, ``int``, ``bigint``/``long`` or ``boolean``; NULL when unreadable."""
+    readers = {"date": to_date, "double": to_double, "float": to_double, "int": to_int, "integer": to_int,
+               "bigint": to_long_strict, "long": to_long_strict, "boolean": to_bool}
+    return readers[type_name.lower()](c)
+
+
 def round_half_up(c, scale: int = 0) -> Column:
     """Round half away from zero, on the shortest decimal form of a double.
 

@@ -124,11 +124,14 @@ def _brand_counts(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def top_brand_per_year(vehicles: DataFrame) -> DataFrame:
-    """Brands with the most vehicles in each posting year, ties kept.
+def top_brand_per_year(vehicles: DataFrame, as_written: bool = False) -> DataFrame:
+    """Brands with the most vehicles in each posting year, ties kept
+    (``as_written`` gives ``top_brand_per_year_as_written``).
 
     The window runs over the per-(year, brand) counts, which are small.
     """
+    if as_written:
+        return top_brand_per_year_as_written(vehicles)
     counts = _brand_counts(vehicles)
     best = F.max("ads").over(Window.partitionBy("posting_year"))
     return (

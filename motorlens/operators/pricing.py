@@ -33,14 +33,18 @@ def _curve_groups(listings: DataFrame, max_price: float, before_year: int) -> Da
     )
 
 
-def price_curve(listings: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:
+def price_curve(listings: DataFrame, max_price: float = 500000, before_year: int = 2021,
+                as_written: bool = False) -> DataFrame:
     """Per (model, brand, model year): price extremes, rounded mean and count,
-    and the step to the next newer year of the same series.
+    and the step to the next newer year of the same series
+    (``as_written`` gives ``price_curve_as_written``).
 
     Listings are not de-duplicated. The window is partitioned by series, so
     it reuses the aggregation's shuffle and never collects all groups in one
     task. A decline is negative; the newest year of a series gets NULL.
     """
+    if as_written:
+        return price_curve_as_written(listings, max_price, before_year)
     series = Window.partitionBy("model", "brand").orderBy("model_year")
     return (
         _curve_groups(listings, max_price, before_year)

@@ -121,3 +121,32 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame
 def write_quarantine(bad: DataFrame, folder: str, fmt: str = "parquet") -> None:
     """Write set-aside rows to a quarantine folder, replacing earlier content."""
     write_table(bad, folder, fmt)
+
+
+def csv_to_messages(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Keyed JSON messages from a raw headed CSV export file.
+
+    Returns ``(accepted, rejected)``. Each record with exactly as many fields
+    as the header becomes ``key`` (its first field) and ``value``, a JSON
+    object of the header names mapped to the field texts with outer white
+    space removed (empty fields as empty strings). Records with another field
+    count are rejected with their first field and raw text. Quoted fields may hold commas,
+    doubled quotes and line breaks (the reader turns a quoted CR LF into
+    LF), so each file is read by one task; for large exports keep one record
+    per row and use ``feeds.replay_us_ads``, which keeps every byte.
+    """
+    header = read_csv(spark, path, sep).columns
+    schema = ", ".join(f"`{h}` string" for h in header) + ", _corrupt_record string"
+    records = (
+        spark.read.options(**{**_CSV_READ, "sep": sep, "mode": "PERMISSIVE",
+                              "columnNameOfCorruptRecord": "_corrupt_record"})
+        .schema(schema).csv(path)
+    )
+    good = records.filter(F.col("_corrupt_record").isNull())
+    payload = F.to_json(F.struct(*[
+        F.coalesce(F.regexp_replace(F.col(f"`{h}`"), r"^\s+|\s+$", ""), F.lit("")).alias(h.strip()) for h in header
+    ]))
+    accepted = good.select(F.coalesce(F.col(f"`{header[0]}`"), F.lit("")).alias("key"), payload.alias("value"))
+    rejected = records.filter(F.col("_corrupt_record").isNotNull()).select(
+        F.col(f"`{header[0]}`").alias("key"), F.col("_corrupt_record").alias("record"))
+    return accepted, rejected

@@ -51,6 +51,21 @@ def read_message_files(spark: SparkSession, path: str, stream: bool = True, max_
     return reader.load(path)
 
 
+def read_messages(spark: SparkSession, source: str, stream: bool = True, **options) -> DataFrame:
+    """Messages with the envelope columns from ``kafka`` or from ``files``.
+
+    For Kafka pass ``bootstrap``, ``topics`` and optionally
+    ``starting_offsets``; for files pass ``path`` and optionally
+    ``max_files_per_trigger``.
+    """
+    if source == "kafka":
+        return read_kafka(spark, options.pop("bootstrap"), options.pop("topics"),
+                          options.pop("starting_offsets", "latest"), options or None, stream)
+    if source == "files":
+        return read_message_files(spark, options.pop("path"), stream, options.pop("max_files_per_trigger", None))
+    raise ValueError(f"unknown message source {source!r}")
+
+
 class KafkaTopic:
     """A Kafka topic as a sink for keyless JSON messages."""
 

@@ -45,6 +45,35 @@ def fan_out(result: DataFrame, sinks: Sequence, mode: str, checkpoint: str, trig
     return _trigger(writer, trigger).start()
 
 
+def write_messages(result: DataFrame, sink, mode: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send a streaming result to one topic sink as keyless JSON messages."""
+    return fan_out(result, [sink], mode, checkpoint, trigger)
+
+
+def write_console(result: DataFrame, mode: str, truncate: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Print every trigger's rows (no checkpoint: a console view is not resumed)."""
+    writer = result.writeStream.outputMode(mode).format("console").option("truncate", str(truncate).lower())
+    return _trigger(writer, trigger).start()
+
+
+def write_snapshots(result: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Replace ``folder`` with the full result as headed CSV on every trigger.
+
+    For complete-mode results; a replayed trigger rewrites the same snapshot.
+    A ``window`` struct column is flattened to ``window_start`` and
+    ``window_end``. Keep ``checkpoint`` outside ``folder``.
+    """
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        flat = batch
+        if "window" in batch.columns:
+            rest = [c for c in batch.columns if c != "window"]
+            flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest)
+        write_table(flat.coalesce(1), folder, "csv")
+
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot)
+    return _trigger(writer, trigger).start()
+
+
 def vin_check_result(messages: DataFrame) -> DataFrame:
     """One verdict per message: the decoded ``VIN`` and ``is_vin_valid``."""
     return feeds.validate_vins(feeds.decode_us_ads(messages)).select(F.col("vin").alias("VIN"), "is_vin_valid")
@@ -103,12 +132,7 @@ def start_ads_per_state_snapshots(messages: DataFrame, folder: str, checkpoint:
                                   trigger: dict | None = None, k: int = 10) -> StreamingQuery:
     """Replace ``folder`` with the current busiest-window table as headed CSV on
     every trigger. A replayed trigger rewrites the same snapshot."""
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.coalesce(1), folder, "csv")
-
-    result = live.busiest_state_windows(feeds.decode_us_ads(messages), k=k)
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot)
-    return _trigger(writer, trigger).start()
+    return write_snapshots(live.busiest_state_windows(feeds.decode_us_ads(messages), k=k), folder, checkpoint, trigger)
 
 
 def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",

@@ -147,3 +147,10 @@ def test_quality_views(raw):
     assert quality["lastSeen"] == (12, 1, 0)
     assert quality["vf_Seats"] == (12, 1, 0)
     assert quality["isNew"] == (12, 2, 0)
+
+
+def test_as_written_flags(listings):
+    vehicles = dedup.distinct_vehicles(listings)
+    assert market.top_brand_per_year(vehicles, as_written=True).count() == 17
+    literal = pricing.price_curve(listings, as_written=True).filter("model = 'Corolla' and model_year = 2020").first()
+    assert literal.price_diff == -10000.0

@@ -54,3 +54,11 @@ def test_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(2.5,), (-2.5,), (1.005,), (-0.4,)], "x double")
     assert [r[0] for r in df.select(parsing.round_half_up("x")).collect()] == [3.0, -3.0, 1.0, 0.0]
     assert [r[0] for r in df.select(parsing.round_half_up("x", 2)).collect()][2] == 1.01
+
+
+def test_lenient_cast_by_type_name(spark):
+    df = spark.createDataFrame([("2014.0", "2018-7-4", "True", "12")], "a string, b string, c string, d string")
+    row = df.select(parsing.lenient_cast(F.col("a"), "int"), parsing.lenient_cast(F.col("b"), "date"),
+                    parsing.lenient_cast(F.col("c"), "boolean"), parsing.lenient_cast(F.col("d"), "bigint"),
+                    parsing.lenient_cast(F.col("a"), "double")).first()
+    assert tuple(row) == (2014, dt.date(2018, 7, 4), True, 12, 2014.0)

@@ -109,3 +109,27 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     want = [tuple(None if v == "" else v for v in r) for r in want]
     got = [tuple(None if v == "" else v for v in r) for r in got]
     assert got == want
+
+
+def test_csv_file_to_messages(spark, tmp_path):
+    # A made-up CRLF export: a quoted comma, a doubled quote, a quoted line break, a blank field,
+    # outer spaces and one short record.
+    text = ('id,name,note\r\n'
+            '1,"a, b","say ""hi"""\r\n'
+            '2,"line\r\nbreak",\r\n'
+            ' 3 ,  padded  ,x\r\n'
+            '4,short\r\n'
+            '5,é ✓,z\r\n')
+    path = tmp_path / "export.csv"
+    path.write_bytes(text.encode("utf-8"))
+    accepted, rejected = files.csv_to_messages(spark, str(path))
+    got = sorted((r.key, json.dumps(json.loads(r.value), sort_keys=True)) for r in accepted.collect())
+    want = sorted((k, json.dumps(v, sort_keys=True)) for k, v in [
+        ("1", {"id": "1", "name": "a, b", "note": 'say "hi"'}),
+        # Spark's CSV reader turns a quoted CR LF into LF; the line-table replay keeps it.
+        ("2", {"id": "2", "name": "line\nbreak", "note": ""}),
+        (" 3 ", {"id": "3", "name": "padded", "note": "x"}),
+        ("5", {"id": "5", "name": "é ✓", "note": "z"}),
+    ])
+    assert got == want
+    assert [r.record.strip() for r in rejected.collect()] == ["4,short"]
