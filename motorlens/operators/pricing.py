@@ -34,11 +34,14 @@ def _curve_groups(listings: DataFrame, max_price: float, before_year: int) -> Da
 
 
 def price_curve(listings: DataFrame, max_price: float = 500000, before_year: int = 2021,
-                as_written: bool = False) -> DataFrame:
+                as_written: bool = False, ordered: bool = True) -> DataFrame:
     """Per (model, brand, model year): price extremes, rounded mean and count,
     and the step to the next newer year of the same series
     (``as_written`` gives ``price_curve_as_written``).
 
+    With ``ordered`` off the global newest-first sort is skipped; use that for
+    a curve that feeds another analysis, which re-sorts or aggregates anyway.
+
     Listings are not de-duplicated. The window is partitioned by series, so
     it reuses the aggregation's shuffle and never collects all groups in one
     task. A decline is negative; the newest year of a series gets NULL.
@@ -46,12 +49,12 @@ def price_curve(listings: DataFrame, max_price: float = 500000, before_year: int
     if as_written:
         return price_curve_as_written(listings, max_price, before_year)
     series = Window.partitionBy("model", "brand").orderBy("model_year")
-    return (
+    curve = (
         _curve_groups(listings, max_price, before_year)
         .withColumn("price_diff", F.col("avg_price") - F.lead("avg_price").over(series))
         .select(*CURVE_COLUMNS)
-        .orderBy(F.col("model_year").desc(), "model", "brand")
     )
+    return curve.orderBy(F.col("model_year").desc(), "model", "brand") if ordered else curve
 
 
 def price_curve_as_written(listings: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:

@@ -36,7 +36,7 @@ def listing_report(
 
     ads = dedup.distinct_ads(listings).persist()
     vehicles = dedup.distinct_vehicles(listings).persist()
-    curve = pricing.price_curve(listings).persist()
+    curve = pricing.price_curve(listings, ordered=False).persist()
     plausible = market.plausible_listings(ads)
     volume = market.monthly_ad_volume(listings)
 

@@ -66,7 +66,8 @@ def eu_ads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def curve(spark: SparkSession, tables: str) -> DataFrame:
-    return pricing.price_curve(listings(spark, tables))
+    """The price curve as input to other analyses (not globally sorted)."""
+    return pricing.price_curve(listings(spark, tables), ordered=False)
 
 
 def _us_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -221,7 +222,7 @@ def time_to_sell_model(spark, tables):
 # ---------------------------------------------------------------- pricing
 
 def price_curve(spark, tables):
-    return curve(spark, tables)
+    return pricing.price_curve(listings(spark, tables))
 
 
 def price_curve_as_written(spark, tables):
