@@ -141,3 +141,18 @@ def test_dealer_networks_on_a_long_chain_and_a_placeholder(spark):
     got = {r.dealer_id: (r.component, r.size) for r in dealers.dealer_network_components(listings).collect()}
     assert all(got[f"d{i:03d}"] == ("d000", 200) for i in range(200))
     assert all(got[f"x{j:02d}"] == (f"x{j:02d}", 1) for j in range(60))
+
+
+def test_streamed_distinct_vins_within_bounds(spark, tables_root):
+    from motorlens.plans import queries
+
+    folder = os.path.join(tables_root, "sf0.01")
+    ads = feeds.decode_us_ads(spark.read.parquet(os.path.join(folder, "us_ad_feed.parquet")))
+    valid = ads.filter(vin_is_valid("vin"))
+    exact = {r.state: (r.ads, r.n) for r in valid.groupBy("state").agg(
+        F.count(F.lit(1)).alias("ads"), F.countDistinct(F.upper("vin")).alias("n")).collect()}
+    got = queries.approx_distinct_vins_stream(spark, folder).collect()
+    assert {r.state for r in got} == set(exact)
+    for r in got:
+        ads_n, n = exact[r.state]
+        assert r.ads == ads_n and abs(r.distinct_vins_est - n) <= (2 if n < 20 else 0.1 * n)
