@@ -68,7 +68,7 @@ def write_snapshots(result: DataFrame, folder: str, checkpoint: str, trigger: di
         if "window" in batch.columns:
             rest = [c for c in batch.columns if c != "window"]
             flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest)
-        write_table(flat.coalesce(1), folder, "csv")
+        write_table(flat, folder, "csv")
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot)
     return _trigger(writer, trigger).start()
