@@ -81,22 +81,27 @@ def _eu_stream(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def clean_listings(spark, tables):
+    """Raw dealer listings typed into the twelve listing columns; no row dropped."""
     return listings(spark, tables)
 
 
 def distinct_ads(spark, tables):
+    """One listing row per ad, an ad being a (vin, first_seen) pair."""
     return ads(spark, tables)
 
 
 def distinct_vehicles(spark, tables):
+    """One listing row per vehicle (vin)."""
     return vehicles(spark, tables)
 
 
 def plausible_listings(spark, tables):
+    """Ads with a list price and believable mileage."""
     return plausible(spark, tables)
 
 
 def clean_births(spark, tables):
+    """The yearly births lookup, typed."""
     return births(spark, tables)
 
 
@@ -109,6 +114,7 @@ def quarantine_bad_listings(spark, tables):
 
 
 def listing_field_quality(spark, tables):
+    """Per typed raw listing field: rows, missing values and unreadable values."""
     return cleaning.listing_field_quality(raw_listings(spark, tables))
 
 
@@ -120,6 +126,7 @@ def stage_listings(spark, tables):
 
 
 def listings_csv_round_trip(spark, tables):
+    """Clean listings written as headed CSV and read back typed."""
     work = new_work_dir(spark, "listings_csv_round_trip")
     return files.csv_round_trip(spark, listings(spark, tables), f"{work}/listings_csv")
 
@@ -135,14 +142,17 @@ def read_staged_inferred(spark, tables):
 # ---------------------------------------------------------------- market
 
 def days_on_market(spark, tables):
+    """Mean days an ad stays listed, per posting year 2018-2020."""
     return market.days_on_market(ads(spark, tables))
 
 
 def msrp_discount(spark, tables):
+    """Mean percentage of asking price below list price, over all ads."""
     return market.msrp_discount(ads(spark, tables))
 
 
 def relisting_counts(spark, tables):
+    """The twenty VINs with most plausible ads."""
     return market.relisting_counts(plausible(spark, tables))
 
 
@@ -156,118 +166,146 @@ def vehicle_history(spark, tables, vin: str | None = None):
 
 
 def mileage_by_model_year(spark, tables):
+    """Mean mileage of vehicles per model year, newest first."""
     return market.mileage_by_model_year(vehicles(spark, tables))
 
 
 def monthly_ad_volume(spark, tables):
+    """Listing rows per posting month from 2018-06 to 2020-06, busiest first."""
     return market.monthly_ad_volume(listings(spark, tables))
 
 
 def top_brand_per_year(spark, tables):
+    """The brand or brands with most vehicles in each posting year."""
     return market.top_brand_per_year(vehicles(spark, tables))
 
 
 def top_brand_per_year_as_written(spark, tables):
+    """Brand counts matched to any year's maximum count (literal definition)."""
     return market.top_brand_per_year_as_written(vehicles(spark, tables))
 
 
 def seats_vs_births(spark, tables):
+    """Mean seats per posting year beside that year's births."""
     return market.seats_vs_births(vehicles(spark, tables), births(spark, tables))
 
 
 def price_drops_per_vehicle(spark, tables):
+    """For relisted vehicles: how often and how much the asking price fell."""
     return market.price_drops_per_vehicle(plausible(spark, tables))
 
 
 def dealer_inventory_summary(spark, tables):
+    """Per dealer: listings, vehicles, mean days listed and mean discount."""
     return dealers.dealer_inventory_summary(listings(spark, tables))
 
 
 def dealer_price_positioning(spark, tables):
+    """Per dealer: asking prices relative to the market for the same car."""
     return dealers.dealer_price_positioning(ads(spark, tables))
 
 
 def annual_mileage_by_brand(spark, tables):
+    """Per brand: mean mileage per year of age."""
     return market.annual_mileage_by_brand(vehicles(spark, tables))
 
 
 def brand_share_by_year(spark, tables):
+    """Each brand's share of vehicles per posting year."""
     return market.brand_share_by_year(vehicles(spark, tables))
 
 
 def msrp_discount_by_brand_year(spark, tables):
+    """Mean discount from list price per brand and posting year."""
     return market.msrp_discount_by_brand_year(ads(spark, tables))
 
 
 def days_on_market_by_brand(spark, tables):
+    """Mean days listed per brand and posting year."""
     return market.days_on_market_by_brand(ads(spark, tables))
 
 
 def approx_distinct_vehicles_by_month(spark, tables):
+    """Rows and an estimate of distinct vehicles per posting month."""
     return market.approx_distinct_vehicles_by_month(listings(spark, tables))
 
 
 def dealer_network_components(spark, tables):
+    """Dealers grouped into networks that list the same vehicles."""
     return dealers.dealer_network_components(listings(spark, tables))
 
 
 def price_model(spark, tables):
+    """A fair asking price per ad, learned from brand, model, year, mileage and new flag."""
     return models.price_model(ads(spark, tables))
 
 
 def time_to_sell_model(spark, tables):
+    """Expected days on market per ad, learned from price, discount, brand, year and mileage."""
     return models.time_to_sell_model(ads(spark, tables))
 
 
 # ---------------------------------------------------------------- pricing
 
 def price_curve(spark, tables):
+    """Price by model year per model and brand, with the step to the next newer year."""
     return pricing.price_curve(listings(spark, tables))
 
 
 def price_curve_as_written(spark, tables):
+    """The price curve with its step taken over one global order of groups (literal definition)."""
     return pricing.price_curve_as_written(listings(spark, tables))
 
 
 def model_price_history(spark, tables, model: str = "Corolla"):
+    """One model's price curve (Corolla by default) with age ranks per brand."""
     return pricing.model_price_history(curve(spark, tables), model)
 
 
 def depreciation_phases(spark, tables):
+    """Mean yearly price step in early and later years of age, per series."""
     return pricing.depreciation_phases(curve(spark, tables))
 
 
 def price_dashboard(spark, tables, model: str = "Corolla"):
+    """The dashboard query: one model's curve, the model bound as a parameter."""
     return pricing.price_dashboard(spark, curve(spark, tables), model)
 
 
 def depreciation_rate_fit(spark, tables):
+    """Exponential depreciation rate per series, by least squares."""
     return pricing.depreciation_rate_fit(curve(spark, tables))
 
 
 def approx_price_quantiles_by_model(spark, tables):
+    """Approximate median and 90th percentile asking price per model and brand."""
     return pricing.approx_price_quantiles_by_model(listings(spark, tables))
 
 
 # ---------------------------------------------------------------- feeds
 
 def decode_us_ads(spark, tables):
+    """US ad messages decoded into typed ad rows."""
     return us_ads(spark, tables)
 
 
 def decode_us_ads_blank_as_null(spark, tables):
+    """US ad messages decoded, empty text read as missing."""
     return feeds.decode_us_ads(us_messages(spark, tables), blank_as_null=True)
 
 
 def decode_eu_ads(spark, tables):
+    """European ad messages decoded, with integer mileage and year."""
     return eu_ads(spark, tables)
 
 
 def validate_vins(spark, tables):
+    """Check-digit verdict for every US ad's VIN."""
     return feeds.validate_vins(us_ads(spark, tables))
 
 
 def merge_feeds(spark, tables):
+    """US and European ads in one feed with a market label."""
     return feeds.merge_feeds(us_ads(spark, tables), eu_ads(spark, tables))
 
 
@@ -281,11 +319,13 @@ def quarantine_bad_messages(spark, tables):
 
 
 def replay_us_ads(spark, tables):
+    """The raw US ad export turned into keyed JSON messages."""
     accepted, _ = feeds.replay_us_ads(files.read_table(spark, tables, "us_ad_csv"))
     return accepted
 
 
 def encode_result_messages(spark, tables):
+    """The busiest state windows encoded as keyless JSON messages."""
     return encode_json(live.busiest_state_windows(us_ads(spark, tables)))
 
 
@@ -300,6 +340,7 @@ def dedupe_ad_stream(spark, tables):
 
 
 def read_ad_feed(spark, tables):
+    """Subscribe to the US ad feed and store every message once, envelope unchanged."""
     work = new_work_dir(spark, "read_ad_feed")
     q = jobs.start_feed_copy(_us_stream(spark, tables), f"{work}/feed", f"{work}/checkpoints/feed", ONCE)
     q.awaitTermination()
@@ -309,46 +350,57 @@ def read_ad_feed(spark, tables):
 # ---------------------------------------------------------------- live statistics
 
 def running_mileage_by_year(spark, tables):
+    """Mean odometer per model-year text over the US feed."""
     return live.running_mileage_by_year(us_ads(spark, tables))
 
 
 def condition_leaderboard(spark, tables):
+    """Ads in excellent condition per manufacturer, largest first."""
     return live.condition_leaderboard(us_ads(spark, tables))
 
 
 def busiest_state_windows(spark, tables):
+    """The ten busiest (sliding window, state) pairs over the whole feed."""
     return live.busiest_state_windows(us_ads(spark, tables))
 
 
 def combined_mileage_by_year(spark, tables):
+    """Mean odometer per year over both feeds."""
     return live.combined_mileage_by_year(merge_feeds(spark, tables))
 
 
 def mileage_by_year_and_market(spark, tables):
+    """Mean odometer per year, side by side for both feeds."""
     return live.mileage_by_year_and_market(merge_feeds(spark, tables))
 
 
 def state_window_counts(spark, tables):
+    """US ads per sliding window and state."""
     return live.state_window_counts(us_ads(spark, tables))
 
 
 def top_states_per_window(spark, tables):
+    """The ten busiest states within each sliding window."""
     return live.top_states_per_window(live.state_window_counts(us_ads(spark, tables)))
 
 
 def vin_validity_by_state(spark, tables):
+    """Share of US ads per state with a valid VIN."""
     return live.vin_validity_by_state(us_ads(spark, tables))
 
 
 def feed_quality_by_hour(spark, tables):
+    """Per hour: messages, unparseable payloads, valid VINs, missing years."""
     return live.feed_quality_by_hour(us_messages(spark, tables))
 
 
 def days_on_market_distribution(spark, tables):
+    """Ads per posting year in bands of days listed."""
     return market.days_on_market_distribution(ads(spark, tables))
 
 
 def repeated_vins_in_feed(spark, tables):
+    """Valid VINs seen in two or more distinct US ads."""
     return live.repeated_vins_in_feed(us_ads(spark, tables))
 
 
@@ -374,6 +426,7 @@ def _run_to_topic(spark, purpose: str, start, schema: str, latest_only: bool) ->
 
 
 def vin_check_stream(spark, tables):
+    """Streaming job: one VIN verdict message per US ad message."""
     stream = _us_stream(spark, tables)
     return _run_to_topic(spark, "vin_check", lambda sinks, ck: jobs.start_vin_check(stream, sinks, ck, ONCE),
                          "VIN string, is_vin_valid boolean", latest_only=False).select(
@@ -381,12 +434,14 @@ def vin_check_stream(spark, tables):
 
 
 def avg_mileage_stream(spark, tables):
+    """Streaming job: running mean odometer per model year, republished each trigger."""
     stream = _us_stream(spark, tables)
     return _run_to_topic(spark, "avg_mileage", lambda sinks, ck: jobs.start_avg_mileage(stream, sinks, ck, ONCE),
                          "year string, AvgMileage double", latest_only=True)
 
 
 def excellent_condition_stream(spark, tables):
+    """Streaming job: running count of excellent-condition ads per maker."""
     stream = _us_stream(spark, tables)
     return _run_to_topic(spark, "exc_condition",
                          lambda sinks, ck: jobs.start_excellent_condition(stream, sinks, ck, ONCE),
@@ -394,6 +449,7 @@ def excellent_condition_stream(spark, tables):
 
 
 def ads_per_state_stream(spark, tables):
+    """Streaming job: the ten busiest state windows so far."""
     stream = _us_stream(spark, tables)
     out = _run_to_topic(spark, "ads_per_state", lambda sinks, ck: jobs.start_ads_per_state(stream, sinks, ck, ONCE),
                         "window struct<start: timestamp, end: timestamp>, state string, NumOfAds long",
@@ -403,6 +459,7 @@ def ads_per_state_stream(spark, tables):
 
 
 def combined_mileage_stream(spark, tables):
+    """Streaming job: running mean odometer per year over both feeds."""
     us, eu = _us_stream(spark, tables), _eu_stream(spark, tables)
     return _run_to_topic(spark, "combined_mileage",
                          lambda sinks, ck: jobs.start_combined_mileage(us, eu, sinks, ck, ONCE),
@@ -410,6 +467,7 @@ def combined_mileage_stream(spark, tables):
 
 
 def ads_per_state_snapshots(spark, tables):
+    """Streaming job: the busiest state windows saved as a headed CSV snapshot on every trigger."""
     work = new_work_dir(spark, "ads_per_state_snapshots")
     folder = f"{work}/snapshots/ads_per_state"
     q = jobs.start_ads_per_state_snapshots(_us_stream(spark, tables), folder, f"{work}/checkpoints/snapshots", ONCE)
