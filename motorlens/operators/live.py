@@ -160,13 +160,17 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def feed_quality_by_hour(messages: DataFrame) -> DataFrame:
+def feed_quality_by_hour(messages: DataFrame, delay: str | None = None) -> DataFrame:
     """Per hour of record time: messages, unparseable payloads, valid VINs and
     ads without a usable year (absent, NULL or blank), for watching the feed.
 
-    Takes raw messages; one pass, one aggregation per hour.
+    Takes raw messages; one pass, one aggregation per hour. On a stream, a
+    ``delay`` sets a watermark so that each hour is appended once it closes
+    and its state is dropped (records later than the watermark are dropped).
     """
     ads = decode_us_ads(messages.withColumn("bad", payload_is_bad()), keep=("bad",))
+    if delay:
+        ads = ads.withWatermark("timestamp", delay)
     hour = F.window("timestamp", "1 hour")
     return (
         ads.groupBy(hour.alias("w"))

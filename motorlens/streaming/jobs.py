@@ -148,6 +148,14 @@ def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay:
     return _trigger(writer, trigger).start(out)
 
 
+def start_feed_quality(messages: DataFrame, out: str, checkpoint: str, delay: str = "30 minutes",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append each closed hour's feed-quality counts once to Parquet files under ``out``."""
+    quality = live.feed_quality_by_hour(messages, delay)
+    writer = quality.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start(out)
+
+
 def start_feed_copy(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver every message once, envelope unchanged, to Parquet files under ``out``.
 
