@@ -138,14 +138,15 @@ def mileage_by_year_and_market(merged: DataFrame) -> DataFrame:
 
 
 def closed_state_windows(
-    ads: DataFrame, delay: str = "10 minutes", size: str = "1 minute", slide: str = "30 seconds"
+    ads: DataFrame, delay: str = "35 minutes", size: str = "1 minute", slide: str = "30 seconds"
 ) -> DataFrame:
     """Bounded-state window counts: each (window, state) count is emitted
     once its window closes under the watermark, and its state is dropped.
 
     Records later than the watermark are dropped, so this is not the
     default; it suits unbounded runs, where complete mode keeps state
-    forever. Run in append mode and rank the closed windows downstream with
+    forever. The default delay allows for ad records stamped up to half an
+    hour early and locally reordered. Run in append mode and rank the closed windows downstream with
     ``rank_closed_windows``.
     """
     return state_window_counts(ads.withWatermark("timestamp", delay), size, slide)

@@ -482,7 +482,7 @@ def ads_per_state_snapshots(spark, tables):
 
 
 def ads_per_state_watermarked(spark, tables):
-    """Closed windows appended under a 10-minute watermark, ranked afterwards."""
+    """Closed windows appended under a 35-minute watermark, ranked afterwards."""
     work = new_work_dir(spark, "ads_per_state_watermarked")
     q = jobs.start_closed_windows(_us_stream(spark, tables), f"{work}/closed", f"{work}/checkpoints/closed",
                                   trigger=ONCE)

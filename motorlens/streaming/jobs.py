@@ -135,7 +135,7 @@ def start_ads_per_state_snapshots(messages: DataFrame, folder: str, checkpoint:
     return write_snapshots(live.busiest_state_windows(feeds.decode_us_ads(messages), k=k), folder, checkpoint, trigger)
 
 
-def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
+def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay: str = "35 minutes",
                          trigger: dict | None = None) -> StreamingQuery:
     """Append each closed (window, state) count once to Parquet files under ``out``.
 
@@ -148,7 +148,7 @@ def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay:
     return _trigger(writer, trigger).start(out)
 
 
-def start_feed_quality(messages: DataFrame, out: str, checkpoint: str, delay: str = "30 minutes",
+def start_feed_quality(messages: DataFrame, out: str, checkpoint: str, delay: str = "35 minutes",
                        trigger: dict | None = None) -> StreamingQuery:
     """Append each closed hour's feed-quality counts once to Parquet files under ``out``."""
     quality = live.feed_quality_by_hour(messages, delay)
