@@ -54,13 +54,13 @@ def normalise(rows, digits: int = 9):
     return sorted(out, key=_key)
 
 
-def assert_same_rows(spark_df, con, sql: str, digits: int = 9, columns: list[str] | None = None):
+def assert_same_rows(spark_df, con, sql: str, digits: int = 9):
+    """The Spark result and the DuckDB statement give the same columns and the same rows as multisets."""
     expected = con.execute(sql)
     names = [d[0] for d in expected.description]
     want = normalise(expected.fetchall(), digits)
-    got_df = spark_df.select(*(columns or names)) if columns or names else spark_df
-    got = normalise([tuple(r) for r in got_df.collect()], digits)
-    assert list(spark_df.columns) == names or columns, f"columns {spark_df.columns} != {names}"
+    assert list(spark_df.columns) == names, f"columns {spark_df.columns} != {names}"
+    got = normalise([tuple(r) for r in spark_df.collect()], digits)
     if got != want:
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
