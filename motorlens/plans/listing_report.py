@@ -10,6 +10,8 @@ database when a JDBC address is given.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def listing_report(
     jdbc_properties: dict[str, str] | None = None,
     raw_format: str = "csv",
     refresh: bool = False,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Run the whole report and return one row per result: its name, row count and folder."""
     listings = files.stage_listings(spark, raw_listings, staged, refresh=refresh, raw_format=raw_format,
@@ -52,12 +55,18 @@ def listing_report(
         "top_brand_per_year": market.top_brand_per_year(vehicles),
         "seats_vs_births": market.seats_vs_births(vehicles, births),
     }
-    summary = []
+
+    def write(name: str, df: DataFrame) -> tuple[str, int, str]:
+        path = f"{results.rstrip('/')}/{name}"
+        files.write_table(df, path)
+        return name, spark.read.parquet(path).count(), path
+
     try:
-        for name, df in outputs.items():
-            path = f"{results.rstrip('/')}/{name}"
-            files.write_table(df, path)
-            summary.append((name, spark.read.parquet(path).count(), path))
+        # Fill the shared caches once, then let the independent result writes run as concurrent jobs.
+        for shared in (ads, vehicles, curve):
+            shared.count()
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            summary = list(pool.map(lambda item: write(*item), outputs.items()))
         if jdbc_url:
             jdbc.publish_price_decline(curve, jdbc_url, jdbc_properties)
             jdbc.publish_monthly_ads(volume, jdbc_url, jdbc_properties)
