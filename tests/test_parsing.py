@@ -1,7 +1,11 @@
 """Lenient text readers: every malformed value becomes NULL, never an error."""
 
 import datetime as dt
+import math
+import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motorlens.functions import parsing
@@ -62,3 +66,55 @@ def test_lenient_cast_by_type_name(spark):
                     parsing.lenient_cast(F.col("c"), "boolean"), parsing.lenient_cast(F.col("d"), "bigint"),
                     parsing.lenient_cast(F.col("a"), "double")).first()
     assert tuple(row) == (2014, dt.date(2018, 7, 4), True, 12, 2014.0)
+
+
+_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_LOOSE_DATE = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
+
+
+def _plain_double(s):
+    if s is None:
+        return None
+    t = s.strip(" ")
+    if not _DECIMAL.fullmatch(t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _plain_int(s):
+    if s is None:
+        return None
+    t = s.strip(" ")
+    if not _DECIMAL.fullmatch(t):
+        return None
+    v = float(t)
+    if not math.isfinite(v) or not (-2147483649.0 < v < 2147483648.0):
+        return None
+    return int(v)
+
+
+def _plain_date(s):
+    if s is None or not _LOOSE_DATE.fullmatch(s):
+        return None
+    y, m, d = (int(p) for p in s.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eE naNI", max_size=9), min_size=400, max_size=400),
+       st.lists(st.tuples(st.integers(0, 2100), st.integers(0, 13), st.integers(0, 32), st.booleans()),
+                min_size=300, max_size=300))
+def test_readers_match_a_plain_statement(spark, numbers, dates):
+    texts = [f"{y:04d}-{m}-{dd}" if pad else f"{y:04d}-{m:02d}-{dd:02d}" for y, m, dd, pad in dates]
+    df = spark.createDataFrame([(n,) for n in numbers + ["1e400", "-0", "007", "2147483647.9"]], "s string")
+    rows = df.select("s", parsing.to_double("s").alias("d"), parsing.to_int("s").alias("i")).collect()
+    for r in rows:
+        assert r.d == _plain_double(r.s), r.s
+        assert r.i == _plain_int(r.s), r.s
+    ddf = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in ddf.select("s", parsing.to_date("s").alias("d")).collect():
+        assert r.d == _plain_date(r.s), r.s
