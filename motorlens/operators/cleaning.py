@@ -32,9 +32,45 @@ def clean_births(raw: DataFrame) -> DataFrame:
 
 
 def _bad_field(name: str):
-    """Present (not NULL, not blank) yet unreadable by the cleaning rules."""
+    """Present (not NULL, not blank) yet unreadable by the cleaning rules.
+
+    The reader comes first, so that it is always evaluated and Spark can
+    share it with the clean column computed in the same projection.
+    """
     raw = F.col(name)
-    return ~is_blank(raw) & read_as(LISTING_FIELD_KINDS[name], raw).isNull()
+    return read_as(LISTING_FIELD_KINDS[name], raw).isNull() & ~is_blank(raw)
+
+
+def _names_where(tests):
+    """The names whose test holds, in order; one-element arrays are concatenated, which stays in
+    generated code (a lambda filter would not)."""
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(test, F.array(F.lit(name))).otherwise(none) for name, test in tests])
+
+
+def bad_columns():
+    """The raw names of a row's present but unreadable typed fields, in table column order."""
+    typed = [c for c in RAW_LISTING_COLUMNS if c in LISTING_FIELD_KINDS]
+    return _names_where([(c, _bad_field(c)) for c in typed])
+
+
+def clean_listings_with_quarantine(raw: DataFrame) -> DataFrame:
+    """``clean_listings`` plus ``_quarantine``: for a row with unreadable fields, its raw
+    columns and ``bad_columns``; NULL for every other row.
+
+    The typed values are computed once in a first projection; the bad-field
+    test then only checks which of them came out NULL from non-blank text,
+    so each raw field is parsed once.
+    """
+    typed = [c for c in RAW_LISTING_COLUMNS if c in LISTING_FIELD_KINDS]
+    step = raw.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
+        *[read_as(LISTING_FIELD_KINDS.get(src, "text"), F.col(src)).alias(dst) for src, dst in LISTING_FIELDS],
+    )
+    clean_of = {src: dst for src, dst in LISTING_FIELDS}
+    bad = _names_where([(c, F.col(clean_of[c]).isNull() & ~is_blank(F.col(f"_raw_{c}"))) for c in typed])
+    held = F.struct(*[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], bad.alias("bad_columns"))
+    return step.select(*[dst for _, dst in LISTING_FIELDS], F.when(F.size(bad) > 0, held).alias("_quarantine"))
 
 
 def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
@@ -43,11 +79,8 @@ def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
     All raw columns are kept, plus ``bad_columns``: the raw names of the bad
     fields in table column order. Rows that only miss values are not bad.
     """
-    typed = [c for c in RAW_LISTING_COLUMNS if c in LISTING_FIELD_KINDS]
-    flags = F.array(*[F.when(_bad_field(c), F.lit(c)) for c in typed])
-    bad = F.filter(flags, lambda x: x.isNotNull())
     return (
-        raw.select(*RAW_LISTING_COLUMNS, bad.alias("bad_columns"))
+        raw.select(*RAW_LISTING_COLUMNS, bad_columns().alias("bad_columns"))
         .filter(F.size("bad_columns") > 0)
     )
 

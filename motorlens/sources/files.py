@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators.cleaning import clean_listings, quarantine_bad_listings
+from motorlens.operators.cleaning import clean_listings, clean_listings_with_quarantine, quarantine_bad_listings
 from motorlens.schemas import CLEAN_LISTING_SCHEMA
 
 # Text written and read back unchanged: keep outer spaces, quote with doubled quotes,
@@ -94,13 +94,24 @@ def stage_listings(
     redone, replacing whatever is there. With ``quarantine``, raw rows
     holding unreadable values are also written there; the staged table
     still keeps every row.
+
+    Staged as Parquet, the raw text is read and parsed once: each staged row
+    also carries ``_quarantine`` (NULL unless the row has unreadable
+    fields), from which the quarantine folder is written, reading only the
+    row groups that hold such rows. Readers of the staged table select the
+    twelve listing columns by schema and never see it.
     """
     if refresh or not is_complete(spark, staged):
         raw_rows = read_raw_listings(spark, raw, raw_format)
+        one_pass = bool(quarantine) and staged_format == "parquet"
+        rows = clean_listings_with_quarantine(raw_rows) if one_pass else clean_listings(raw_rows)
         # Sorting each file by first-seen date (no shuffle) keeps row-group date ranges narrow,
         # so date filters skip row groups when the staged table is read.
-        write_table(clean_listings(raw_rows).sortWithinPartitions("first_seen"), staged, staged_format)
-        if quarantine:
+        write_table(rows.sortWithinPartitions("first_seen"), staged, staged_format)
+        if one_pass:
+            held = spark.read.parquet(staged).filter(F.col("_quarantine").isNotNull()).select("_quarantine.*")
+            write_quarantine(held, quarantine)
+        elif quarantine:
             write_quarantine(quarantine_bad_listings(raw_rows), quarantine)
     return read_staged(spark, staged, staged_format)
 
