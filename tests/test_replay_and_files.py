@@ -133,3 +133,17 @@ def test_csv_file_to_messages(spark, tmp_path):
     ])
     assert got == want
     assert [r.record.strip() for r in rejected.collect()] == ["4,short"]
+
+
+def test_single_parse_staging_equals_separate_steps(spark, tables_root, tmp_path):
+    raw_path = os.path.join(tables_root, "odd", "dealer_listings.parquet")
+    raw = spark.read.parquet(raw_path)
+    staged = files.stage_listings(spark, raw_path, str(tmp_path / "staged"), raw_format="parquet",
+                                  quarantine=str(tmp_path / "quarantine"))
+    assert staged.columns == cleaning.clean_listings(raw).columns
+    key = str
+    assert sorted(map(tuple, staged.collect()), key=key) == sorted(map(tuple, cleaning.clean_listings(raw).collect()), key=key)
+    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    want = cleaning.quarantine_bad_listings(raw)
+    assert held.columns == want.columns
+    assert sorted(map(tuple, held.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
