@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorlens.functions.parsing import round_half_up
 from motorlens.operators.cleaning import CLEAN_LISTINGS_SQL
 from motorlens.operators.dedup import distinct_ads_sql
-from motorlens.session import ensure_checkpoint_dir
+from motorlens.operators.graph import SPREAD, connected_components
 
 
 def dealer_inventory_summary(listings: DataFrame) -> DataFrame:
@@ -37,18 +37,15 @@ def dealer_inventory_summary(listings: DataFrame) -> DataFrame:
     )
 
 
-def dealer_network_components(listings: DataFrame, max_dealers: int = 50, max_rounds: int = 100) -> DataFrame:
+def dealer_network_components(listings: DataFrame, max_dealers: int = 50) -> DataFrame:
     """Connected components of dealers linked by VINs they both list.
 
     A VIN listed at more than ``max_dealers`` dealers is a placeholder and
     links nothing. Instead of emitting every dealer pair of a VIN, each VIN
-    links its dealers to its smallest dealer (a star), so edges grow
-    linearly. Components are then found by iterated minimum-label
-    propagation with pointer jumping, each round a pair of joins on dealer
-    ids; lineage is cut with a reliable checkpoint every round. The label of
-    a component is its smallest dealer id.
+    links its dealers to its smallest dealer (a star), so links grow
+    linearly. The label of a component is its smallest dealer id. A dealer
+    that shares no VIN is a component of one.
     """
-    ensure_checkpoint_dir(listings.sparkSession)
     pairs = (
         listings.filter(F.col("vin").isNotNull() & F.col("dealer_id").isNotNull())
         .select("vin", "dealer_id")
@@ -56,42 +53,20 @@ def dealer_network_components(listings: DataFrame, max_dealers: int = 50, max_ro
     )
     per_vin = pairs.groupBy("vin").agg(F.count(F.lit(1)).alias("dealers"), F.min("dealer_id").alias("hub"))
     linking = per_vin.filter((F.col("dealers") >= 2) & (F.col("dealers") <= max_dealers)).select("vin", "hub")
-    edges = (
-        pairs.join(linking, "vin")
-        .filter(F.col("dealer_id") != F.col("hub"))
-        .select(F.col("dealer_id").alias("a"), F.col("hub").alias("b"))
-        .distinct()
-        .checkpoint()
+    links = pairs.join(linking, "vin").select(F.col("dealer_id").alias("a"), F.col("hub").alias("b"))
+    found = connected_components(links)
+    networks = (
+        pairs.select(F.col("dealer_id").alias("node")).distinct()
+        .join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
+    # The dealers of a network are dealt over several keys: one network may hold most of them.
+    part = F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")
+    sizes = networks.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    copies = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return networks.withColumn("part", part).join(copies, ["component", "part"]).select(
+        F.col("node").alias("dealer_id"), "component", "size"
     )
-    both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = pairs.select(F.col("dealer_id").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both_ways.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("label").alias("seen"))
-        )
-        stepped = (
-            labels.join(neighbour_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("seen", "label")).alias("label"))
-        )
-        # Pointer jumping: adopt the label of one's label.
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"dealer networks did not converge in {max_rounds} rounds")
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("dealer_id"), F.col("label").alias("component"), "size")
 
 
 def dealer_price_positioning(ads: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:
