@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorlens.functions.parsing import round_half_up
 from motorlens.operators.cleaning import CLEAN_LISTINGS_SQL
 from motorlens.operators.dedup import distinct_ads_sql
-from motorlens.operators.graph import SPREAD, connected_components
+from motorlens.operators.graph import connected_components, join_hot
 
 
 def dealer_inventory_summary(listings: DataFrame) -> DataFrame:
@@ -60,13 +60,8 @@ def dealer_network_components(listings: DataFrame, max_dealers: int = 50) -> Dat
         .join(found, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"))
     )
-    # The dealers of a network are dealt over several keys: one network may hold most of them.
-    part = F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")
     sizes = networks.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    copies = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return networks.withColumn("part", part).join(copies, ["component", "part"]).select(
-        F.col("node").alias("dealer_id"), "component", "size"
-    )
+    return join_hot(networks, sizes, "component", "node").select(F.col("node").alias("dealer_id"), "component", "size")
 
 
 def dealer_price_positioning(ads: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:

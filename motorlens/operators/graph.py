@@ -46,11 +46,15 @@ def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(mix)).first())
 
 
-def _with_least(pairs: DataFrame, least: DataFrame) -> DataFrame:
-    """Join ``pairs(node, other)`` with ``least(node, least)``, a node's rows spread over several keys."""
-    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(SPREAD)).cast("int"))
-    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return dealt.join(copies, ["node", "part"])
+def join_hot(rows: DataFrame, lookup: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
+    """Join with a table of one row per key when a few keys may hold most rows.
+
+    The rows of a key are dealt over ``SPREAD`` join keys by the column
+    ``deal_by``, and the lookup row goes to each of them.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(deal_by), F.lit(SPREAD)).cast("int"))
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return dealt.join(copies, [key, "_part"], how).drop("_part")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -59,15 +63,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
     least = pairs.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
-    larger = _with_least(pairs.filter(F.col("other") > F.col("node")), least)
-    return _distinct(larger, F.col("other"), F.col("least"))
+    larger = join_hot(pairs.filter(F.col("other") > F.col("node")), least, "node", "other")
+    return larger.select(F.col("other").alias("high"), F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     pairs = edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
     least = pairs.groupBy("node").agg(F.min("other").alias("least"))
-    moved = _with_least(pairs, least).filter(F.col("other") != F.col("least"))
-    return _distinct(moved, F.col("other"), F.col("least")).unionByName(
+    moved = join_hot(pairs, least, "node", "other").filter(F.col("other") != F.col("least"))
+    return moved.select(F.col("other").alias("high"), F.col("least").alias("low")).unionByName(
         least.select(F.col("node").alias("high"), F.col("least").alias("low"))
     ).distinct()
