@@ -9,7 +9,9 @@ range, so a monotone queue finds it in constant time.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import deque
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,14 @@ LENGTH = 2048
 #: What cutting a document costs, in tokens of padding: at the end of a sentence, and within one.
 CUT_COST, BREAK_COST = 4, 16
 #: Within a sentence, every so many tokens a window may end.
-STRIDE = 16
+STRIDE = 32
 #: Tokens that a task gathers before it cuts them into windows.
 BUFFER = 1 << 19
 #: Remembered words; the memory is cleared when full.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+#: White space before a space; such runs are split as a whole, not word by word.
+SPACED = tuple(f"{chr(c)}\x20" for c in range(0x3001) if chr(c).isspace())
+CLOSING = (",", ".")
 SCHEMA = "doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -45,22 +50,24 @@ class WordIds(dict):
     """Token ids of single words as bytes, computed when first asked for.
 
     The tokenizer never joins a word with the space behind it, so words can be
-    remembered. A closing comma or full stop and the parts around a line break
-    are tokens of their own and are looked up apart.
+    remembered, those after a space apart from those without one. A closing
+    comma or full stop and the parts around a line break are tokens of their
+    own and are looked up by themselves.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: tiktoken.Encoding, space: str = "\x20"):
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.space = encoding, space
+        self.bare = WordIds(encoding, "") if space else self
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 2 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif "\n" in word[1:-1] and (cut := word.index("\n", 1)) and not (word[cut - 1] + word[cut + 1]).isspace() \
-                and not word[cut - 1].isspace() and not word[cut + 1].isspace():
-            ids = self[word[:cut]] + self["\n"] + self[word[cut + 1 :]]
+        cut = word.find("\n", 1)
+        if word[-1:] in CLOSING and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self.bare[word[-1]]
+        elif 0 < cut < len(word) - 1 and not (word[cut - 1].isspace() or word[cut + 1].isspace()):
+            ids = self[word[:cut]] + self.bare["\n"] + self.bare[word[cut + 1 :]]
         else:
-            ids = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+            ids = array("I", self.encoding.encode_ordinary(self.space + word)).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) < 64:
@@ -69,10 +76,10 @@ class WordIds(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, equal to those of the tokenizer."""
-        first, *rest = text.split("\x20")
-        if any(not w or w[-1].isspace() for w in (first, *rest)):  # runs of white space around a space belong together
+        if text[:1] == "\x20" or text[-1:] == "\x20" or any(pair in text for pair in SPACED):
             return np.array(self.encoding.encode_ordinary(text), "<u4")
-        return np.frombuffer(b"".join([self[first], *(self["\x20" + w] for w in rest)]), "<u4")
+        first, *rest = text.split("\x20")
+        return np.frombuffer(self.bare[first] + b"".join(map(self.__getitem__, rest)), "<u4")
 
 
 def sentence_ends(encoding: tiktoken.Encoding) -> np.ndarray:
@@ -83,6 +90,13 @@ def sentence_ends(encoding: tiktoken.Encoding) -> np.ndarray:
     return ends
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> tuple[WordIds, np.ndarray]:
+    """What the tasks of one Python worker share: the words met so far and the closing tokens."""
+    encoding = load_encoding(path)
+    return WordIds(encoding), sentence_ends(encoding)
+
+
 def choose_cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
     """Which of the given positions end a window, so that padding and costs are least.
 
@@ -180,8 +194,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, id_col: str
     names = [x.split()[0] for x in schema.split(", ")]
 
     def run(batches):
-        encoding = load_encoding(tokenizer_file)
-        known, packer = WordIds(encoding), _Packer(TaskContext.get().partitionId(), length, sentence_ends(encoding))
+        known, closes = _tokenizer(tokenizer_file)
+        packer = _Packer(TaskContext.get().partitionId(), length, closes)
         types = None
 
         def batch_of(pieces):

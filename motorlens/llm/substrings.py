@@ -27,22 +27,26 @@ from motorlens.operators.graph import join_hot
 
 WINDOW = 35
 #: Words of the shorter prefix.
-GRAM = 16
+GRAM = 10
 #: Occurrences of a run of words from which its windows get the longer prefix.
 OFTEN = 5_000
 #: Words that a task sorts at a time.
-TREE_WORDS = 400_000
+TREE_WORDS = 200_000
 #: Segments a task remembers, to send further copies as one.
 REMEMBERED = 300_000
 
 
 def anchors(codes: np.ndarray, window: int) -> np.ndarray:
     """For each window of words, where in it the run with the smallest hash starts."""
-    grams = rolling(codes, GRAM)
-    span = window - GRAM + 1
+    grams, span = rolling(codes, GRAM), window - GRAM + 1
     if len(grams) < span:
         return np.zeros(0, np.int64)
-    return np.lib.stride_tricks.sliding_window_view(grams, span).argmin(1) + np.arange(len(grams) - span + 1)
+    # The position in the lower half makes the first of equal hashes the least.
+    least, depth = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), 1
+    while depth < span:
+        step = min(depth, span - depth)
+        least, depth = np.minimum(least[:-step], least[step:]), depth + step
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _anchor_rows(texts: DataFrame, kind: str, window: int) -> DataFrame:
@@ -121,7 +125,7 @@ def _send_segments(window: int, names: list[str]):
 def deep_windows(segments: list[bytes], window: int) -> list[np.ndarray]:
     """For each segment, which of its windows are nodes of the suffix tree with two leaves or more.
 
-    Suffixes are numbered by their first 1, 2, 4, ... words until the numbers
+    Suffixes are numbered by their first 1, 3, 9, ... words until the numbers
     stand for whole windows; equal numbers are one node.
     """
     numbers: dict[bytes, int] = {}
@@ -130,9 +134,14 @@ def deep_windows(segments: list[bytes], window: int) -> list[np.ndarray]:
     codes = np.fromiter((numbers.setdefault(w, len(numbers)) for p in parts for w in p), np.int64, sizes.sum())
     depth = 1
     while depth < window:
-        step = min(depth, window - depth)
-        codes = np.unique(codes[:-step] * (codes.max() + 1) + codes[step:], return_inverse=True)[1]
-        depth += step
+        base, steps = int(codes.max()) + 1, [min(depth, window - depth)]
+        if base < 1 << 21 and window > 2 * depth:
+            steps.append(min(2 * depth, window - depth))
+        joined = codes[: len(codes) - steps[-1]]
+        for step in steps:
+            joined = joined * base + codes[step : step + len(joined)]
+        codes = np.unique(joined, return_inverse=True)[1]
+        depth += steps[-1]
     starts = np.cumsum(sizes) - sizes
     places = [np.arange(s, s + n - window + 1) for s, n in zip(starts, sizes)]
     nodes = codes[np.concatenate(places)]

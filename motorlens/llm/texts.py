@@ -55,10 +55,11 @@ def hashes(items: list[bytes]) -> np.ndarray:
 
 
 def rolling(codes: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` consecutive codes."""
-    n = max(0, len(codes) - length + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(length if n else 0):
-        out = (out ^ codes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(32)
+    """A 64-bit hash of every run of ``length`` consecutive codes, put together from runs half as long."""
+    out, depth = codes[: len(codes) if len(codes) >= length else 0], 1
+    while depth < length and len(out):
+        step = min(depth, length - depth)
+        out = (out[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ out[step:]
+        out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        depth += step
     return out
