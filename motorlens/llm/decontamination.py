@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.llm.texts import hashes, id_and_text, map_texts
@@ -143,14 +144,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that overlap with no benchmark item, all columns kept and no row moved."""
-    for block in _blocks(benchmark, "item_id", "text"):
-        held = docs.sparkSession.sparkContext.broadcast(block)
+def _leaks(held: Broadcast, text: Column) -> Column:
+    """Whether a text overlaps with an item of the block."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: next(held.value.overlaps(text), None) is not None).astype(bool)
+
+    return found(F.coalesce(text, F.lit("")))
 
-        @F.pandas_udf("boolean")
-        def leaks(texts: pd.Series, held=held) -> pd.Series:
-            return texts.map(lambda text: next(held.value.overlaps(text), None) is not None).astype(bool)
 
-        docs = docs.filter(~leaks(F.coalesce(F.col(text_col), F.lit(""))))
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that overlap with no benchmark item, all columns kept and no row moved."""
+    for block in _blocks(benchmark, "item_id", "text"):
+        docs = docs.filter(~_leaks(docs.sparkSession.sparkContext.broadcast(block), F.col("text")))
     return docs
