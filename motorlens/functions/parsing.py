@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DECIMAL_LITERAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 INTEGER_LITERAL = r"[+-]?[0-9]+"
 # Four-digit year, one- or two-digit month and day.
-LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -28,7 +28,7 @@ def _col(c) -> Column:
 def decimal_to_double(c) -> Column:
     """Raw double of a decimal literal, outer spaces ignored; may be infinite."""
     s = F.trim(_col(c))
-    return F.when(s.rlike("^" + DECIMAL_LITERAL + "$"), s.try_cast("double"))
+    return F.when(s.rlike("^" + DECIMAL_LITERAL + r"\z"), s.try_cast("double"))
 
 
 def to_double(c) -> Column:
@@ -49,7 +49,7 @@ def to_int(c) -> Column:
 def to_long_strict(c) -> Column:
     """An integer literal as a bigint; anything else (including ``12.0``) gives NULL."""
     s = _col(c)
-    return F.when(s.rlike("^" + INTEGER_LITERAL + "$"), s.try_cast("long"))
+    return F.when(s.rlike("^" + INTEGER_LITERAL + r"\z"), s.try_cast("long"))
 
 
 def to_date(c) -> Column:

@@ -20,7 +20,7 @@ VIN_LETTER_VALUES = "12345678123457923456789"
 VIN_WEIGHTS = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
 
 # 17 ASCII digits or letters other than I, O and Q, in either case.
-VIN_SHAPE = r"^[0-9A-HJ-NPR-Za-hj-npr-z]{17}$"
+VIN_SHAPE = r"^[0-9A-HJ-NPR-Za-hj-npr-z]{17}\z"
 
 
 def vin_is_valid(c) -> Column:
@@ -30,13 +30,16 @@ def vin_is_valid(c) -> Column:
     check character must be a digit or an upper-case ``X``.
     """
     vin = F.col(c) if isinstance(c, str) else c
-    digits = F.translate(F.upper(vin), VIN_LETTERS, VIN_LETTER_VALUES)
-    terms = [
-        (F.ascii(F.substring(digits, pos + 1, 1)) - 48) * weight
-        for pos, weight in enumerate(VIN_WEIGHTS)
-        if weight
-    ]
-    remainder = F.pmod(reduce(lambda a, b: a + b, terms), F.lit(11))
-    expected = F.when(remainder == 10, F.lit("X")).otherwise(remainder.cast("string"))
-    verdict = F.when(vin.rlike(VIN_SHAPE), expected == F.substring(vin, 9, 1))
+    def expected(digits: Column) -> Column:
+        terms = [
+            (F.ascii(F.substring(digits, pos + 1, 1)) - 48) * weight
+            for pos, weight in enumerate(VIN_WEIGHTS)
+            if weight
+        ]
+        remainder = F.pmod(reduce(lambda a, b: a + b, terms), F.lit(11))
+        return F.when(remainder == 10, F.lit("X")).otherwise(remainder.cast("string"))
+
+    # Inside the array the translated text is computed once, not for every position.
+    translated = F.array(F.translate(F.upper(vin), VIN_LETTERS, VIN_LETTER_VALUES))
+    verdict = F.when(vin.rlike(VIN_SHAPE), F.transform(translated, expected)[0] == F.substring(vin, 9, 1))
     return F.coalesce(verdict, F.lit(False))

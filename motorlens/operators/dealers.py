@@ -64,31 +64,31 @@ def dealer_network_components(listings: DataFrame, max_dealers: int = 50) -> Dat
     return join_hot(networks, sizes, "component", "node").select(F.col("node").alias("dealer_id"), "component", "size")
 
 
-def dealer_price_positioning(ads: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:
+def dealer_price_positioning(ads: DataFrame) -> DataFrame:
     """How each dealer prices against the market for the same car.
 
-    Each priced ad (``0 < ask_price < max_price``, ``model_year <
-    before_year``) is compared with the mean asking price of all such ads of
-    its (model, brand, model year), NULL keys matching each other.
+    Each ad with a price above 0 is compared with the mean asking price of all
+    such ads of its (model, brand, model year), NULL keys matching each other.
     ``price_index`` is the dealer's mean of ask / market mean (1.0 is at
     market); ``above_market_share`` the share of its ads priced above it.
-    The market side is aggregated to one row per car group and joined back on
-    the group keys, so a popular group is never gathered into one task.
+    A dealer's ads of one car and price are counted first, and the ads of a
+    popular car are dealt over several join keys.
     """
     keys = ["model", "brand", "model_year"]
-    priced = ads.filter(
-        (F.col("ask_price") > 0) & (F.col("ask_price") < max_price) & (F.col("model_year") < before_year)
-    ).select("dealer_id", *keys, "ask_price")
-    market = priced.groupBy(*keys).agg(F.avg("ask_price").alias("market_price"))
-    joined = priced.alias("a").join(
-        market.alias("m"),
-        [F.col(f"a.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys],
-    ).select("a.dealer_id", (F.col("a.ask_price") / F.col("m.market_price")).alias("ratio"),
-             (F.col("a.ask_price") > F.col("m.market_price")).alias("above"))
+    priced = ads.filter(F.col("ask_price") > 0).select("dealer_id", *keys, "ask_price")
+    car = F.xxhash64(*(F.struct(k) for k in keys)).alias("car")
+    counted = priced.groupBy("dealer_id", *keys, "ask_price").agg(F.count(F.lit(1)).alias("n")).withColumn("car", car)
+    market = priced.groupBy(*keys).agg(F.avg("ask_price").alias("market_price")).select(
+        *(F.col(k).alias(f"_{k}") for k in keys), "market_price", car)
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    ratio = F.col("ask_price") / F.col("market_price")
+    joined = join_hot(counted, market, "car", "dealer_id").filter(same)
     return joined.groupBy("dealer_id").agg(
-        F.count(F.lit(1)).alias("ads"),
-        F.avg("ratio").alias("price_index"),
-        F.avg(F.col("above").cast("double")).alias("above_market_share"),
+        F.sum("n").alias("ads"),
+        (F.sum(ratio * F.col("n")) / F.sum("n")).alias("price_index"),
+        (F.sum(F.when(F.col("ask_price") > F.col("market_price"), F.col("n")).otherwise(0)) / F.sum("n")).alias("above_market_share"),
     )
 
 
@@ -104,8 +104,8 @@ DEALER_INVENTORY_SUMMARY_SQL = (
 
 DEALER_PRICE_POSITIONING_SQL = (
     f"WITH listings AS ({CLEAN_LISTINGS_SQL}), ads AS ({distinct_ads_sql('SELECT * FROM listings')}), "
-    "priced AS (SELECT dealer_id, model, brand, model_year, ask_price FROM ads WHERE ask_price > 0 "
-    "AND ask_price < 500000 AND model_year < 2021), market AS (SELECT model, brand, model_year, "
+    "priced AS (SELECT dealer_id, model, brand, model_year, ask_price FROM ads WHERE ask_price > 0), "
+    "market AS (SELECT model, brand, model_year, "
     "avg(ask_price) AS market_price FROM priced GROUP BY ALL) "
     "SELECT a.dealer_id, count(*) AS ads, avg(a.ask_price / m.market_price) AS price_index, "
     "avg(CAST(a.ask_price > m.market_price AS DOUBLE)) AS above_market_share FROM priced a JOIN market m "

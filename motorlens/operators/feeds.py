@@ -176,18 +176,19 @@ def dedupe_ad_stream(messages: DataFrame) -> DataFrame:
     return decode_us_ads(dedupe_messages(messages), keep=("partition", "offset"))
 
 
-# One CSV field: a double-quoted field (quotes doubled inside, optional outer
+# One CSV field behind its comma (the line gets one in front, so that an empty
+# first field counts): a double-quoted field (quotes doubled inside, optional outer
 # white space) that ends at a comma or the end, or else any run of non-commas.
 # The quoted body is written as an unrolled loop so that long texts do not
 # make the regex engine recurse once per character.
-_CSV_FIELD = r'(?:^|,)(\s*"[^"]*+(?:""[^"]*+)*+"\s*(?=,|\z)|[^,]*+)'
+_CSV_FIELD = r',(\s*"[^"]*+(?:""[^"]*+)*+"\s*(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)^\s*"(.*)"\s*$'
 
 
 def split_csv_record(line) -> Column:
     """The fields of one CSV record as an array of strings, quotes undone."""
     col = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(col, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(f.rlike(_QUOTED), F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"'))).otherwise(f),

@@ -1,110 +1,89 @@
 """Learned estimates over listings: a fair asking price and the expected time
-on market. Both are Spark ML pipelines (one-hot categories, imputed numbers,
-a regularised linear model) trained with distributed aggregations.
-
-Rows are split into training and held-out sets by a hash of the ad key, so
-the split is repeatable and independent of partitioning. Every input row
-gets a prediction; ``split`` says which set it belonged to.
+on market. Both are Spark ML pipelines whose texts are hashed to a fixed
+width, so no vocabulary is gathered, and every ad gets an estimate whether or
+not it can be learned from.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlens.operators.market import plausible_listings
 from motorlens.session import ensure_checkpoint_dir
 
+#: Width that brand and model texts are hashed to.
+PRICE_WIDTH, STAY_WIDTH = 4096, 64
 
-def _holdout(keys: list[str], share: float) -> Column:
-    """True for about ``share`` of the rows, chosen by a hash of ``keys``."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(1000))
-    return bucket < F.lit(int(share * 1000))
 
+def _holdout(vin: str, share: float) -> Column:
+    """True for about ``share`` of the vehicles, so that all ads of one vehicle fall on one side."""
+    return F.pmod(F.xxhash64(vin), F.lit(1000)) < F.lit(int(share * 1000))
 
-def _regression(rows: DataFrame, label: str, categorical: list[str], numeric: list[str],
-                key: list[str], holdout_share: float, reg_param: float) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training share and score every row.
 
-    The input is written once to the shared checkpoint folder, so the
-    several passes of fitting and scoring read it instead of recomputing
-    the de-duplication each time.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    prepared = rows.select(*dict.fromkeys(key + [label] + categorical + numeric + ["ask_price"])).checkpoint()
-    features = []
-    for c in numeric:
-        prepared = prepared.withColumn(f"{c}__known", F.col(c).isNotNull().cast("double"))
-        features.append(f"{c}__known")
-    # Missing numbers are filled with the training mean, so they add no signal
-    # beyond their "known" flag.
-    prepared = prepared.withColumn("split", F.when(_holdout(key, holdout_share), F.lit("test")).otherwise(F.lit("train")))
-    means = prepared.filter(F.col("split") == "train").agg(*[F.avg(c).alias(c) for c in numeric]).first()
-    for c in numeric:
-        fill = float(means[c]) if means[c] is not None else 0.0
-        prepared = prepared.withColumn(f"{c}__value", F.coalesce(F.col(c).cast("double"), F.lit(fill)))
-        features.append(f"{c}__value")
-    stages = []
-    for c in categorical:
-        prepared = prepared.withColumn(f"{c}__text", F.coalesce(F.col(c).cast("string"), F.lit("(missing)")))
-        stages.append(StringIndexer(inputCol=f"{c}__text", outputCol=f"{c}__index", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__index", outputCol=f"{c}__onehot", handleInvalid="keep"))
-        features.append(f"{c}__onehot")
-    stages.append(VectorAssembler(inputCols=features, outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                                   regParam=reg_param, elasticNetParam=0.0, solver="auto"))
-    model = Pipeline(stages=stages).fit(prepared.filter(F.col("split") == "train"))
-    return model, model.transform(prepared)
-
-
-def price_model(ads: DataFrame, max_price: float = 500000, holdout_share: float = 0.2,
-                reg_param: float = 0.01) -> DataFrame:
-    """A fair asking price per plausible ad, learned from brand, model, model
-    year, mileage and the new flag.
-
-    The model fits the logarithm of the price, so errors are relative; the
-    fair price is its exponential. Input is ``distinct_ads`` output.
+def _known(numbers: dict[str, Column]) -> list[Column]:
+    """Each number with 0 for a missing one, and a flag that tells them apart."""
+    return [c for name, value in numbers.items() for c in (
+        F.coalesce(value.cast("double"), F.lit(0.0)).alias(f"{name}_value"), value.isNotNull().cast("double").alias(f"{name}_known"))]
+
+
+def _pipeline(numbers: dict[str, Column], texts: list[str], width: int, learner: Transformer) -> Pipeline:
+    inputs = [f"{name}_{part}" for name in numbers for part in ("value", "known")]
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=texts, outputCol="texts", numFeatures=width),
+        VectorAssembler(inputCols=[*inputs, "texts"], outputCol="features"),
+        learner,
+    ])
+
+
+def price_model(ads: DataFrame, max_price: float = 500000, holdout_share: float = 0.2, reg_param: float = 0.001) -> DataFrame:
+    """A fair asking price for every ad, learned from brand, model, model year, mileage and the new flag.
+
+    The logarithm of the price is fitted, so errors are relative. Learned from
+    are ads with a believable price (above 0 and below ``max_price``), but
+    not those of the held-out vehicles (``split`` is ``test``). Input is
+    ``distinct_ads`` output.
     """
-    rows = (
-        plausible_listings(ads)
-        .filter((F.col("ask_price") > 0) & (F.col("ask_price") < max_price))
-        .withColumn("log_price", F.log(F.col("ask_price")))
-    )
-    _, scored = _regression(
-        rows, "log_price", ["brand", "model", "is_new"], ["model_year", "mileage"],
-        ["vin", "first_seen"], holdout_share, reg_param,
-    )
-    return scored.select(
+    ensure_checkpoint_dir(ads.sparkSession)
+    numbers = {"year": (F.col("model_year") - 2015) / 5, "miles": F.log1p(F.greatest("mileage", F.lit(0.0))) / 10,
+               "new": F.col("is_new").cast("double")}
+    texts = [F.concat_ws("=", F.lit(c), F.coalesce(c, F.lit("(missing)"))).alias(f"{c}_text") for c in ("brand", "model")]
+    rows = ads.select("vin", "first_seen", "brand", "model", "model_year", "mileage", "is_new", "ask_price", *_known(numbers), *texts,
+                      F.when((F.col("ask_price") > 0) & (F.col("ask_price") < max_price), F.log("ask_price")).alias("label"),
+                      F.when(_holdout("vin", holdout_share), "test").otherwise("train").alias("split")).checkpoint()
+    learner = LinearRegression(labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs")
+    model = _pipeline(numbers, ["brand_text", "model_text"], PRICE_WIDTH, learner).fit(rows.filter("split = 'train' and label is not null"))
+    return model.transform(rows).select(
         "vin", "first_seen", "brand", "model", "model_year", "mileage", "is_new", "ask_price",
-        F.round(F.exp("prediction"), 2).alias("fair_price"), "split",
-    )
+        F.round(F.exp("prediction"), 2).alias("fair_price"), "split")
+
+
+def _stay_rows(ads: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    price = F.when(F.col("ask_price") > 0, F.log("ask_price"))
+    discount = F.when((F.col("msrp") > 0) & (F.col("ask_price") > 0), F.lit(1.0) - F.try_divide("ask_price", "msrp"))
+    numbers = {"price": price, "discount": F.greatest(discount, F.lit(-2.0)), "year": F.col("model_year"),
+               "miles": F.col("mileage"), "age": F.year("first_seen") - F.col("model_year")}
+    brand = F.coalesce(F.lower(F.trim("brand")), F.lit("(missing)")).alias("brand_text")
+    days = F.datediff("last_seen", "first_seen")
+    return ads.select("vin", "first_seen", days.alias("days"), F.log1p(F.greatest(days, F.lit(0)).cast("double")).alias("label"),
+                      *_known(numbers), brand), numbers
+
+
+def fit_time_to_sell(ads: DataFrame, before: str = "2020-01-01") -> PipelineModel:
+    """Learn the stay of ads first seen before a day whose last day is known; save it with ``model.write()``."""
+    rows, numbers = _stay_rows(ads)
+    learner = GBTRegressor(labelCol="label", maxDepth=5, maxIter=30, stepSize=0.2, seed=3)
+    known = rows.filter((F.col("first_seen") < F.lit(before).cast("date")) & F.col("days").isNotNull())
+    return _pipeline(numbers, ["brand_text"], STAY_WIDTH, learner).fit(known)
 
 
-def time_to_sell_model(ads: DataFrame, max_price: float = 500000, holdout_share: float = 0.2,
-                       reg_param: float = 1.0) -> DataFrame:
-    """Expected days on market per ad, learned from price, discount from list
-    price, brand, model year and mileage.
+def predict_time_to_sell(model: PipelineModel, ads: DataFrame) -> DataFrame:
+    """Expected days on market for every ad, those still on offer and those without a price included.
 
-    Trains on ads with a known, non-negative listing span. Input is
-    ``distinct_ads`` output. Time on market is noisy, so the default
-    regularisation is strong: with no usable signal the predictions shrink
-    towards the mean instead of fitting noise.
+    ``days`` is the stay as far as it is known. Input is ``distinct_ads`` output.
     """
-    discount = F.when(F.col("msrp") > 0, (F.lit(1.0) - F.try_divide(F.col("ask_price"), F.col("msrp"))) * 100)
-    rows = (
-        ads.filter((F.col("ask_price") > 0) & (F.col("ask_price") < max_price))
-        .withColumn("days", F.datediff("last_seen", "first_seen").cast("double"))
-        .filter(F.col("days") >= 0)
-        .withColumn("discount_pct", discount)
-    )
-    _, scored = _regression(
-        rows, "days", ["brand"], ["ask_price", "discount_pct", "model_year", "mileage"],
-        ["vin", "first_seen"], holdout_share, reg_param,
-    )
-    return scored.select(
-        "vin", "first_seen", "brand", "model_year", "mileage", "ask_price", "discount_pct", "days",
-        F.greatest(F.lit(0.0), F.round("prediction", 1)).alias("predicted_days"), "split",
-    )
+    rows, _ = _stay_rows(ads)
+    return model.transform(rows).select(
+        "vin", "first_seen", "days", F.greatest(F.lit(0.0), F.expm1("prediction")).alias("predicted_days"))

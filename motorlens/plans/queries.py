@@ -9,6 +9,7 @@ under the session's shared work root and read their output back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,12 +158,13 @@ def relisting_counts(spark, tables):
 
 
 def vehicle_history(spark, tables, vin: str | None = None):
-    """History of one VIN; by default the VIN with the most plausible ads."""
-    p = plausible(spark, tables)
+    """History of one VIN; by default the most sighted VIN that names one model, so no placeholder."""
     if vin is None:
-        top = market.relisting_counts(p, 1).first()
+        seen = raw_listings(spark, tables).filter("vin is not null").groupBy("vin").agg(
+            F.count(F.lit(1)).alias("n"), F.min("modelName").alias("least"), F.max("modelName").alias("most"))
+        top = seen.filter("least = most").orderBy(F.desc("n"), "vin").first()
         vin = top["vin"] if top else None
-    return market.vehicle_history(p, vin)
+    return market.vehicle_history(plausible(spark, tables), vin)
 
 
 def mileage_by_model_year(spark, tables):
@@ -241,8 +243,11 @@ def price_model(spark, tables):
 
 
 def time_to_sell_model(spark, tables):
-    """Expected days on market per ad, learned from price, discount, brand, year and mileage."""
-    return models.time_to_sell_model(ads(spark, tables))
+    """Expected days on market for every tracked ad; the learned model is saved and scores the ads from there."""
+    tracked = dedup.distinct_ads(cleaning.clean_listings(files.read_table(spark, tables, "tracked_listings")))
+    folder = new_work_dir(spark, "time-to-sell-model")
+    models.fit_time_to_sell(tracked).write().save(folder)
+    return models.predict_time_to_sell(PipelineModel.load(folder), tracked)
 
 
 # ---------------------------------------------------------------- pricing
@@ -461,7 +466,7 @@ def ads_per_state_stream(spark, tables):
 def combined_mileage_stream(spark, tables):
     """Streaming job: running mean odometer per year over both feeds."""
     us, eu = _us_stream(spark, tables), _eu_stream(spark, tables)
-    return _run_to_topic(spark, "combined_mileage",
+    return _run_to_topic(spark, "avg_mileage",
                          lambda sinks, ck: jobs.start_combined_mileage(us, eu, sinks, ck, ONCE),
                          "year int, AvgMileage double", latest_only=True)
 

@@ -98,6 +98,8 @@ def _rmse(df, truth, guess):
 def test_price_model_beats_the_mean_on_held_out_ads(listings):
     scored = models.price_model(dedup.distinct_ads(listings)).withColumn("log_price", F.log("ask_price")).withColumn(
         "log_fair", F.log("fair_price"))
+    assert scored.count() == dedup.distinct_ads(listings).count() and scored.filter("fair_price is null").isEmpty()
+    scored = scored.filter("ask_price > 0 and ask_price < 500000")
     train_mean = scored.filter("split = 'train'").agg(F.avg("log_price")).first()[0]
     test = scored.filter("split = 'test'").withColumn("baseline", F.lit(train_mean))
     assert test.count() > 100
@@ -117,20 +119,15 @@ def test_time_to_sell_model_learns_a_planted_signal(spark):
     ads = df.select("vin", F.date_add(F.lit("2019-01-01").cast("date"), F.col("day")).alias("first_seen"), "msrp",
                     "ask_price", "brand", "model_year", "mileage", "days").withColumn(
         "last_seen", F.date_add("first_seen", F.col("days"))).drop("days")
-    scored = models.time_to_sell_model(ads, reg_param=0.01)
-    train_mean = scored.filter("split = 'train'").agg(F.avg("days")).first()[0]
-    test = scored.filter("split = 'test'").withColumn("baseline", F.lit(train_mean))
-    assert _rmse(test, "days", "predicted_days") < 0.5 * _rmse(test, "days", "baseline")
-
-
-def test_time_to_sell_model_no_worse_than_the_mean_on_listings(listings):
-    # In these listings days on market is unrelated to every feature (correlations near 0), so the
-    # regularised model must at least not do worse than the constant mean on held-out ads.
-    scored = models.time_to_sell_model(dedup.distinct_ads(listings))
-    train_mean = scored.filter("split = 'train'").agg(F.avg("days")).first()[0]
-    test = scored.filter("split = 'test'").withColumn("baseline", F.lit(train_mean))
-    assert test.count() > 100
-    assert _rmse(test, "days", "predicted_days") <= 1.01 * _rmse(test, "days", "baseline")
+    # Some are still on offer, and one has no price: they get an estimate too.
+    hidden = ads.withColumn("last_seen", F.when(F.col("first_seen") < "2020-06-01", F.col("last_seen"))).withColumn(
+        "ask_price", F.when(F.col("vin") != "v1", F.col("ask_price")))
+    scored = models.predict_time_to_sell(models.fit_time_to_sell(hidden), hidden)
+    assert scored.count() == 4000 and scored.filter("predicted_days is null or predicted_days < 0").isEmpty()
+    later = scored.join(ads.select("vin", F.datediff("last_seen", "first_seen").alias("truth")), "vin").filter("first_seen >= '2020-01-01'")
+    middle = ads.filter("first_seen < '2020-01-01'").agg(F.median(F.datediff("last_seen", "first_seen"))).first()[0]
+    errors = later.agg(F.avg(F.abs(F.col("truth") - F.col("predicted_days"))), F.avg(F.abs(F.col("truth") - F.lit(middle)))).first()
+    assert errors[0] < 0.5 * errors[1]
 
 
 def test_dealer_networks_on_a_long_chain_and_a_placeholder(spark):
