@@ -34,7 +34,7 @@ PATTERNS = {
 }
 TERMS = INSULTS + PHRASES
 VOTERS = (*TERMS, *PATTERNS, "several_terms", "dense_terms")
-#: Documents the classifier is fitted on at most, the first by a hash of their id.
+#: Documents the classifier is fitted on, about, chosen by a hash of their id.
 FIT_ROWS = 20_000
 #: Class share assumed when no labels are given.
 PRIOR = 0.1
@@ -152,13 +152,15 @@ def _features(counts: np.ndarray) -> np.ndarray:
 
 
 def fit(voted: DataFrame, prior: float = PRIOR, fit_rows: int = FIT_ROWS) -> Model:
-    """Fit both models on voted documents: all of them for the label model, at most ``fit_rows`` for the classifier."""
+    """Fit both models on voted documents: all of them for the label model, about ``fit_rows`` for the classifier."""
     total, both = _moments(voted)
     labels = fit_label_model(total, both, prior)
     # Half of the sample has a vote, or nearly all of it would be silent documents.
-    heard = F.exists("votes", lambda v: v > 0)
-    order = F.xxhash64("doc_id")
-    rows = [r["votes"] for part in (heard, ~heard) for r in voted.filter(part).orderBy(order, "doc_id").select("votes").limit(fit_rows // 2).collect()]
+    heard, rows = F.exists("votes", lambda v: v > 0), []
+    for part in (voted.filter(heard), voted.filter(~heard)):
+        share = min(1.0, fit_rows / 2 / max(part.count(), 1))
+        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1)
+        rows += [r["votes"] for r in part.filter(chosen).select("votes").collect()]
     counts = np.array(rows, float).reshape(-1, len(VOTERS))
     counts = np.vstack([counts, np.zeros((1, len(VOTERS)))])
     return Model(*labels, *fit_linear(_features(counts), posterior(counts, labels, prior)))
