@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from bisect import bisect_left
 from collections import deque
 from functools import lru_cache
 
@@ -109,6 +110,8 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
         while at[queue[0]] < at[j] - length:
             queue.popleft()
         i = queue[0]
+        if j == len(at) - 1:  # its padding is free, so only what stands before counts
+            i = min(range(bisect_left(at, at[j] - length), j), key=total.__getitem__)
         came[j] = i
         total[j] = total[i] + cost[j] + (length - (at[j] - at[i]) if j < len(at) - 1 else 0)
         # A start is worth keeping while none behind it is as good: padding from it grows with its position.
