@@ -41,7 +41,7 @@ def _report(args) -> None:
     if args.jdbc_driver:
         props["driver"] = args.jdbc_driver
     summary = listing_report(spark, args.raw_listings, args.raw_births, args.staged, args.results,
-                             args.jdbc_url, props, args.raw_format, args.refresh)
+                             args.jdbc_url, props, args.raw_format, args.refresh, multi_line=args.multi_line)
     summary.show(truncate=False)
 
 
@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--results", required=True)
     report.add_argument("--raw-format", default="csv")
     report.add_argument("--refresh", action="store_true")
+    report.add_argument("--multi-line", action="store_true", help="raw CSV fields may hold quoted line breaks")
     report.add_argument("--jdbc-url")
     report.add_argument("--jdbc-user")
     report.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")

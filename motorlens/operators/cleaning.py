@@ -54,25 +54,6 @@ def bad_columns():
     return _names_where([(c, _bad_field(c)) for c in typed])
 
 
-def clean_listings_with_quarantine(raw: DataFrame) -> DataFrame:
-    """``clean_listings`` plus ``_quarantine``: for a row with unreadable fields, its raw
-    columns and ``bad_columns``; NULL for every other row.
-
-    The typed values are computed once in a first projection; the bad-field
-    test then only checks which of them came out NULL from non-blank text,
-    so each raw field is parsed once.
-    """
-    typed = [c for c in RAW_LISTING_COLUMNS if c in LISTING_FIELD_KINDS]
-    step = raw.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in RAW_LISTING_COLUMNS],
-        *[read_as(LISTING_FIELD_KINDS.get(src, "text"), F.col(src)).alias(dst) for src, dst in LISTING_FIELDS],
-    )
-    clean_of = {src: dst for src, dst in LISTING_FIELDS}
-    bad = _names_where([(c, F.col(clean_of[c]).isNull() & ~is_blank(F.col(f"_raw_{c}"))) for c in typed])
-    held = F.struct(*[F.col(f"_raw_{c}").alias(c) for c in RAW_LISTING_COLUMNS], bad.alias("bad_columns"))
-    return step.select(*[dst for _, dst in LISTING_FIELDS], F.when(F.size(bad) > 0, held).alias("_quarantine"))
-
-
 def quarantine_bad_listings(raw: DataFrame) -> DataFrame:
     """Raw rows holding at least one present but unreadable typed field.
 

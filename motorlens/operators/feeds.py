@@ -8,96 +8,95 @@ envelope columns (``key``, ``value``, ``topic``, ``partition``, ``offset``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motorlens.functions.messages import bytes_as_text
 from motorlens.functions.parsing import blank_to_null, to_date_prefix, to_double, to_int, to_long_strict
 from motorlens.functions.vin import VIN_LETTER_VALUES, VIN_LETTERS, VIN_SHAPE, VIN_WEIGHTS, vin_is_valid
 from motorlens.operators.cleaning import sql_double, sql_int
-from motorlens.schemas import CORRUPT_COLUMN, EU_AD_FIELDS, US_AD_FIELDS, text_struct
+from motorlens.schemas import text_struct
 
 US_AD_COLUMNS = [
     "id", "url", "price", "year", "manufacturer", "model", "condition", "fuel", "odometer", "title_status",
     "transmission", "vin", "drive", "size", "type", "state", "posting_date", "timestamp",
 ]
+# The ad columns that ``merge_feeds`` reads.
+MERGED_US_COLUMNS = ["timestamp", "year", "odometer", "vin", "state", "manufacturer"]
 
+_US_AD_READERS = {"id": to_long_strict, "price": to_double, "odometer": to_double, "posting_date": to_date_prefix}
+
+
+# Closes the array that a payload is read in (see ``_parsed``).
+_END = "_end"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _parsed(fields) -> Column:
-    """The payload parsed against an all-text schema; broken JSON fills only the corrupt column."""
-    return F.from_json(
-        F.col("value").cast("string"),
-        text_struct(fields, CORRUPT_COLUMN),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+
+def _parsed(text: Column, fields) -> Column:
+    """The payload as the first of two array elements, the second being an end mark.
+
+    The JSON reader stops after the first complete value, so text behind an
+    object would go unnoticed. Read as an array that ends with a mark of our
+    own, one valid object gives exactly two elements and anything else does
+    not. Fields that are not named are skipped, not built.
+    """
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    return F.from_json(closed, T.ArrayType(text_struct([*fields, _END])), _STRICT_JSON)
 
 
 def _parse_once(messages: DataFrame, fields, keep: tuple[str, ...]) -> DataFrame:
-    """``p`` (the parsed payload), ``value``, ``timestamp`` and ``keep`` columns.
+    """``p`` (the parsed payload), ``good``, ``timestamp`` and ``keep`` columns.
 
+    ``good`` is true for valid UTF-8 that is one JSON object, else false.
     The parse sits inside a generator, which filters cannot be pushed
     through. Without it Catalyst would substitute the parse into every
     reference of a filter on a decoded field (a VIN check has dozens), and
     each message would be parsed that many times.
     """
-    row = F.struct(_parsed(fields).alias("p"), "value", "timestamp", *keep)
-    return messages.select(F.inline(F.array(row)))
-
-
-def _parsed_ok(parsed: str) -> Column:
-    """The payload is valid UTF-8 and parsed as one JSON object (NULL for a NULL value)."""
-    return F.is_valid_utf8(F.col("value").cast("string")) & F.col(f"{parsed}.{CORRUPT_COLUMN}").isNull()
-
-
-def payload_is_bad() -> Column:
-    """True when ``value`` is NULL, not valid UTF-8, or not one JSON object."""
     text = F.col("value").cast("string")
-    probe = F.from_json(
-        text, text_struct([], CORRUPT_COLUMN), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    )
-    return (
-        F.col("value").isNull()
-        | ~F.is_valid_utf8(text)
-        | probe.isNull()
-        | probe[CORRUPT_COLUMN].isNotNull()
-    )
+    others = [c for c in keep if c != "timestamp"]
+    row = F.struct(_parsed(text, fields).alias("_items"), F.is_valid_utf8(text).alias("_utf8"), "timestamp", *others)
+    first, last = F.get("_items", F.lit(0)), F.get("_items", F.lit(1))
+    good = F.col("_utf8") & (F.size("_items") == 2) & first.isNotNull() & (last[_END] == "1")
+    return messages.select(F.inline(F.array(row))).select(
+        first.alias("p"), F.coalesce(good, F.lit(False)).alias("good"), "timestamp", *others)
 
 
-def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_us_ads(messages: DataFrame, blank_as_null: bool = False, keep: tuple[str, ...] = (),
+                  columns: Sequence[str] = US_AD_COLUMNS, bad_as: str | None = None) -> DataFrame:
     """Typed US ad rows with record time; unparseable payloads give empty rows.
 
     Field names match case-sensitively (the wire name ``VIN`` becomes
     ``vin``). ``year`` stays text. With ``blank_as_null`` empty text fields
     become NULL. Envelope columns named in ``keep`` are carried along.
+
+    Only the fields behind ``columns`` are parsed, so name the ones an
+    analysis needs. ``bad_as`` adds a column of that name, true for payloads
+    that are not one valid JSON object.
     """
-    p = _parse_once(messages, US_AD_FIELDS, keep)
-    good = _parsed_ok("p")
-
-    def field(name: str) -> Column:
-        return F.when(good, F.col(f"p.{name}"))
-
-    def text(name: str, wire: str | None = None) -> Column:
-        c = field(wire or name)
-        return (blank_to_null(c) if blank_as_null else c).alias(name)
-
-    typed = {
-        "id": to_long_strict(field("id")).alias("id"),
-        "price": to_double(field("price")).alias("price"),
-        "odometer": to_double(field("odometer")).alias("odometer"),
-        "posting_date": to_date_prefix(field("posting_date")).alias("posting_date"),
-        "timestamp": F.col("timestamp"),
-        "vin": text("vin", "VIN"),
-    }
-    cols = [typed[c] if c in typed else text(c) for c in US_AD_COLUMNS]
-    return p.select(*cols, *keep)
+    wire = {"vin": "VIN"}
+    p = _parse_once(messages, [wire.get(c, c) for c in columns if c != "timestamp"], keep)
+
+    def typed(name: str) -> Column:
+        if name == "timestamp":
+            return F.col(name)
+        field = F.when(F.col("good"), F.col("p")[wire.get(name, name)])
+        if name in _US_AD_READERS:
+            return _US_AD_READERS[name](field).alias(name)
+        return (blank_to_null(field) if blank_as_null else field).alias(name)
+
+    verdict = [(~F.col("good")).alias(bad_as)] if bad_as else []
+    return p.select(*[typed(c) for c in columns], *keep, *verdict)
 
 
 def decode_eu_ads(messages: DataFrame) -> DataFrame:
     """European ads: mileage and year text, plus integer copies as ``odometer`` and ``year``."""
-    p = _parse_once(messages, EU_AD_FIELDS, ())
-    good = _parsed_ok("p")
-    mileage = F.when(good, F.col("p.mileage"))
-    year = F.when(good, F.col("p.manufacture_year"))
+    p = _parse_once(messages, ["mileage", "manufacture_year"], ())
+    mileage = F.when(F.col("good"), F.col("p.mileage"))
+    year = F.when(F.col("good"), F.col("p.manufacture_year"))
     return p.select(
         mileage.alias("mileage"),
         year.alias("manufacture_year"),
@@ -139,9 +138,16 @@ def merge_feeds(us_ads: DataFrame, eu_ads: DataFrame, eu_odometer_factor: float
     return us.unionByName(eu)
 
 
-def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose payload cannot be parsed, with where they came from."""
-    return messages.filter(payload_is_bad()).select(
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Every message decoded as a US ad from one parse, with the envelope and
+    ``bad``. ``key`` and ``value`` are kept only for bad messages."""
+    judged = decode_us_ads(messages, keep=("key", "value", "topic", "partition", "offset"), bad_as="bad")
+    return judged.withColumns({c: F.when(F.col("bad"), F.col(c)) for c in ("key", "value")})
+
+
+def bad_messages(judged: DataFrame) -> DataFrame:
+    """The bad ones among ``judge_messages`` rows: where they came from, key and payload text."""
+    return judged.filter("bad").select(
         "topic",
         "partition",
         "offset",
@@ -151,9 +157,10 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def good_messages(messages: DataFrame) -> DataFrame:
-    """The complement of ``quarantine_bad_messages``: messages that parse."""
-    return messages.filter(~payload_is_bad())
+def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose payload cannot be parsed, with where they came from."""
+    return bad_messages(decode_us_ads(messages, columns=["timestamp"], bad_as="bad",
+                                      keep=("key", "value", "topic", "partition", "offset")))
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
@@ -219,6 +226,19 @@ def csv_lines_to_messages(lines: DataFrame, header: list[str]) -> tuple[DataFram
     return accepted, rejected
 
 
+def with_line_header(accepted: DataFrame) -> DataFrame:
+    """Replayed records as topic messages: ``key``, ``value`` and a ``line_no`` header."""
+    header = F.struct(F.lit("line_no").alias("key"), F.col("line_no").cast("string").cast("binary").alias("value"))
+    return accepted.select("key", "value", F.array(header).alias("headers"))
+
+
+def read_line_header(messages: DataFrame) -> DataFrame:
+    """``line_no``, ``key`` and ``value`` of messages sent by ``with_line_header``."""
+    sent = F.filter("headers", lambda h: h["key"] == "line_no")[0]["value"]
+    return messages.select(sent.cast("string").cast("long").alias("line_no"),
+                           F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def replay_us_ads(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keyed JSON messages from a raw US ad export of ``line_no, line`` rows.
 

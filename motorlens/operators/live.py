@@ -18,7 +18,6 @@ from motorlens.operators.feeds import (
     DECODE_US_ADS_WITH_BAD_SQL,
     MERGE_FEEDS_SQL,
     decode_us_ads,
-    payload_is_bad,
     sql_vin_is_valid,
 )
 
@@ -169,7 +168,7 @@ def feed_quality_by_hour(messages: DataFrame, delay: str | None = None) -> DataF
     ``delay`` sets a watermark so that each hour is appended once it closes
     and its state is dropped (records later than the watermark are dropped).
     """
-    ads = decode_us_ads(messages.withColumn("bad", payload_is_bad()), keep=("bad",))
+    ads = decode_us_ads(messages, columns=["timestamp", "vin", "year"], bad_as="bad")
     if delay:
         ads = ads.withWatermark("timestamp", delay)
     hour = F.window("timestamp", "1 hour")

@@ -57,23 +57,42 @@ def price_curve(listings: DataFrame, max_price: float = 500000, before_year: int
     return curve.orderBy(F.col("model_year").desc(), "model", "brand") if ordered else curve
 
 
+def _following_series(firsts: DataFrame) -> DataFrame:
+    """Each series with ``_next_series``, the ``_first`` of the series after it in
+    (model, brand) order, NULLs first.
+
+    Series are ordered inside groups of models with the same first two
+    characters, which are contiguous in the overall order. Only one row per
+    group is ordered globally, to hand a group's last series the first one
+    of the next group.
+    """
+    in_order = [F.col("model").asc_nulls_first(), F.col("brand").asc_nulls_first()]
+    grouped = firsts.withColumn("_group", F.substring("model", 1, 2))
+    heads = grouped.groupBy("_group").agg(F.min_by("_first", F.struct("model", "brand")).alias("_head"))
+    next_heads = heads.select(
+        F.col("_group").alias("_of"), F.lead("_head").over(Window.orderBy(F.col("_group").asc_nulls_first())).alias("_next_head"))
+    within = F.lead("_first").over(Window.partitionBy("_group").orderBy(*in_order))
+    return (
+        grouped.withColumn("_next_in_group", within)
+        .join(next_heads, F.col("_group").eqNullSafe(F.col("_of")))
+        .select("model", "brand", F.coalesce("_next_in_group", "_next_head").alias("_next_series"))
+    )
+
+
 def price_curve_as_written(listings: DataFrame, max_price: float = 500000, before_year: int = 2021) -> DataFrame:
     """Literal variant: the step runs over one global order of all groups.
 
     Groups are ordered by model, brand and model year (NULLs first) and each is
     compared with the next group in that order, whatever its series. Inside a
     series that is the next year, found by a window partitioned by series;
-    only the newest year of a series needs the next series, so the global
-    order is taken over one row per series (its oldest year's price), not
-    over every group.
+    only the newest year of a series needs the next series, found over one
+    row per series (its oldest year's price).
     """
     series_keys = ["model", "brand"]
     groups = _curve_groups(listings, max_price, before_year)
     within = groups.withColumn(
         "_next", F.lead("avg_price").over(Window.partitionBy(*series_keys).orderBy("model_year")))
-    firsts = groups.groupBy(*series_keys).agg(F.min_by("avg_price", "model_year").alias("_first"))
-    series_order = Window.orderBy(F.col("model").asc_nulls_first(), F.col("brand").asc_nulls_first())
-    following = firsts.select(*series_keys, F.lead("_first").over(series_order).alias("_next_series"))
+    following = _following_series(groups.groupBy(*series_keys).agg(F.min_by("avg_price", "model_year").alias("_first")))
     joined = within.alias("g").join(
         following.alias("s"),
         F.col("g.model").eqNullSafe(F.col("s.model")) & F.col("g.brand").eqNullSafe(F.col("s.brand")),

@@ -2,8 +2,9 @@
 
 Staging runs only when no complete staged table exists; raw rows with
 unreadable values are also set aside in a quarantine folder beside it. The ad-level and
-vehicle-level de-duplications and the price curve are each computed once
-and reused by every question that needs them. Results are written as
+vehicle-level de-duplications and the price curve are each computed once,
+with only the columns that the questions use, and reused by every question
+that needs them. Results are written as
 Parquet under ``results``; the two serving tables go to a relational
 database when a JDBC address is given.
 """
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from motorlens.operators import cleaning, dedup, market, pricing
 from motorlens.sources import files, jdbc
 
+# What the report's questions read from the de-duplicated tables.
+AD_COLUMNS = ["vin", "first_seen", "last_seen", "msrp", "ask_price", "mileage", "is_new"]
+VEHICLE_COLUMNS = ["first_seen", "brand", "model_year", "mileage", "is_new", "seats"]
+
 
 def listing_report(
     spark: SparkSession,
@@ -30,15 +35,16 @@ def listing_report(
     raw_format: str = "csv",
     refresh: bool = False,
     parallel_writes: int = 4,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Run the whole report and return one row per result: its name, row count and folder."""
     listings = files.stage_listings(spark, raw_listings, staged, refresh=refresh, raw_format=raw_format,
-                                    quarantine=f"{staged.rstrip('/')}_quarantine")
+                                    quarantine=f"{staged.rstrip('/')}_quarantine", multi_line=multi_line)
     births_raw = files.read_csv(spark, raw_births) if raw_format == "csv" else spark.read.format(raw_format).load(raw_births)
     births = cleaning.clean_births(births_raw)
 
-    ads = dedup.distinct_ads(listings).persist()
-    vehicles = dedup.distinct_vehicles(listings).persist()
+    ads = dedup.distinct_ads(listings).select(*AD_COLUMNS).persist()
+    vehicles = dedup.distinct_vehicles(listings).select(*VEHICLE_COLUMNS).persist()
     curve = pricing.price_curve(listings, ordered=False).persist()
     plausible = market.plausible_listings(ads)
     volume = market.monthly_ad_volume(listings)

@@ -58,8 +58,9 @@ def eu_messages(spark: SparkSession, tables: str) -> DataFrame:
     return files.read_table(spark, tables, "eu_ad_feed")
 
 
-def us_ads(spark: SparkSession, tables: str) -> DataFrame:
-    return feeds.decode_us_ads(us_messages(spark, tables))
+def us_ads(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """The decoded US ads; with ``columns``, only those are parsed."""
+    return feeds.decode_us_ads(us_messages(spark, tables), columns=columns or feeds.US_AD_COLUMNS)
 
 
 def eu_ads(spark: SparkSession, tables: str) -> DataFrame:
@@ -306,12 +307,12 @@ def decode_eu_ads(spark, tables):
 
 def validate_vins(spark, tables):
     """Check-digit verdict for every US ad's VIN."""
-    return feeds.validate_vins(us_ads(spark, tables))
+    return feeds.validate_vins(us_ads(spark, tables, "vin"))
 
 
 def merge_feeds(spark, tables):
     """US and European ads in one feed with a market label."""
-    return feeds.merge_feeds(us_ads(spark, tables), eu_ads(spark, tables))
+    return feeds.merge_feeds(us_ads(spark, tables, *feeds.MERGED_US_COLUMNS), eu_ads(spark, tables))
 
 
 def quarantine_bad_messages(spark, tables):
@@ -324,14 +325,19 @@ def quarantine_bad_messages(spark, tables):
 
 
 def replay_us_ads(spark, tables):
-    """The raw US ad export turned into keyed JSON messages."""
-    accepted, _ = feeds.replay_us_ads(files.read_table(spark, tables, "us_ad_csv"))
-    return accepted
+    """Send the raw US ad export to the ad topic as keyed JSON messages, write the rejected
+    records apart, and return what the topic holds."""
+    work = new_work_dir(spark, "replay_us_ads")
+    topic = messages.FileTopic(f"{work}/topics/usa_cars")
+    accepted, rejected = feeds.replay_us_ads(files.read_table(spark, tables, "us_ad_csv"))
+    topic.send(feeds.with_line_header(accepted))
+    files.write_table(rejected, f"{work}/rejected/usa_cars")
+    return feeds.read_line_header(messages.read_file_topic(spark, topic.path))
 
 
 def encode_result_messages(spark, tables):
     """The busiest state windows encoded as keyless JSON messages."""
-    return encode_json(live.busiest_state_windows(us_ads(spark, tables)))
+    return encode_json(live.busiest_state_windows(us_ads(spark, tables, "timestamp", "state")))
 
 
 def dedupe_ad_stream(spark, tables):
@@ -356,17 +362,17 @@ def read_ad_feed(spark, tables):
 
 def running_mileage_by_year(spark, tables):
     """Mean odometer per model-year text over the US feed."""
-    return live.running_mileage_by_year(us_ads(spark, tables))
+    return live.running_mileage_by_year(us_ads(spark, tables, "year", "odometer"))
 
 
 def condition_leaderboard(spark, tables):
     """Ads in excellent condition per manufacturer, largest first."""
-    return live.condition_leaderboard(us_ads(spark, tables))
+    return live.condition_leaderboard(us_ads(spark, tables, "manufacturer", "condition"))
 
 
 def busiest_state_windows(spark, tables):
     """The ten busiest (sliding window, state) pairs over the whole feed."""
-    return live.busiest_state_windows(us_ads(spark, tables))
+    return live.busiest_state_windows(us_ads(spark, tables, "timestamp", "state"))
 
 
 def combined_mileage_by_year(spark, tables):
@@ -381,17 +387,17 @@ def mileage_by_year_and_market(spark, tables):
 
 def state_window_counts(spark, tables):
     """US ads per sliding window and state."""
-    return live.state_window_counts(us_ads(spark, tables))
+    return live.state_window_counts(us_ads(spark, tables, "timestamp", "state"))
 
 
 def top_states_per_window(spark, tables):
     """The ten busiest states within each sliding window."""
-    return live.top_states_per_window(live.state_window_counts(us_ads(spark, tables)))
+    return live.top_states_per_window(live.state_window_counts(us_ads(spark, tables, "timestamp", "state")))
 
 
 def vin_validity_by_state(spark, tables):
     """Share of US ads per state with a valid VIN."""
-    return live.vin_validity_by_state(us_ads(spark, tables))
+    return live.vin_validity_by_state(us_ads(spark, tables, "vin", "state"))
 
 
 def feed_quality_by_hour(spark, tables):
@@ -406,13 +412,13 @@ def days_on_market_distribution(spark, tables):
 
 def repeated_vins_in_feed(spark, tables):
     """Valid VINs seen in two or more distinct US ads."""
-    return live.repeated_vins_in_feed(us_ads(spark, tables))
+    return live.repeated_vins_in_feed(us_ads(spark, tables, "vin", "id", "state"))
 
 
 def approx_distinct_vins_stream(spark, tables):
     """Run the estimate as a streaming query in complete mode and return its final table."""
     work = new_work_dir(spark, "approx_distinct_vins_stream")
-    result = live.approx_distinct_vins(feeds.decode_us_ads(_us_stream(spark, tables)))
+    result = live.approx_distinct_vins(feeds.decode_us_ads(_us_stream(spark, tables), columns=["vin", "state"]))
     topic = messages.FileTopic(f"{work}/topics/distinct_vins")
     q = jobs.fan_out(result, [topic], "complete", f"{work}/checkpoints/distinct_vins", ONCE)
     q.awaitTermination()
@@ -422,10 +428,12 @@ def approx_distinct_vins_stream(spark, tables):
 
 # ---------------------------------------------------------------- streaming jobs
 
-def _run_to_topic(spark, purpose: str, start, schema: str, latest_only: bool) -> DataFrame:
+def _run_to_topic(spark, purpose: str, start, schema: str, latest_only: bool, console: bool = True) -> DataFrame:
+    """Drain a job into its topic, and onto the console if asked; return the decoded topic."""
     work = new_work_dir(spark, purpose)
     topic = messages.FileTopic(f"{work}/topics/{purpose}")
-    q = start([topic], f"{work}/checkpoints/{purpose}")
+    sinks = [topic, messages.ConsoleSink()] if console else [topic]
+    q = start(sinks, f"{work}/checkpoints/{purpose}")
     q.awaitTermination()
     return messages.decode_topic(messages.read_file_topic(spark, topic.path, latest_only), schema)
 
@@ -468,7 +476,7 @@ def combined_mileage_stream(spark, tables):
     us, eu = _us_stream(spark, tables), _eu_stream(spark, tables)
     return _run_to_topic(spark, "avg_mileage",
                          lambda sinks, ck: jobs.start_combined_mileage(us, eu, sinks, ck, ONCE),
-                         "year int, AvgMileage double", latest_only=True)
+                         "year int, AvgMileage double", latest_only=True, console=False)
 
 
 def ads_per_state_snapshots(spark, tables):

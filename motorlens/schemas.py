@@ -1,4 +1,4 @@
-"""Declared schemas: raw listing fields, clean listing columns, ad payloads."""
+"""Declared schemas: raw listing fields, clean listing columns, message envelopes."""
 
 from pyspark.sql import types as T
 
@@ -54,27 +54,10 @@ CLEAN_LISTING_SCHEMA = T.StructType([
 
 CLEAN_LISTING_COLUMNS = [f.name for f in CLEAN_LISTING_SCHEMA.fields]
 
-# The 26 fields of a US classified-ad message, in export order. All are text on the wire.
-US_AD_FIELDS = [
-    "id", "url", "region", "region_url", "price", "year", "manufacturer", "model", "condition",
-    "cylinders", "fuel", "odometer", "title_status", "transmission", "VIN", "drive", "size", "type",
-    "paint_color", "image_url", "description", "county", "state", "lat", "long", "posting_date",
-]
-
-# The 16 fields of a European ad message.
-EU_AD_FIELDS = [
-    "maker", "model", "mileage", "manufacture_year", "engine_displacement", "engine_power",
-    "body_type", "color_slug", "stk_year", "transmission", "door_count", "seat_count", "fuel_type",
-    "date_created", "date_last_seen", "price_eur",
-]
-
-CORRUPT_COLUMN = "_corrupt_record"
-
 
-def text_struct(fields, corrupt_column: str | None = None) -> T.StructType:
-    """A struct of nullable strings, optionally with a corrupt-record column."""
-    names = list(fields) + ([corrupt_column] if corrupt_column else [])
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+def text_struct(fields) -> T.StructType:
+    """A struct of nullable strings."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in fields])
 
 
 # Envelope of a message as a stream source delivers it.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators.cleaning import clean_listings, clean_listings_with_quarantine, quarantine_bad_listings
+from motorlens.operators.cleaning import clean_listings, quarantine_bad_listings
 from motorlens.schemas import CLEAN_LISTING_SCHEMA
 
 # Text written and read back unchanged: keep outer spaces, quote with doubled quotes,
@@ -86,33 +86,26 @@ def stage_listings(
     raw_format: str = "csv",
     staged_format: str = "parquet",
     quarantine: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean raw listings once into the staged zone and return the staged table.
 
     When ``staged`` already holds a complete write and ``refresh`` is off,
     nothing is recomputed. A partial write (no ``_SUCCESS`` marker) is
     redone, replacing whatever is there. With ``quarantine``, raw rows
-    holding unreadable values are also written there; the staged table
-    still keeps every row.
-
-    Staged as Parquet, the raw text is read and parsed once: each staged row
-    also carries ``_quarantine`` (NULL unless the row has unreadable
-    fields), from which the quarantine folder is written, reading only the
-    row groups that hold such rows. Readers of the staged table select the
-    twelve listing columns by schema and never see it.
+    holding unreadable values are also written there, under the same rule
+    and on their own: a run that finds only one of the two folders complete
+    writes the other. The staged table keeps every row.
+
+    ``multi_line`` allows line breaks inside quoted fields of a raw CSV.
     """
+    raw_rows = read_raw_listings(spark, raw, raw_format, multi_line)
     if refresh or not is_complete(spark, staged):
-        raw_rows = read_raw_listings(spark, raw, raw_format)
-        one_pass = bool(quarantine) and staged_format == "parquet"
-        rows = clean_listings_with_quarantine(raw_rows) if one_pass else clean_listings(raw_rows)
         # Sorting each file by first-seen date (no shuffle) keeps row-group date ranges narrow,
         # so date filters skip row groups when the staged table is read.
-        write_table(rows.sortWithinPartitions("first_seen"), staged, staged_format)
-        if one_pass:
-            held = spark.read.parquet(staged).filter(F.col("_quarantine").isNotNull()).select("_quarantine.*")
-            write_quarantine(held, quarantine)
-        elif quarantine:
-            write_quarantine(quarantine_bad_listings(raw_rows), quarantine)
+        write_table(clean_listings(raw_rows).sortWithinPartitions("first_seen"), staged, staged_format)
+    if quarantine and (refresh or not is_complete(spark, quarantine)):
+        write_table(quarantine_bad_listings(raw_rows), quarantine)
     return read_staged(spark, staged, staged_format)
 
 
@@ -129,11 +122,6 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame
     return read_typed_csv(spark, folder, df.schema)
 
 
-def write_quarantine(bad: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write set-aside rows to a quarantine folder, replacing earlier content."""
-    write_table(bad, folder, fmt)
-
-
 def csv_to_messages(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Keyed JSON messages from a raw headed CSV export file.
 

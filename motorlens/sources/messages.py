@@ -67,14 +67,18 @@ def read_messages(spark: SparkSession, source: str, stream: bool = True, **optio
 
 
 class KafkaTopic:
-    """A Kafka topic as a sink for keyless JSON messages."""
+    """A Kafka topic as a sink: ``write`` encodes result rows as keyless JSON
+    messages, ``send`` takes ready messages (``key``, ``value``, optional ``headers``)."""
 
     def __init__(self, bootstrap: str, topic: str, options: dict[str, str] | None = None):
         self.bootstrap, self.topic, self.options = bootstrap, topic, options or {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.send(encode_json(rows), batch_id)
+
+    def send(self, messages: DataFrame, batch_id: int = 0) -> None:
         (
-            encode_json(rows).write.format("kafka")
+            messages.write.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap)
             .option("topic", self.topic)
             .options(**self.options)
@@ -91,18 +95,26 @@ class FileTopic:
         self.path = path.rstrip("/")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        encode_json(rows).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self.send(encode_json(rows), batch_id)
+
+    def send(self, messages: DataFrame, batch_id: int = 0) -> None:
+        messages.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 class ConsoleSink:
-    """Prints each trigger's rows."""
+    """Prints each trigger's rows as JSON lines, all of them unless ``rows`` sets a number.
+
+    Rows come to the driver one partition at a time.
+    """
 
-    def __init__(self, rows: int = 20, truncate: bool = False):
-        self.rows, self.truncate = rows, truncate
+    def __init__(self, rows: int | None = None):
+        self.rows = rows
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         print(f"batch {batch_id}")
-        rows.show(self.rows, self.truncate)
+        shown = rows if self.rows is None else rows.limit(self.rows)
+        for row in encode_json(shown).toLocalIterator():
+            print(row["value"])
 
 
 def read_file_topic(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:

@@ -76,27 +76,31 @@ def write_snapshots(result: DataFrame, folder: str, checkpoint: str, trigger: di
 
 def vin_check_result(messages: DataFrame) -> DataFrame:
     """One verdict per message: the decoded ``VIN`` and ``is_vin_valid``."""
-    return feeds.validate_vins(feeds.decode_us_ads(messages)).select(F.col("vin").alias("VIN"), "is_vin_valid")
+    return feeds.validate_vins(feeds.decode_us_ads(messages, columns=["vin"])).select(F.col("vin").alias("VIN"), "is_vin_valid")
 
 
 def avg_mileage_result(messages: DataFrame) -> DataFrame:
     """Running mean odometer per model-year text, under the published names."""
-    return live.running_mileage_by_year(feeds.decode_us_ads(messages)).withColumnRenamed("avg_mileage", "AvgMileage")
+    ads = feeds.decode_us_ads(messages, columns=["year", "odometer"])
+    return live.running_mileage_by_year(ads).withColumnRenamed("avg_mileage", "AvgMileage")
 
 
 def excellent_condition_result(messages: DataFrame, condition: str = "excellent") -> DataFrame:
     """Running count of ads in ``condition`` per maker, under the published names."""
-    return live.condition_leaderboard(feeds.decode_us_ads(messages), condition).withColumnRenamed("cars", "NumOfCars")
+    ads = feeds.decode_us_ads(messages, columns=["manufacturer", "condition"])
+    return live.condition_leaderboard(ads, condition).withColumnRenamed("cars", "NumOfCars")
 
 
 def ads_per_state_result(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest (window, state) pairs so far, under the published names."""
-    return live.busiest_state_windows(feeds.decode_us_ads(messages), k=k).withColumnRenamed("ads", "NumOfAds")
+    ads = feeds.decode_us_ads(messages, columns=["timestamp", "state"])
+    return live.busiest_state_windows(ads, k=k).withColumnRenamed("ads", "NumOfAds")
 
 
 def combined_mileage_result(us_messages: DataFrame, eu_messages: DataFrame, eu_odometer_factor: float = 1.0) -> DataFrame:
     """Running mean odometer per integer year over both feeds."""
-    merged = feeds.merge_feeds(feeds.decode_us_ads(us_messages), feeds.decode_eu_ads(eu_messages), eu_odometer_factor)
+    us_ads = feeds.decode_us_ads(us_messages, columns=feeds.MERGED_US_COLUMNS)
+    merged = feeds.merge_feeds(us_ads, feeds.decode_eu_ads(eu_messages), eu_odometer_factor)
     return live.combined_mileage_by_year(merged).withColumnRenamed("avg_mileage", "AvgMileage")
 
 
@@ -132,7 +136,8 @@ def start_ads_per_state_snapshots(messages: DataFrame, folder: str, checkpoint:
                                   trigger: dict | None = None, k: int = 10) -> StreamingQuery:
     """Replace ``folder`` with the current busiest-window table as headed CSV on
     every trigger. A replayed trigger rewrites the same snapshot."""
-    return write_snapshots(live.busiest_state_windows(feeds.decode_us_ads(messages), k=k), folder, checkpoint, trigger)
+    ads = feeds.decode_us_ads(messages, columns=["timestamp", "state"])
+    return write_snapshots(live.busiest_state_windows(ads, k=k), folder, checkpoint, trigger)
 
 
 def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay: str = "35 minutes",
@@ -143,7 +148,7 @@ def start_closed_windows(messages: DataFrame, out: str, checkpoint: str, delay:
     watermark are dropped too. Rank the closed windows with
     ``live.rank_closed_windows``.
     """
-    closed = live.closed_state_windows(feeds.decode_us_ads(messages), delay)
+    closed = live.closed_state_windows(feeds.decode_us_ads(messages, columns=["timestamp", "state"]), delay)
     writer = closed.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start(out)
 
@@ -214,18 +219,19 @@ def start_quarantine(messages: DataFrame, good_sinks: Sequence, quarantine: str,
     """Set aside unparseable messages and keep processing the good ones.
 
     Bad messages go to ``quarantine/batch_id=<n>``; the decoded good ads go
-    to every sink in ``good_sinks``.
+    to every sink in ``good_sinks``. Each payload is parsed once; what is
+    held for the trigger is the decoded ads and the bad payloads.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        judged = feeds.judge_messages(batch).persist()
         try:
-            feeds.quarantine_bad_messages(batch).write.mode("overwrite").parquet(
+            feeds.bad_messages(judged).write.mode("overwrite").parquet(
                 f"{quarantine.rstrip('/')}/batch_id={batch_id}")
-            good = feeds.decode_us_ads(feeds.good_messages(batch))
+            good = judged.filter("not bad").select(*feeds.US_AD_COLUMNS)
             for sink in good_sinks:
                 sink.write(good, batch_id)
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
     writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(split)
     return _trigger(writer, trigger).start()

@@ -6,7 +6,9 @@ import os
 import shutil
 
 from motorlens.__main__ import main
+from motorlens.plans import queries
 from motorlens.sources import messages
+from tests.compare import normalise
 
 
 def test_stream_job_over_file_topics(spark, tables_root, tmp_path):
@@ -32,3 +34,8 @@ def test_report(spark, tables_root, tmp_path):
         "monthly_ad_volume", "msrp_discount", "price_curve", "relisting_counts", "seats_vs_births",
         "top_brand_per_year",
     ])
+    for name in os.listdir(tmp_path / "results"):
+        got = spark.read.parquet(str(tmp_path / "results" / name))
+        want = getattr(queries, name)(spark, folder)
+        assert got.columns == want.columns
+        assert normalise([tuple(r) for r in got.collect()]) == normalise([tuple(r) for r in want.collect()]), name

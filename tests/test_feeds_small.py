@@ -97,3 +97,50 @@ def test_eu_decode_and_merge(spark, ads):
     assert merged.filter("market = 'eu' and year = 2015").first().odometer == pytest.approx(151000 * 1.609)
     got = {r.year: r.avg_mileage for r in live.combined_mileage_by_year(merged).collect()}
     assert got[2015] == round((100000 + 50001 + 151000 * 1.609) / 3)
+
+
+# Made-up payloads, each with whether it is one valid JSON object.
+PAYLOADS = [
+    (b'{"id":"1"}', True),
+    (b' {"id":"1","description":"a \\"quoted\\" [word], {x}"} \n', True),
+    (b"{}", True),
+    (b'{"odd":[1,{"_end":"1"}],"id":null}', True),
+    (b"{'id':'1'}", False),
+    (b'{"id":NaN}', False),
+    (b'{"id":"1"} trailing', False),
+    (b'{"id":"1"}{"id":"2"}', False),
+    (b'{"id":"1"},{"id":"2"}', False),
+    (b'{"id":"1"}]', False),
+    (b'[{"id":"1"}]', False),
+    (b'{"id":"1","description":"a "b" c"}', False),
+    (b'{"id":"1","description":"cut', False),
+    (b'{"id":"1","description":"\xff"}', False),
+    (b'"text"', False),
+    (b"1", False),
+    (b"null", False),
+    (b" ", False),
+    (b"", False),
+    (None, False),
+]
+
+
+def test_only_one_valid_json_object_is_decoded(spark):
+    rows = [(b"k", v, "usa_cars", 0, i, START) for i, (v, _) in enumerate(PAYLOADS)]
+    messages = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    want = [i for i, (_, good) in enumerate(PAYLOADS) if not good]
+    assert sorted(r.offset for r in feeds.quarantine_bad_messages(messages).collect()) == want
+    judged = feeds.judge_messages(messages)
+    assert sorted(r.offset for r in judged.filter("bad").collect()) == want
+    assert judged.filter("bad and (id is not null or url is not null)").count() == 0
+    assert {r.offset for r in judged.filter("id = 1").collect()} == {0, 1}
+
+
+def test_only_named_fields_are_parsed(ads, spark):
+    rows = [(b"k", b'{"year":"2015","odometer":"5","url":"u"}', "usa_cars", 0, 0, START)]
+    messages = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    narrow = feeds.decode_us_ads(messages, columns=["year", "odometer"])
+    assert [tuple(r) for r in narrow.collect()] == [("2015", 5.0)]
+    plan = narrow._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(year," in plan and "StructField(url," not in plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -12,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlens.operators import cleaning, feeds
-from motorlens.sources import files
+from motorlens.schemas import RAW_LISTING_COLUMNS
+from motorlens.sources import files, messages
 
 WS = " \t\r\n\f\v"
 
@@ -135,15 +137,56 @@ def test_csv_file_to_messages(spark, tmp_path):
     assert [r.record.strip() for r in rejected.collect()] == ["4,short"]
 
 
-def test_single_parse_staging_equals_separate_steps(spark, tables_root, tmp_path):
+def test_staging_with_quarantine_equals_separate_steps(spark, tables_root, tmp_path):
     raw_path = os.path.join(tables_root, "odd", "dealer_listings.parquet")
     raw = spark.read.parquet(raw_path)
-    staged = files.stage_listings(spark, raw_path, str(tmp_path / "staged"), raw_format="parquet",
-                                  quarantine=str(tmp_path / "quarantine"))
-    assert staged.columns == cleaning.clean_listings(raw).columns
-    key = str
-    assert sorted(map(tuple, staged.collect()), key=key) == sorted(map(tuple, cleaning.clean_listings(raw).collect()), key=key)
-    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    staged_path, held_path = str(tmp_path / "staged"), str(tmp_path / "quarantine")
+
+    def stage():
+        return files.stage_listings(spark, raw_path, staged_path, raw_format="parquet", quarantine=held_path)
+
+    stage()
+    written = spark.read.parquet(staged_path)
+    want = cleaning.clean_listings(raw)
+    assert written.columns == want.columns
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     want = cleaning.quarantine_bad_listings(raw)
-    assert held.columns == want.columns
-    assert sorted(map(tuple, held.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    os.remove(os.path.join(held_path, "_SUCCESS"))  # an interrupted quarantine write leaves no marker
+    stamp = os.path.getmtime(os.path.join(staged_path, "_SUCCESS"))
+    stage()
+    assert os.path.getmtime(os.path.join(staged_path, "_SUCCESS")) == stamp
+    held = spark.read.parquet(held_path)
+    assert os.path.exists(os.path.join(held_path, "_SUCCESS")) and held.columns == want.columns
+    assert sorted(map(tuple, held.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_staging_keeps_rows_with_quoted_line_breaks(spark, tmp_path):
+    # Made-up export of two listings, the first with a line break in its colour.
+    header = ",".join(RAW_LISTING_COLUMNS)
+    rows = ['v1,s,2020-01-01,2020-01-09,100,90,5,false,"red\nblue",Ford,Focus,d1,2015,5,a,b,4',
+            "v2,s,2020-01-02,2020-01-03,100,80,5,false,red,Ford,Focus,d1,2016,5,a,b,4"]
+    path = tmp_path / "raw.csv"
+    path.write_text("\n".join([header, *rows]) + "\n")
+    staged = files.stage_listings(spark, str(path), str(tmp_path / "staged"), multi_line=True)
+    assert sorted((r.vin, r.model_year, r.seats) for r in staged.collect()) == [("v1", 2015, 5), ("v2", 2016, 5)]
+
+
+def test_inferred_types_of_a_staged_csv(spark, tmp_path):
+    # Made-up staged rows: every column holds text that names its type.
+    path = tmp_path / "staged.csv"
+    path.write_text("vin,first_seen,ask_price,is_new,model_year\nv1,2020-01-02,99.5,true,2019\nv2,,1.0,false,\n")
+    got = files.read_csv_inferred(spark, str(path))
+    assert [t for _, t in got.dtypes] == ["string", "date", "double", "boolean", "int"]
+    assert sorted(map(tuple, got.collect())) == [("v1", dt.date(2020, 1, 2), 99.5, True, 2019), ("v2", None, 1.0, False, None)]
+
+
+def test_replayed_records_arrive_in_the_topic_with_key_and_line(spark, tmp_path):
+    # Made-up export lines: one has an empty first field, the last has a field too many.
+    lines = [(0, "id,name"), (4, "1,a"), (5, ",b"), (6, "1,2,3")]
+    accepted, rejected = feeds.replay_us_ads(spark.createDataFrame(lines, "line_no long, line string"))
+    topic = messages.FileTopic(str(tmp_path / "topic"))
+    topic.send(feeds.with_line_header(accepted))
+    got = feeds.read_line_header(messages.read_file_topic(spark, topic.path)).collect()
+    assert sorted((r.line_no, r.key, r.value) for r in got) == [
+        (4, "1", '{"id":"1","name":"a"}'), (5, "", '{"id":"","name":"b"}')]
+    assert [r.line_no for r in rejected.collect()] == [6]
