@@ -144,3 +144,22 @@ def test_only_named_fields_are_parsed(ads, spark):
     assert [tuple(r) for r in narrow.collect()] == [("2015", 5.0)]
     plan = narrow._jdf.queryExecution().optimizedPlan().toString()
     assert "StructField(year," in plan and "StructField(url," not in plan
+
+
+def test_vins_by_state_and_repeats(spark):
+    # Made-up ads: a valid VIN in two ads (one of them sent twice), another in one ad, and a wrong one.
+    ads = spark.createDataFrame(
+        [(1, "1M8GDM9AXKP042788", "ca"), (2, "1M8GDM9AXKP042788", "ny"), (2, "1M8GDM9AXKP042788", "ny"),
+         (3, "11111111111111111", "ca"), (4, "11111111111111112", "ca"), (5, None, "ca")],
+        "id long, vin string, state string")
+    assert [tuple(r) for r in live.repeated_vins_in_feed(ads).collect()] == [("1M8GDM9AXKP042788", 2, 2)]
+    assert sorted(map(tuple, live.vin_validity_by_state(ads).collect())) == [("ca", 4, 2, 0.5), ("ny", 2, 2, 1.0)]
+
+
+def test_mileage_by_year_and_market(spark):
+    # Made-up merged feed rows.
+    merged = spark.createDataFrame(
+        [("us", 2015, 10.0), ("us", 2015, 15.0), ("eu", 2015, None), ("eu", 2016, 7.0), ("us", None, 9.0)],
+        "market string, year int, odometer double")
+    assert [tuple(r) for r in live.mileage_by_year_and_market(merged).collect()] == [
+        ("eu", 2016, 1, 7.0), ("eu", 2015, 1, None), ("us", 2015, 2, 13.0)]

@@ -133,6 +133,20 @@ def test_seats_vs_births(spark, listings):
     assert sorted(map(tuple, rows)) == [(2018, 5.67, 1000.0), (2019, 5.5, 900.0)]
 
 
+def test_statistics_by_brand(listings):
+    ads, vehicles = dedup.distinct_ads(listings), dedup.distinct_vehicles(listings)
+    share = {(r.posting_year, r.brand): (r.vehicles, r.share) for r in market.brand_share_by_year(vehicles).collect()}
+    assert share == {(2017, "Ford"): (1, 1.0), (2018, "Toyota"): (2, 2 / 3), (2018, "Ford"): (1, 1 / 3),
+                     (2019, "Toyota"): (2, 2 / 3), (2019, "Ford"): (1, 1 / 3), (2020, "Toyota"): (2, 1.0)}
+    discount = {(r.posting_year, r.brand): (r.ads, r.avg_discount_pct) for r in market.msrp_discount_by_brand_year(ads).collect()}
+    assert discount == {(2018, "Toyota"): (2, 0), (2019, "Toyota"): (2, 15), (2020, "Toyota"): (2, 38),
+                        (2018, "Ford"): (1, 20), (2019, "Ford"): (1, -1150)}
+    days = {(r.posting_year, r.brand): (r.ads, r.avg_days) for r in market.days_on_market_by_brand(ads).collect()}
+    assert days == {(2018, "Toyota"): (2, 13), (2019, "Toyota"): (3, 20), (2020, "Toyota"): (2, 8),
+                    (2018, "Ford"): (1, 8), (2019, "Ford"): (1, None)}
+    assert [tuple(r) for r in market.annual_mileage_by_brand(vehicles).collect()] == [("Toyota", 3, 11667)]
+
+
 def test_price_drops(listings):
     plausible = market.plausible_listings(dedup.distinct_ads(listings))
     rows = market.price_drops_per_vehicle(plausible).collect()
