@@ -185,7 +185,8 @@ def read_archives(files: DataFrame, folder: str, page_type: str = "bigint") -> D
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, target)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(run, schema)
+    # A stated number of partitions stays; without it Spark would merge the short list of paths into one task.
+    return files.select("path").repartition(max(files.count(), 1), "path").mapInArrow(run, schema)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
