@@ -21,10 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id stays."""
+    """Of each group of near-duplicates the document with the smallest id stays.
+
+    Rows that repeat an id count as one document, and a row without an id stays.
+    """
     groups = simhash.near_duplicates(docs)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, docs["doc_id"] == first["_kept"], "left_semi")
+    return docs.join(first, F.col("doc_id") == F.col("_kept"), "left_semi").unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

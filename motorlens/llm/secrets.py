@@ -116,8 +116,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
 
 def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """All documents with every credential in their text replaced by ``MASK``; other columns stay."""
-    found = find_secrets(docs, labelled).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
+    """All documents with every credential in their text replaced by ``MASK``; other columns stay.
+
+    Credentials go back to the id and text they come from, so documents
+    without an id, or with one that others share, are masked by their own.
+    """
+    source = F.struct(F.col("doc_id"), F.xxhash64("text").alias("mark"))
+    found = find_secrets(docs.select(source.alias("doc_id"), "text"), labelled).groupBy(F.col("doc_id").alias("_source")).agg(
+        F.collect_set("value").alias("_secrets"))
     masked = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn(
+    return docs.join(found, source == F.col("_source"), "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
