@@ -81,14 +81,19 @@ def conversations_from_quotes(messages: DataFrame, id_col: str = "message_id", t
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """The first message above each reply, and how far up it is; every round doubles the way looked ahead."""
-    ways = stored(replies.filter("parent_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("root"))
-                  .withColumn("turn", F.lit(1).cast("long")), "threads")
+    """The first message above each reply, and how far up it is.
+
+    Every round doubles the way looked ahead; replies that have arrived take no part in the next.
+    """
+    on_way = stored(replies.filter("parent_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("root"))
+                    .withColumn("turn", F.lit(1).cast("long")), "threads")
+    arrived = on_way.limit(0)
     while True:
-        ahead = ways.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
-        moved = stored(join_hot(ways, ahead, "root", "message_id", "left").select(
+        ahead = arrived.unionByName(on_way).select(
+            F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
+        moved = stored(join_hot(on_way, ahead, "root", "message_id", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
             F.col("next").isNotNull().alias("moved")), "threads")
-        ways = moved.drop("moved")
-        if moved.filter("moved").isEmpty():
-            return ways
+        arrived, on_way = arrived.unionByName(moved.filter("not moved").drop("moved")), moved.filter("moved").drop("moved")
+        if on_way.isEmpty():
+            return arrived
