@@ -91,7 +91,8 @@ def _threads(replies: DataFrame) -> DataFrame:
     while True:
         ahead = arrived.unionByName(on_way).select(
             F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
-        moved = stored(join_hot(on_way, ahead, "root", "message_id", "left").select(
+        asked = ahead.join(on_way.select("root").distinct(), "root", "left_semi")
+        moved = stored(join_hot(on_way, asked, "root", "message_id", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
             F.col("next").isNotNull().alias("moved")), "threads")
         arrived, on_way = arrived.unionByName(moved.filter("not moved").drop("moved")), moved.filter("moved").drop("moved")
