@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
-Many small voters (insults, phrases, patterns) say "toxic" or abstain. A
-generative label model estimates how often each voter is right, and which
+Many small voters (insults, phrases, patterns) say "toxic" or abstain. The
+insults are English; words typical of toxic texts in any language are learned
+from labelled documents and vote as well. A generative label model estimates how often each voter is right, and which
 voters repeat each other, from the agreements of the votes over all documents
 it may learn from. Its posterior labels train a linear classifier.
 """
@@ -9,11 +10,14 @@ it may learn from. Its posterior labels train a linear classifier.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +37,16 @@ PATTERNS = {
     "doubled": re.compile(r"\b(%s)\b\W+\1\b" % "|".join(INSULTS)),
 }
 TERMS = INSULTS + PHRASES
-VOTERS = (*TERMS, *PATTERNS, "several_terms", "dense_terms")
+VOTERS = (*TERMS, *PATTERNS, "several_terms", "dense_terms", "typical_word", "several_typical_words")
+WORD = re.compile(r"[^\W\d_]{3,}")
+#: Letters at the start of a word that stand for all its forms.
+STEM = 5
+#: A typical word is so many times as frequent in toxic documents as in others,
+TYPICAL_RATIO = 10
+#: and occurs in so many toxic documents, and in this share of them, at least.
+TYPICAL_DOCUMENTS, TYPICAL_SHARE = 5, 0.002
+#: Different words that a task counts before it passes them on.
+COUNTED = 300_000
 #: Documents the classifier is fitted on, about, chosen by a hash of their id.
 FIT_ROWS = 20_000
 #: Class share assumed when no labels are given.
@@ -50,40 +63,94 @@ class Model(NamedTuple):
     intercept: float
 
 
-def _automaton() -> ahocorasick.Automaton:
+def _automaton(typical: Iterable[str] = ()) -> ahocorasick.Automaton:
+    """Finds all terms and typical words. Each has its length, its voter, and whether a typical word may go on."""
+    entries: dict[str, list[tuple[int, bool]]] = {term: [(k, False)] for k, term in enumerate(TERMS)}
+    for word in typical:
+        entries.setdefault(word.rstrip(), []).append((len(VOTERS) - 2, not word.endswith("\x20")))
     found = ahocorasick.Automaton()
-    for k, term in enumerate(TERMS):
-        found.add_word(term, (k, len(term)))
+    for term, voters in entries.items():
+        found.add_word(term, (len(term), voters))
     found.make_automaton()
     return found
 
 
 def count_votes(text: str, terms: ahocorasick.Automaton) -> list[int]:
-    """How often each voter fires; a term counts where no letter or digit adjoins it."""
-    low, counts = text.lower(), [0] * len(VOTERS)
-    for end, (k, size) in terms.iter(low):
-        before, after = low[end - size : end - size + 1] if end >= size else "", low[end + 1 : end + 2]
-        if not (before.isalnum() or after.isalnum()):
-            counts[k] += 1
-    total, kinds = sum(counts), sum(map(bool, counts))
+    """How often each voter fires; a term counts where no letter or digit adjoins it, a stem where none stands before it."""
+    low, counts, typical = text.lower(), [0] * len(VOTERS), set()
+    for end, (size, voters) in terms.iter(low):
+        if end >= size and low[end - size].isalnum():
+            continue
+        inside = low[end + 1 : end + 2].isalnum()
+        for k, goes_on in voters:
+            if goes_on or not inside:
+                counts[k] += 1
+                if k >= len(TERMS):
+                    typical.add(low[end - size + 1 : end + 1])
+    total, kinds = sum(counts[: len(TERMS)]), sum(map(bool, counts[: len(TERMS)]))
     if total:
         for k, pattern in enumerate(PATTERNS.values(), len(TERMS)):
             counts[k] = len(pattern.findall(low))
-        counts[-2] = int(kinds >= 2)
-        counts[-1] = int(100 * total >= len(low.split()))
+        counts[-4] = int(kinds >= 2)
+        counts[-3] = int(100 * total >= len(low.split()))
+    counts[-1] = int(len(typical) >= 2)
     return counts
 
 
-def votes(text: Column) -> Column:
+def votes(text: Column, typical: Iterable[str] = ()) -> Column:
     """The counts of all voters for a text column."""
     @F.pandas_udf("array<int>")
     def counted(texts: pd.Series) -> pd.Series:
-        terms = _automaton()
+        terms = _automaton(typical)
         return texts.map(lambda text: count_votes(text, terms))
 
     return counted(F.coalesce(text, F.lit("")))
 
 
+def words_and_stems(text: str) -> set[str]:
+    """A text's different words, each with a space behind it, and the stems of those that are long enough."""
+    words = set(WORD.findall(text.lower()))
+    return {f"{word}\x20" for word in words} | {word[:STEM] for word in words if len(word) >= STEM}
+
+
+def _counted_words(batches):
+    """In how many toxic and other documents each word and stem occurs; a word may come several times."""
+    counts = Counter(), Counter()
+
+    def batch():
+        words = list(counts[0].keys() | counts[1].keys())
+        return pa.RecordBatch.from_pydict({
+            "word": pa.array(words, pa.string()), "toxic": pa.array([counts[1][w] for w in words], pa.int64()),
+            "other": pa.array([counts[0][w] for w in words], pa.int64())})
+
+    for part in batches:
+        for text, toxic in zip(part.column("text"), part.column("toxic").to_pylist()):
+            counts[toxic].update(words_and_stems(text.as_py()))
+            if len(counts[0]) + len(counts[1]) >= COUNTED:
+                yield batch()
+                counts[0].clear()
+                counts[1].clear()
+    yield batch()
+
+
+def typical_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words and stems that labelled toxic documents have far more often than others. Whole words end in a space.
+
+    ``docs`` has ``doc_id`` and ``text``. All labelled documents are counted; only the typical words return.
+    """
+    marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    known = docs.filter("text is not null").join(marks, "doc_id")
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
+    counts = known.select("text", "toxic").mapInArrow(_counted_words, "word string, toxic long, other long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # One more document on the other side keeps a word that was met by chance from looking certain.
+    typical = counts.filter(F.col("toxic") >= max(TYPICAL_DOCUMENTS, TYPICAL_SHARE * toxic)).filter(
+        F.col("toxic") * (other + 1) >= TYPICAL_RATIO * (F.col("other") + 1) * (toxic + 1))
+    found = {row["word"] for row in typical.select("word").collect()}
+    return sorted(word for word in found if len(word) <= STEM or word[:STEM] not in found)
+
+
 def _moments(table: DataFrame) -> tuple[int, np.ndarray]:
     """The number of documents and, for each pair of voters, in how many both fire. One row per voter pair returns."""
     fired = table.select(F.expr("filter(transform(votes, (v, i) -> if(v > 0, i, -1)), i -> i >= 0)").alias("on"))
@@ -126,10 +193,14 @@ def fit_label_model(total: int, both: np.ndarray, prior: float) -> tuple[np.ndar
     return hit_rate, false_rate, 1.0 / np.where(extra > 0.3, extra, 0).sum(1)
 
 
-def posterior(fired: np.ndarray, model: tuple, prior: float) -> np.ndarray:
-    """The label model's probability that a document is toxic, from which voters fired."""
+def posterior(fired: np.ndarray, model: tuple, prior: float, first_silent: int = 0) -> np.ndarray:
+    """The label model's probability that a document is toxic, from which voters fired.
+
+    Silence says something only for the voters from ``first_silent`` on.
+    """
     hit, false, weight = model
     on, off = np.log(hit / false), np.log((1 - hit) / (1 - false))
+    off[:first_silent] = 0
     odds = np.log(prior / (1 - prior)) + (np.where(fired > 0, on, off) * weight).sum(1)
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
@@ -151,10 +222,25 @@ def _features(counts: np.ndarray) -> np.ndarray:
     return np.log1p(np.minimum(counts, 20))
 
 
-def fit(voted: DataFrame, prior: float = PRIOR, fit_rows: int = FIT_ROWS) -> Model:
-    """Fit both models on voted documents: all of them for the label model, about ``fit_rows`` for the classifier."""
+def _typical_rates(voted: DataFrame, labels: DataFrame) -> np.ndarray:
+    """How often the two voters on typical words fire on labelled toxic documents, and on others."""
+    fired = [F.sum((F.element_at("votes", k) > 0).cast("long")) for k in (-2, -1)]
+    marks = labels.filter("toxic is not null").select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
+    rows = {r[0]: r[1:] for r in voted.join(marks, "doc_id").groupBy("toxic").agg(*fired, F.count(F.lit(1))).collect()}
+    return np.array([[(n + 1) / (rows[toxic][2] + 2) for n in rows[toxic][:2]] for toxic in (True, False)])
+
+
+def fit(voted: DataFrame, prior: float = PRIOR, fit_rows: int = FIT_ROWS, typical_rates: np.ndarray | None = None) -> Model:
+    """Fit both models on voted documents: all of them for the label model, about ``fit_rows`` for the classifier.
+
+    With ``typical_rates`` the voters on typical words cover every language, so that a text without an English
+    insult no longer counts as harmless for that.
+    """
     total, both = _moments(voted)
-    labels = fit_label_model(total, both, prior)
+    labels, first_silent = fit_label_model(total, both, prior), 0
+    if typical_rates is not None:
+        labels[0][-2:], labels[1][-2:] = typical_rates
+        first_silent = len(VOTERS) - 2
     # Half of the sample has a vote, or nearly all of it would be silent documents.
     heard, rows = F.exists("votes", lambda v: v > 0), []
     for part in (voted.filter(heard), voted.filter(~heard)):
@@ -163,7 +249,7 @@ def fit(voted: DataFrame, prior: float = PRIOR, fit_rows: int = FIT_ROWS) -> Mod
         rows += [r["votes"] for r in part.filter(chosen).select("votes").collect()]
     counts = np.array(rows, float).reshape(-1, len(VOTERS))
     counts = np.vstack([counts, np.zeros((1, len(VOTERS)))])
-    return Model(*labels, *fit_linear(_features(counts), posterior(counts, labels, prior)))
+    return Model(*labels, *fit_linear(_features(counts), posterior(counts, labels, prior, first_silent)))
 
 
 def score(counts: Column, model: Model) -> Column:
@@ -172,10 +258,16 @@ def score(counts: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, x: a + x)))
 
 
-def _fit_on(voted: DataFrame, labels: DataFrame | None, learn_from: Column | None) -> Model:
+def _learned(docs: DataFrame, labels: DataFrame | None, learn_from: Column | None) -> tuple[DataFrame, list[str], Model]:
+    """The votes on all documents, the typical words among the voters, and the model."""
     known = F.lit(True) if learn_from is None else learn_from
-    share = None if labels is None else labels.filter(known).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    return fit(voted.filter(known), PRIOR if share is None else min(max(share, 0.01), 0.5))
+    labels = None if labels is None else labels.filter(known)
+    typical = [] if labels is None else typical_words(docs, labels)
+    voted = stored(docs.select("doc_id", votes(F.col("text"), typical).alias("votes")), "votes")
+    share = None if labels is None else labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    model = fit(voted.filter(known), PRIOR if share is None else min(max(share, 0.01), 0.5),
+                typical_rates=_typical_rates(voted, labels) if typical else None)
+    return voted, typical, model
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame | None = None, learn_from: Column | None = None,
@@ -183,18 +275,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame | None = None, learn_from
     """Per document a toxicity ``score`` from 0 to 1 and ``predicted``, 1 from a score of one half.
 
     Only documents for which ``learn_from`` (a condition on ``doc_id``) holds
-    are learned from. ``labels`` (``doc_id``, ``toxic``) only sets the share of
-    toxic documents; without it ``PRIOR`` is assumed. A NULL or empty text gets
-    the score of a text without any vote. An empty table gives an empty result.
+    are learned from. ``labels`` (``doc_id``, ``toxic``) gives the share of
+    toxic documents and the words typical of them; without it ``PRIOR`` is
+    assumed and only English insults are known. A NULL or empty text gets the
+    score of a text without any vote. An empty table gives an empty result.
     """
-    voted = stored(docs.select(F.col(id_col).alias("doc_id"), votes(F.col(text_col)).alias("votes")), "votes")
-    model = _fit_on(voted, labels, learn_from)
+    voted, _, model = _learned(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), labels, learn_from)
     return voted.select("doc_id", score(F.col("votes"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame | None = None, learn_from: Column | None = None) -> DataFrame:
     """The documents scored under one half, all columns kept and no row moved."""
-    voted = stored(docs.select("doc_id", votes(F.col("text")).alias("votes")), "votes")
-    model = _fit_on(voted, labels, learn_from)
-    return docs.filter(score(votes(F.col("text")), model) < 0.5)
+    _, typical, model = _learned(docs.select("doc_id", "text"), labels, learn_from)
+    return docs.filter(score(votes(F.col("text"), typical), model) < 0.5)

@@ -199,6 +199,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.toxicity_scores(table.filter("doc_id < 0")).count() == 0
 
 
+def test_toxicity_in_other_languages(spark):
+    # Made-up words stand for insults that no list has; their endings vary.
+    rng, rows = random.Random(9), []
+    for k in range(900):
+        words = prose(rng.randint(10, 200), k).split()
+        for _ in range(3 if k % 7 == 0 else 0):
+            words.insert(rng.randrange(len(words)), rng.choice(("schuftük", "vauriën")) + rng.choice(("", "e", "en", "s")))
+        rows.append((k, " ".join(words), int(k % 7 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = toxicity.toxicity_scores(table, table, ~queries.held_out("doc_id")).join(table, "doc_id").filter(queries.held_out("doc_id"))
+    assert held.filter(F.col("predicted") == F.col("toxic")).count() >= 0.97 * held.count()
+    kept = toxicity.without_toxic(table, table, ~queries.held_out("doc_id"))
+    assert kept.filter("toxic = 1").count() <= 2 and kept.count() >= 760
+
+
 def test_secrets_and_their_mask(spark):
     # Invented keys.
     key = hashlib.sha256(b"invented").hexdigest()
