@@ -1,13 +1,13 @@
-"""Documents that contain passages of a benchmark, found with spaced seeds.
+"""Documents that contain passages of a benchmark, found even if words in them were exchanged.
 
-A seed is a fixed mask over consecutive tokens that ignores some positions, so
-a passage is still found when words in it were exchanged. Seeds of benchmark
-and documents are joined on their hashes, and around every hit the two texts
-are compared token by token.
+When at most k words of a passage were exchanged, one of any k + 1 separate
+parts of it is intact. Such parts are the seeds: their hashes are looked up in
+the documents, and around every hit the two texts are compared token by token.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlens.llm.texts import hashes, id_and_text, map_texts
+from motorlens.llm.texts import hashes, id_and_text, map_texts, rolling
 
-#: Masks over tokens: 1 is compared, 0 ignored.
-MASKS = ("11011011011", "1110010111", "10101110101")
 #: Share of equal tokens that makes an overlap.
 SIMILARITY = 0.8
 #: Tokens of a long item that suffice as an overlap.
 PASSAGE = 25
 #: Benchmark tokens that a task holds at a time; a larger benchmark is searched in several blocks.
 BLOCK_TOKENS = 2_000_000
+#: Hits or tokens that are compared at a time.
+COMPARED = 1_000_000
 
 _PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _FILTER_BITS = 22
@@ -36,14 +36,31 @@ def tokens(text: str) -> np.ndarray:
     return hashes(text.lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION).split())
 
 
-def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of the compared tokens under the mask at each position."""
-    out = np.zeros(max(0, len(codes) - len(mask) + 1), np.uint64)
-    for k, use in enumerate(mask if len(out) else ""):
-        if use == "1":
-            out = (out ^ codes[k : k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
-            out ^= out >> np.uint64(32)
-    return out
+def seed_places(size: int) -> tuple[int, np.ndarray]:
+    """The length of an item's seeds and where they start, so that every overlap with the item holds one intact.
+
+    An item of up to ``PASSAGE`` tokens is cut into one part more than tokens
+    may differ. A longer one also overlaps by any ``PASSAGE`` of its tokens;
+    its seeds start at every token and are as long as the longest run that is
+    sure to be equal.
+    """
+    differing = min(size, PASSAGE) - math.ceil(SIMILARITY * min(size, PASSAGE) - 1e-9)
+    length = min(size, PASSAGE) // (differing + 1)
+    return length, np.arange(size - length + 1) if size > PASSAGE else np.arange(differing + 1) * length
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive entries whose sizes sum to ``COMPARED`` at most, or single ones."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + COMPARED, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
 class Block:
@@ -51,40 +68,65 @@ class Block:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = [i for i, _ in items]
-        sizes = np.array([len(t) for _, t in items], np.int64)
-        self.ends = np.cumsum(sizes)
-        self.starts = self.ends - sizes
+        self.sizes = np.array([len(t) for _, t in items], np.int64)
+        self.ends = np.cumsum(self.sizes)
+        self.starts = self.ends - self.sizes
         self.codes = np.concatenate([t for _, t in items])
-        masks = [*MASKS, *("1" * n for n in sorted({int(n) for n in sizes if n < max(map(len, MASKS))}))]
+        places: dict[int, list[np.ndarray]] = {}
+        for size, start in zip(self.sizes.tolist(), self.starts):
+            length, at = seed_places(size)
+            places.setdefault(length, []).append(at + start)
         self.seeds = []
-        for mask in masks:
-            short = set(mask) == {"1"}
-            found = [(seed_hashes(t, mask), s) for (_, t), s in zip(items, self.starts) if not short or len(t) == len(mask)]
-            marks = np.concatenate([m for m, _ in found])
-            at = np.concatenate([np.arange(len(m)) + s for m, s in found])
+        for length, found in places.items():
+            at = np.concatenate(found)
+            marks = rolling(self.codes, length)[at]
             order = np.argsort(marks, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[marks >> np.uint64(64 - _FILTER_BITS)] = True
-            self.seeds.append((mask, marks[order], at[order], seen))
+            self.seeds.append((length, marks[order], at[order], seen))
 
     def overlaps(self, text: str) -> Iterator[tuple[int, int, int, float]]:
         """Items found in a text: item, first token in the text, tokens compared, share of equal ones."""
-        codes, places = tokens(text), set()
-        for mask, marks, at, seen in self.seeds:
-            own = seed_hashes(codes, mask)
-            here = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (np.searchsorted(marks, own[here], side) for side in ("left", "right"))
-            for position, a, b in zip(*(x[high > low].tolist() for x in (here, low, high))):
-                items = np.searchsorted(self.ends, at[a:b], "right")
-                places.update(zip(items.tolist(), (position - at[a:b]).tolist()))
+        codes = tokens(text)
         best: dict[int, tuple[int, int, float]] = {}
-        for k, offset in sorted(places):
+        for k, offset in self._alike(codes, *self._hits(codes)):
             found = self._compare(codes, offset, k)
             if found and (k not in best or found[2] > best[k][2]):
                 best[k] = found
         for k, found in best.items():
             yield self.ids[k], *found
 
+    def _hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that share a seed with the text, and how far the text's tokens are from theirs, in order."""
+        places = [np.zeros(0, np.int64)]
+        for length, marks, at, seen in self.seeds:
+            own = rolling(codes, length)
+            here = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
+            low, high = (np.searchsorted(marks, own[here], side) for side in ("left", "right"))
+            here, low, sizes = (x[high > low] for x in (here, low, high - low))
+            for part in _chunks(sizes):
+                seeds = at[_ranges(low[part], sizes[part])]
+                offsets = np.repeat(here[part], sizes[part]) - seeds
+                places.append(np.unique((np.searchsorted(self.ends, seeds, "right") << 40) + offsets + (1 << 39)))
+        found = np.unique(np.concatenate(places))
+        return found >> 40, (found & ((1 << 40) - 1)) - (1 << 39)
+
+    def _alike(self, codes: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The hits around which enough tokens are equal, over the whole item or a passage of it."""
+        for part in _chunks(self.sizes[items]):
+            k, sizes = items[part], self.sizes[items[part]]
+            at = _ranges(self.starts[k], sizes)
+            own = at + np.repeat(offsets[part], sizes)
+            inside = (own >= 0) & (own < len(codes))
+            equal = np.zeros(len(at) + 1, np.int64)
+            np.cumsum(inside & (self.codes[at] == codes[np.where(inside, own, 0)]), out=equal[1:])
+            ends = np.cumsum(sizes)
+            good = (equal[ends] - equal[ends - sizes]) / sizes >= SIMILARITY
+            for n in np.flatnonzero(~good & (sizes > PASSAGE)):
+                run = equal[ends[n] - sizes[n] : ends[n] + 1]
+                good[n] = run[-1] - run[0] >= SIMILARITY * PASSAGE and (run[PASSAGE:] - run[:-PASSAGE]).max() / PASSAGE >= SIMILARITY
+            yield from zip(k[good].tolist(), offsets[part][good].tolist())
+
     def _compare(self, codes: np.ndarray, offset: int, k: int) -> tuple[int, int, float] | None:
         start, end = int(self.starts[k]), int(self.ends[k])
         a, b = max(start, -offset), min(end, len(codes) - offset)

@@ -169,6 +169,26 @@ def test_benchmark_passages_with_exchanged_words(spark, docs, nothing):
     assert decontamination.contaminated(nothing, benchmark).count() == 0
 
 
+def test_every_benchmark_item_with_a_fifth_of_its_words_exchanged_is_found():
+    rng = random.Random(12)
+    items = [(size, prose(size, 900 + size).split()) for size in range(1, 61)]
+    block = decontamination.Block([(k, decontamination.tokens(" ".join(words))) for k, words in items])
+    for size, words in items:
+        for trial in range(12):
+            exchanged = range(trial % 5, size, 5) if trial < 5 else rng.sample(range(size), size // 5)
+            leaked = [f"other{n}" if n in list(exchanged)[: size // 5] else word for n, word in enumerate(words)]
+            text = " ".join([*prose(30, trial).split(), *leaked, *prose(30, trial + 50).split()])
+            codes, found = decontamination.tokens(text), {k: share for k, _, _, share in block.overlaps(text)}
+            assert found[size] >= 0.8
+            for k, other in items:
+                own = decontamination.tokens(" ".join(other))
+                window = min(k, decontamination.PASSAGE)
+                padded = np.concatenate([np.zeros(k, np.uint64), codes, np.zeros(k, np.uint64)])
+                equal = np.lib.stride_tricks.sliding_window_view(padded, k) == own
+                best = max(equal.mean(1).max(), np.lib.stride_tricks.sliding_window_view(equal, window, 1).mean(2).max())
+                assert (k in found) == (best >= 0.8)
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
     for doc_id, text in enumerate(TEXTS):
