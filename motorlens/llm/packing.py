@@ -9,10 +9,12 @@ range, so a monotone queue finds it in constant time.
 from __future__ import annotations
 
 import base64
+import json
 from array import array
 from bisect import bisect_left
 from collections import deque
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +43,11 @@ SCHEMA = "doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens big
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of ranks."""
+    """The tokenizer of a file of ranks, with the added tokens of the JSON file of the same name beside it."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={x["content"]: x["id"] for x in added})
 
 
 class WordIds(dict):
@@ -59,6 +62,7 @@ class WordIds(dict):
     def __init__(self, encoding: tiktoken.Encoding, space: str = "\x20"):
         super().__init__()
         self.encoding, self.space = encoding, space
+        self.added = tuple(encoding.special_tokens_set)
         self.bare = WordIds(encoding, "") if space else self
 
     def __missing__(self, word: str) -> bytes:
@@ -76,7 +80,9 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, equal to those of the tokenizer."""
+        """The ids of a whole text, equal to those of the tokenizer. Added tokens in it get their own id."""
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
         if text[:1] == "\x20" or text[-1:] == "\x20" or any(pair in text for pair in SPACED):
             return np.array(self.encoding.encode_ordinary(text), "<u4")
         first, *rest = text.split("\x20")
@@ -189,8 +195,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, id_col: str
     and ``offset`` there. Every token lies in exactly one piece; documents keep
     the order of their partition. Sequences are to be padded to ``length``,
     except those whose size is a power of two. A NULL or empty text is the end
-    id alone; repeated rows are packed each. The file of ranks must be readable
-    on the executors.
+    id alone; repeated rows are packed each. The file of ranks and the JSON file
+    beside it must be readable on the executors.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     schema = SCHEMA.format(kind=kind)

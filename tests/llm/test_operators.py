@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
@@ -138,6 +139,17 @@ def test_packing_keeps_every_token(docs, nothing):
     assert pieces.doc_id.nunique() == len(TEXTS) and packing.pack(nothing, file).count() == 0
 
 
+def test_token_ids_of_texts_with_added_tokens():
+    file = queries.vocabulary()
+    full = tokenizers.Tokenizer.from_file(file.replace(".tiktoken", ".json"))
+    encoding = packing.load_encoding(file)
+    known, rng = packing.WordIds(encoding), random.Random(4)
+    parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", " ", "  ", "\n", "\t", "a", "don't", "word.", "é🎉", "12", prose(5, 1)]
+    for text in ["a <|endoftext|> b", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000))]:
+        assert known.encode(text).tolist() == full.encode(text, add_special_tokens=False).ids, text
+    assert len(packing.sentence_ends(encoding)) == full.get_vocab_size()
+
+
 def test_cuts_cost_as_little_as_any():
     rng = random.Random(2)
     for _ in range(60):
