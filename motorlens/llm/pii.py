@@ -28,6 +28,17 @@ class Kind(NamedTuple):
     words_against: str = r"\b(order|invoice|version|serial|part|build|isbn)\b"
 
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+
 # Possessive repetition and the tests of what stands before a match only save
 # backtracking: the matches are the leftmost ones that do not overlap. \G lets
 # a match start right where the one before it ended.
@@ -37,7 +48,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True, 0.6, r"\b(ip|host|server|address|client)\b"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", True, 0.5, r"\b(card|visa|mastercard|amex|credit|debit|payment)\b"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", True, 0.6, r"\b(phone|tel|call|mobile|fax|cell)\b"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+", False, 0.3, r"\b(iban|account|bank|konto|compte|cuenta)\b"),
+    Kind("iban", rf"\b(?:{IBAN})\b", False, 0.3, r"\b(iban|account|bank|konto|compte|cuenta)\b"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", False, 0.4,
          r"\b(ssn|social security|tax id|taxpayer)\b"),
 )

@@ -77,6 +77,16 @@ def test_personal_data_spans(spark):
             assert [f.kind for f in row.findings if f.kind not in PLAIN_KINDS][:1] == [["iban"], ["ssn"]][row.doc_id - 3]
 
 
+def test_account_numbers_before_capitals(spark):
+    # Published example numbers.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947",
+               "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68 5390 0754 7034"]
+    rows = [(k, f"IBAN {number}{behind}") for number in numbers for k, behind in enumerate((" BIC COBADEFFXXX", " Barclays", " 12 EUR", ".", ""))]
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    found = Counter(f.value for row in pii.find_personal_data(table).collect() for f in row.findings if f.kind == "iban")
+    assert found == Counter({number: 5 for number in numbers})
+
+
 def test_repeated_passages(docs, nothing):
     split = {k: (t or "").encode().split() for k, t in enumerate(TEXTS)}
     seen = Counter(tuple(w[k : k + 35]) for w in split.values() for k in range(len(w) - 34))
