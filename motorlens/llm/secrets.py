@@ -1,7 +1,8 @@
 """Credentials in texts: a random forest tells them from harmless strings that look alike.
 
-Candidates are long runs of key characters. The forest sees their length, how
-often letters, digits and cases change, how much of them is made of common
+Candidates are long runs of key characters, and whatever stands after a word
+such as "password". The forest sees their length, how often letters, digits and
+cases change, how much of them is made of common
 words, whether they look like a path, and the words around them. Everything
 runs as Spark expressions and Spark ML.
 """
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from motorlens.llm.spans import located, matches, pieces
 from motorlens.llm.texts import id_and_text
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 MASK = "[SECRET]"
 #: Labelled findings made for training when none are given.
 EXAMPLES = 4000
@@ -28,10 +28,27 @@ COMMON = (
     "python", "java", "script", "main", "index", "version", "page", "image", "style", "static", "assets", "http", "www",
     "html", "json", "list", "item", "table", "column", "order", "number", "date", "time", "default", "build", "module",
     "package", "class", "function", "return", "string", "your", "here", "change", "placeholder", "dummy", "abc", "xxx", "123",
+    "required", "optional", "none", "null", "true", "false", "reset", "expired", "invalid", "must", "the", "and", "for", "password",
+    "token", "secret", "environ", "get",
 )
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|client.?key)"
 HARMLESS_WORDS = r"(?i)(commit|sha-?[0-9]|md5|checksum|digest|hash|uuid|guid|revision|version|file|path|href|src|build|order|serial)"
 
+_WORDS = SECRET_WORDS.removeprefix("(?i)")
+#: What stands right after a secret word's name and an assignment, or after the word alone.
+_VALUE = (
+    rf"(?<=[\s:=\"'])(?<=(?i:{_WORDS})[\w-]{{0,20}}(?:[\"']?\s{{0,2}}[:=]\s{{0,2}}|\s(?:is\s)?)[\"']?)"
+    r"(?![\"':=]|is\s)(?:(?!&\w{1,40}=)[^\s\"'<>])+(?<![.,;:)\]}])"
+)
+#: A long run of key characters that is not the name of a secret; equal signs belong to it only at its end.
+_KEY = (
+    rf"(?<![A-Za-z0-9+/_-])(?![\w-]{{0,40}}(?i:{_WORDS})[\w-]{{0,40}}[\"']?\s{{0,2}}[:=])"
+    r"[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9+/_-]|[\"'][A-Za-z0-9]))?+(?!=)"
+)
+CANDIDATE = f"{_VALUE}|{_KEY}"
+#: From this length on a credential is masked wherever its text repeats it.
+LONG = 16
+
 
 def _count(value: Column, pattern: str) -> Column:
     """How many characters or places match."""
@@ -48,6 +65,7 @@ def _features(value: Column, before: Column, after: Column) -> dict[str, Column]
         "kind_changes": _count(value, "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])") / size,
         "case_changes": _count(value, "(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])") / size,
         "separators": _count(value, "[/_-]") / size,
+        "signs": _count(value, "[^A-Za-z0-9/_-]") / size,
         "in_words": F.lit(1.0) - F.length(F.regexp_replace(F.lower(value), "|".join(COMMON), "")) / size,
         "repeats": _count(value, r"(.)(?=\1)") / size,
         "hexadecimal": value.rlike("^[0-9a-f]+$").cast("double"),
@@ -62,7 +80,8 @@ def example_findings(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
     """Labelled findings made by rule: ``before``, ``value``, ``after`` and ``secret`` (1 or 0).
 
     Half are random keys after words such as "token", half are commit and file
-    hashes, identifiers, paths, time stamps and placeholders.
+    hashes, identifiers, paths, time stamps and placeholders. Half as many again
+    are short: passwords, and what else stands after such words.
     """
     pick = lambda salt, *options: F.element_at(F.array(*options), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
     text = lambda salt, *options: pick(salt, *map(F.lit, options))
@@ -84,7 +103,14 @@ def example_findings(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
     made = F.when(F.col("id") % 2 == 0, row(F.concat(words_for, sign), secret, 1.0)).when(
         F.col("id") % 4 == 1, row(F.concat(words_against, sign), hashed, 0.0)).otherwise(
         row(F.concat(F.when(F.col("id") % 3 == 0, words_for).otherwise(word("d")), sign), named, 0.0))
-    return spark.range(n).select(made.alias("row")).select("row.*")
+    mark = text("m", "!", "&", "$", "#", "%", "@", "*", "?", "-", "_", "")
+    size = F.pmod(F.xxhash64("id", F.lit("z")), F.lit(8)).cast("int")
+    password = pick("p", F.concat(F.substring(packed, 1, 5), mark, packed.substr(F.lit(9), size + 2)), packed.substr(F.lit(3), size + 7),
+                    F.concat(F.initcap(word("a")), mark, F.substring(number, -3, 3), mark), F.concat(F.substring(packed, 1, 3), mark, F.substring(key, 1, 4)))
+    plain = pick("o", word("a"), F.concat(word("a"), F.lit("_"), word("b")), F.concat(F.lit("${"), F.upper(word("a")), F.lit("_PASSWORD}")),
+                 text("r", *COMMON[54:]), F.concat(word("a"), F.lit("."), word("b"), F.lit("()")), F.concat(F.lit("your_"), word("a")), F.substring(number, -2, 2))
+    short = F.when(F.col("id") % 2 == 0, row(F.concat(words_for, sign), password, 1.0)).otherwise(row(F.concat(words_for, sign), plain, 0.0))
+    return spark.range(n + n // 2).select(F.when(F.col("id") < n, made).otherwise(short).alias("row")).select("row.*")
 
 
 def fit_forest(labelled: DataFrame) -> PipelineModel:
@@ -98,17 +124,19 @@ def fit_forest(labelled: DataFrame) -> PipelineModel:
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per credential: ``doc_id``, its ``start`` and ``end`` in code points, ``value`` and ``probability``.
 
-    A candidate has 16 or more key characters with a letter and a digit among
-    them; those the forest gives less than one half are dropped as false
-    findings. ``labelled`` (``before``, ``value``, ``after``, ``secret``)
+    A candidate is what stands after a secret word, whatever its length and
+    signs, or has 16 or more key characters. It has a letter and a digit, unless
+    it is assigned to a secret word. Those the forest gives less than one half
+    are dropped as false findings. ``labelled`` (``before``, ``value``, ``after``, ``secret``)
     replaces the examples made by rule. NULL and empty texts have no findings.
     """
     forest = fit_forest(example_findings(docs.sparkSession) if labelled is None else labelled)
     texts = id_and_text(docs, id_col, text_col).withColumn("found", matches("text", CANDIDATE))
-    texts = texts.filter(F.exists("found", lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")))
+    texts = texts.filter(F.size("found") > 0)
     texts = texts.select("doc_id", "found", pieces("text", CANDIDATE, F.col("found")).alias("between"))
     rows = texts.select("doc_id", F.explode(F.filter(located(F.col("found"), F.col("between")),
-                        lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))).alias("at")).select("doc_id", "at.*")
+                        lambda x: (x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))
+                        | x["before"].rlike(rf"{SECRET_WORDS}[\w-]*[\"']?\s*[:=]\s*[\"']?$"))).alias("at")).select("doc_id", "at.*")
     columns = _features(F.col("value"), F.col("before"), F.col("after"))
     judged = forest.transform(rows.select("doc_id", "start", "end", "value", *(c.alias(k) for k, c in columns.items())))
     return judged.withColumn("likely", vector_to_array("probability")[1]).filter("likely >= 0.5").select(
@@ -123,7 +151,11 @@ def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """
     source = F.struct(F.col("doc_id"), F.xxhash64("text").alias("mark"))
     found = find_secrets(docs.select(source.alias("doc_id"), "text"), labelled).groupBy(F.col("doc_id").alias("_source")).agg(
-        F.collect_set("value").alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+        F.sort_array(F.collect_set(F.struct("start", "end", "value")), asc=False).alias("_secrets"))
+    # From the last to the first, so that positions stay true.
+    masked = F.aggregate("_secrets", F.col("text"), lambda text, at: F.concat(
+        F.left(text, at["start"].cast("int")), F.lit(MASK), F.substr(text, (at["end"] + 1).cast("int"))))
+    masked = F.aggregate(F.filter("_secrets", lambda at: F.length(at["value"]) >= LONG), masked,
+                         lambda text, at: F.replace(text, at["value"], F.lit(MASK)))
     return docs.join(found, source == F.col("_source"), "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)

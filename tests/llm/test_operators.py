@@ -268,6 +268,19 @@ def test_secrets_and_their_mask(spark):
     assert masked == {k: t if k > 1 else t.replace(key[:40], secrets.MASK) for k, t, _ in rows}
 
 
+def test_short_passwords_and_assigned_keys(spark):
+    # Invented credentials.
+    key = hashlib.sha256(b"made up").hexdigest()[:40]
+    rows = [("password: Tr0ub4dor&3x", "Tr0ub4dor&3x"), (f"API_KEY={key}", key), (f"AWS_SECRET_ACCESS_KEY={key}\nDEBUG=1", key),
+            (f"see https://a.example/?token={key}&page=2", key), ('db_password = "q7!Kz"', "q7!Kz"), ("The password is required.", None),
+            ("password: required", None), (f"commit={key}", None), ("PASSWORD=xK9$mm2 then xK9 stays", "xK9$mm2")]
+    table = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: (r.value, rows[r.doc_id][0][r.start : r.end]) for r in secrets.find_secrets(table).collect()}
+    assert found == {k: (value, value) for k, (_, value) in enumerate(rows) if value}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(table).collect()}
+    assert masked == {k: text.replace(value, secrets.MASK) if value else text for k, (text, value) in enumerate(rows)}
+
+
 def test_conversations_from_quotes(spark):
     # Invented mail.
     rows = [(1, "Is it ready?"), (2, "Not yet.\n\nOn Monday X wrote:\n> Is it  ready?"), (3, "When then?\n> Not yet.\n>> Is it ready?"),
