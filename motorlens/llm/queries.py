@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm import decontamination, packing, pii, quality, secrets, simhash, substrings, toxicity, warc
+from motorlens.llm import decontamination, exact, packing, pii, quality, secrets, simhash, substrings, toxicity, warc
 from motorlens.sources.files import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -76,3 +76,11 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """All pages written as web archives and read back."""
     return warc.archive_round_trip(read_table(spark, tables, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document and which copies it has. Half of the table is taken as stored before, the other half as delivered now."""
+    docs = read_table(spark, tables, "documents")
+    before = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = exact.exact_duplicates(docs.filter(~before), exact.take_snapshot(docs.filter(before)))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
