@@ -41,6 +41,8 @@ VOTERS = (*TERMS, *PATTERNS, "several_terms", "dense_terms", "typical_word", "se
 WORD = re.compile(r"[^\W\d_]{3,}")
 #: Letters at the start of a word that stand for all its forms.
 STEM = 5
+#: Labelled documents that typical words are learned from, at most.
+LABELLED = 20_000
 #: A typical word is so many times as frequent in toxic documents as in others,
 TYPICAL_RATIO = 10
 #: and occurs in so many toxic documents, and in this share of them, at least.
@@ -133,13 +135,22 @@ def _counted_words(batches):
     yield batch()
 
 
-def typical_words(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Words and stems that labelled toxic documents have far more often than others. Whole words end in a space.
+def labelled_sample(labels: DataFrame) -> DataFrame:
+    """Up to ``LABELLED`` labelled documents, chosen by a hash of their ids: ``doc_id``, ``toxic``, and a third to be ``tried`` on.
 
-    ``docs`` has ``doc_id`` and ``text``. All labelled documents are counted; only the typical words return.
+    So few ids go to every task, and no text moves to meet them.
     """
-    marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    known = docs.filter("text is not null").join(marks, "doc_id")
+    marks = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    return stored(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).withColumn(
+        "tried", F.pmod(F.xxhash64("doc_id", F.lit("tried")), F.lit(3)) == 0), "labelled")
+
+
+def typical_words(docs: DataFrame, marks: DataFrame) -> list[str]:
+    """Words and stems that documents marked as toxic have far more often than others. Whole words end in a space.
+
+    ``docs`` has ``doc_id`` and ``text``; ``marks`` is (part of) a labelled sample. Only the typical words return.
+    """
+    known = docs.filter("text is not null").join(F.broadcast(marks.select("doc_id", "toxic")), "doc_id")
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     counts = known.select("text", "toxic").mapInArrow(_counted_words, "word string, toxic long, other long").groupBy("word").agg(
@@ -222,12 +233,17 @@ def _features(counts: np.ndarray) -> np.ndarray:
     return np.log1p(np.minimum(counts, 20))
 
 
-def _typical_rates(voted: DataFrame, labels: DataFrame) -> np.ndarray:
-    """How often the two voters on typical words fire on labelled toxic documents, and on others."""
+def _typical_rates(docs: DataFrame, marks: DataFrame) -> np.ndarray:
+    """How often the two voters on typical words fire on toxic documents, and on others.
+
+    On the documents that words are learned from they look better than they
+    are, so words from two thirds of the sample are tried on the last third.
+    """
+    words = typical_words(docs, marks.filter("not tried"))
+    tried = docs.join(F.broadcast(marks.filter("tried")), "doc_id").select("toxic", votes(F.col("text"), words).alias("votes"))
     fired = [F.sum((F.element_at("votes", k) > 0).cast("long")) for k in (-2, -1)]
-    marks = labels.filter("toxic is not null").select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
-    rows = {r[0]: r[1:] for r in voted.join(marks, "doc_id").groupBy("toxic").agg(*fired, F.count(F.lit(1))).collect()}
-    return np.array([[(n + 1) / (rows[toxic][2] + 2) for n in rows[toxic][:2]] for toxic in (True, False)])
+    rows = {r[0]: r[1:] for r in tried.groupBy("toxic").agg(*fired, F.count(F.lit(1))).collect()}
+    return np.array([[(n + 1) / (total + 2) for n in fired] for *fired, total in (rows.get(toxic, (0, 0, 0)) for toxic in (1, 0))])
 
 
 def fit(voted: DataFrame, prior: float = PRIOR, fit_rows: int = FIT_ROWS, typical_rates: np.ndarray | None = None) -> Model:
@@ -262,11 +278,12 @@ def _learned(docs: DataFrame, labels: DataFrame | None, learn_from: Column | Non
     """The votes on all documents, the typical words among the voters, and the model."""
     known = F.lit(True) if learn_from is None else learn_from
     labels = None if labels is None else labels.filter(known)
-    typical = [] if labels is None else typical_words(docs, labels)
+    marks = None if labels is None else labelled_sample(labels)
+    typical = [] if marks is None else typical_words(docs, marks)
     voted = stored(docs.select("doc_id", votes(F.col("text"), typical).alias("votes")), "votes")
     share = None if labels is None else labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     model = fit(voted.filter(known), PRIOR if share is None else min(max(share, 0.01), 0.5),
-                typical_rates=_typical_rates(voted, labels) if typical else None)
+                typical_rates=_typical_rates(docs, marks) if typical else None)
     return voted, typical, model
 
 
