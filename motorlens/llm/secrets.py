@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm.spans import located, matches, pieces
+from motorlens.llm.spans import CONTEXT, located, matches, pieces
 from motorlens.llm.texts import id_and_text
 
 MASK = "[SECRET]"
@@ -31,21 +31,26 @@ COMMON = (
     "required", "optional", "none", "null", "true", "false", "reset", "expired", "invalid", "must", "the", "and", "for", "password",
     "token", "secret", "environ", "get",
 )
-SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|client.?key)"
+#: What credentials are called. A longer word such as "author" or "SECRETARY" is another one.
+SECRET_WORDS = (
+    r"(?:(?i:tokens?|passw(?:or)?[dt]s?|pass(?:code|phrase)|pwd|(?:api|access|private|client|secret)[_-]?keys?|secrets?"
+    r"|credentials?|auth(?:orization)?|bearer)(?:(?<=[a-z])(?![a-z\u00df-\u00ff])|(?<=[A-Z])(?![A-Za-z\u00c0-\u00ff])))"
+)
 HARMLESS_WORDS = r"(?i)(commit|sha-?[0-9]|md5|checksum|digest|hash|uuid|guid|revision|version|file|path|href|src|build|order|serial)"
 
-_WORDS = SECRET_WORDS.removeprefix("(?i)")
-#: What stands right after a secret word's name and an assignment, or after the word alone.
-_VALUE = (
-    rf"(?<=[\s:=\"'])(?<=(?i:{_WORDS})[\w-]{{0,20}}(?:[\"']?\s{{0,2}}[:=]\s{{0,2}}|\s(?:is\s)?)[\"']?)"
-    r"(?![\"':=]|is\s)(?:(?!&\w{1,40}=)[^\s\"'<>])+(?<![.,;:)\]}])"
-)
+#: A secret word, perhaps in a longer name, and the assignment behind it, or the word alone.
+_NAME = rf"(?=[a-cpstA-CPST]){SECRET_WORDS}[\w-]{{0,20}}+(?:[\"']?\s{{0,2}}[:=]\s{{0,2}}|\s(?:is\s)?(?!{SECRET_WORDS}))[\"']?"
+#: What stands behind it, up to white space, a quote or the next parameter of a web address.
+_VALUE = r"(?![\"':=]|is\s)(?:[^\s\"'<>&]|&(?!\w{1,40}=))++"
+#: Signs that close a sentence or bracket and don't belong to a value.
+_CLOSING = ".,;:)]}"
 #: A long run of key characters that is not the name of a secret; equal signs belong to it only at its end.
 _KEY = (
-    rf"(?<![A-Za-z0-9+/_-])(?![\w-]{{0,40}}(?i:{_WORDS})[\w-]{{0,40}}[\"']?\s{{0,2}}[:=])"
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})"
+    rf"(?![\w-]{{0,40}}{SECRET_WORDS}[\w-]{{0,40}}[\"']?\s{{0,2}}[:=])"
     r"[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9+/_-]|[\"'][A-Za-z0-9]))?+(?!=)"
 )
-CANDIDATE = f"{_VALUE}|{_KEY}"
+CANDIDATE = f"{_NAME}{_VALUE}|{_KEY}"
 #: From this length on a credential is masked wherever its text repeats it.
 LONG = 16
 
@@ -76,6 +81,15 @@ def _features(value: Column, before: Column, after: Column) -> dict[str, Column]
     }
 
 
+def _own_value(at: Column) -> Column:
+    """A match without the secret word before the value and the closing signs behind it."""
+    name = F.regexp_extract(at["value"], f"^{_NAME}", 0)
+    value = F.rtrim(F.substr(at["value"], F.length(name) + 1), F.lit(_CLOSING))
+    start = at["start"] + F.length(name)
+    return F.struct(value.alias("value"), start.alias("start"), (start + F.length(value)).alias("end"),
+                    F.right(F.concat(at["before"], name), F.lit(CONTEXT)).alias("before"), at["after"].alias("after"))
+
+
 def example_findings(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
     """Labelled findings made by rule: ``before``, ``value``, ``after`` and ``secret`` (1 or 0).
 
@@ -107,7 +121,7 @@ def example_findings(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
     size = F.pmod(F.xxhash64("id", F.lit("z")), F.lit(8)).cast("int")
     password = pick("p", F.concat(F.substring(packed, 1, 5), mark, packed.substr(F.lit(9), size + 2)), packed.substr(F.lit(3), size + 7),
                     F.concat(F.initcap(word("a")), mark, F.substring(number, -3, 3), mark), F.concat(F.substring(packed, 1, 3), mark, F.substring(key, 1, 4)))
-    plain = pick("o", word("a"), F.concat(word("a"), F.lit("_"), word("b")), F.concat(F.lit("${"), F.upper(word("a")), F.lit("_PASSWORD}")),
+    plain = pick("o", word("a"), F.initcap(word("a")), F.concat(word("a"), F.lit("_"), word("b")), F.concat(F.lit("${"), F.upper(word("a")), F.lit("_PASSWORD}")),
                  text("r", *COMMON[54:]), F.concat(word("a"), F.lit("."), word("b"), F.lit("()")), F.concat(F.lit("your_"), word("a")), F.substring(number, -2, 2))
     short = F.when(F.col("id") % 2 == 0, row(F.concat(words_for, sign), password, 1.0)).otherwise(row(F.concat(words_for, sign), plain, 0.0))
     return spark.range(n + n // 2).select(F.when(F.col("id") < n, made).otherwise(short).alias("row")).select("row.*")
@@ -134,9 +148,9 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     texts = id_and_text(docs, id_col, text_col).withColumn("found", matches("text", CANDIDATE))
     texts = texts.filter(F.size("found") > 0)
     texts = texts.select("doc_id", "found", pieces("text", CANDIDATE, F.col("found")).alias("between"))
-    rows = texts.select("doc_id", F.explode(F.filter(located(F.col("found"), F.col("between")),
+    rows = texts.select("doc_id", F.explode(F.filter(F.transform(located(F.col("found"), F.col("between")), _own_value),
                         lambda x: (x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))
-                        | x["before"].rlike(rf"{SECRET_WORDS}[\w-]*[\"']?\s*[:=]\s*[\"']?$"))).alias("at")).select("doc_id", "at.*")
+                        | ((x["value"] != "") & x["before"].rlike(rf"{SECRET_WORDS}[\w-]{{0,20}}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?$")))).alias("at")).select("doc_id", "at.*")
     columns = _features(F.col("value"), F.col("before"), F.col("after"))
     judged = forest.transform(rows.select("doc_id", "start", "end", "value", *(c.alias(k) for k, c in columns.items())))
     return judged.withColumn("likely", vector_to_array("probability")[1]).filter("likely >= 0.5").select(

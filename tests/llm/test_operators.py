@@ -256,6 +256,14 @@ def test_toxicity_in_other_languages(spark):
     assert kept.filter("toxic = 1").count() <= 2 and kept.count() >= 760
 
 
+def test_names_and_long_runs_are_no_credentials(spark):
+    """Lines that only look like assignments of a secret, and a run without a space whose characters vary in width."""
+    lines = ["Author: Tolkien", "Written by author: McDonald", "Secretary: Müller", "Authority: EPA", "authorized: 14:30h", "SECRETARY: SMITH-2",
+             "password: " + "a🎉" * 10_000]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert found.filter(f"doc_id < {len(lines) - 1}").count() == 0
+
+
 def test_secrets_and_their_mask(spark):
     # Invented keys.
     key = hashlib.sha256(b"invented").hexdigest()
