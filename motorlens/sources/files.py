@@ -62,14 +62,18 @@ def read_typed_csv(spark: SparkSession, path: str, schema=CLEAN_LISTING_SCHEMA)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, wherever Hadoop finds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_raw_listings(spark: SparkSession, raw: str, raw_format: str = "csv", multi_line: bool = False) -> DataFrame:
     """Raw dealer listings with every column as text, named by the header."""
     if raw_format == "csv":
