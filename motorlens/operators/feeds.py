@@ -8,6 +8,7 @@ envelope columns (``key``, ``value``, ``topic``, ``partition``, ``offset``,
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,15 +36,16 @@ _END = "_end"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parsed(text: Column, fields) -> Column:
-    """The payload as the first of two array elements, the second being an end mark.
+def _parsed(text: Column, fields, mark: str) -> Column:
+    """The payload as the first of two array elements, the second holding an end mark.
 
     The JSON reader stops after the first complete value, so text behind an
     object would go unnoticed. Read as an array that ends with a mark of our
     own, one valid object gives exactly two elements and anything else does
-    not. Fields that are not named are skipped, not built.
+    not. Fields that are not named are skipped, not built. The mark is made
+    anew for each query, so no payload can contain it.
     """
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{mark}"}}]'))
     return F.from_json(closed, T.ArrayType(text_struct([*fields, _END])), _STRICT_JSON)
 
 
@@ -58,9 +60,10 @@ def _parse_once(messages: DataFrame, fields, keep: tuple[str, ...]) -> DataFrame
     """
     text = F.col("value").cast("string")
     others = [c for c in keep if c != "timestamp"]
-    row = F.struct(_parsed(text, fields).alias("_items"), F.is_valid_utf8(text).alias("_utf8"), "timestamp", *others)
+    mark = uuid.uuid4().hex
+    row = F.struct(_parsed(text, fields, mark).alias("_items"), F.is_valid_utf8(text).alias("_utf8"), "timestamp", *others)
     first, last = F.get("_items", F.lit(0)), F.get("_items", F.lit(1))
-    good = F.col("_utf8") & (F.size("_items") == 2) & first.isNotNull() & (last[_END] == "1")
+    good = F.col("_utf8") & (F.size("_items") == 2) & first.isNotNull() & (last[_END] == mark)
     return messages.select(F.inline(F.array(row))).select(
         first.alias("p"), F.coalesce(good, F.lit(False)).alias("good"), "timestamp", *others)
 
@@ -292,6 +295,8 @@ def _sql_decoded_us(source: str, blank_as_null: bool = False, keep: tuple[str, .
 
 
 DECODE_US_ADS_SQL = _sql_decoded_us("us_ad_feed")
+#: With the message's place in the topic.
+DECODE_US_ADS_FROM_MESSAGES_SQL = _sql_decoded_us("us_ad_feed", keep=("partition", "offset"))
 DECODE_US_ADS_WITH_BAD_SQL = _sql_decoded_us("us_ad_feed").replace(" FROM (SELECT *, CASE", ", j IS NULL AS bad FROM (SELECT *, CASE", 1)
 DECODE_US_ADS_BLANK_AS_NULL_SQL = _sql_decoded_us("us_ad_feed", blank_as_null=True)
 

@@ -163,3 +163,12 @@ def test_mileage_by_year_and_market(spark):
         "market string, year int, odometer double")
     assert [tuple(r) for r in live.mileage_by_year_and_market(merged).collect()] == [
         ("eu", 2016, 1, 7.0), ("eu", 2015, 1, None), ("us", 2015, 2, 13.0)]
+
+
+def test_no_payload_passes_for_an_object_by_ending_itself(spark):
+    """Made-up payloads that close the array and add an end mark of their own."""
+    rows = [(None, v.encode(), "usa_cars", 0, k, START) for k, v in enumerate(
+        ['{"VIN":"x"},{"_end":"1"}] junk', '{"VIN":"x"},{"_end":"1"}', '{"VIN":"x"}'])]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: (r.vin, r.bad) for r in feeds.decode_us_ads(messages, columns=["vin"], keep=("offset",), bad_as="bad").collect()}
+    assert got == {0: (None, True), 1: (None, True), 2: ("x", False)}
