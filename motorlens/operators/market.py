@@ -263,7 +263,7 @@ def annual_mileage_by_brand(vehicles: DataFrame) -> DataFrame:
     1``); vehicles with a non-positive age (model years past the posting
     date), unknown year or date, or no positive mileage are left out.
     """
-    age = F.year("first_seen") - F.col("model_year") + 1
+    age = F.year("first_seen") - F.col("model_year").cast("bigint") + 1
     rows = vehicles.filter(mileage_is_plausible() & (F.col("mileage") > 0) & (age >= 1))
     return rows.groupBy("brand").agg(
         F.count(F.lit(1)).alias("vehicles"),

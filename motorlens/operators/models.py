@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motorlens.session import ensure_checkpoint_dir
 
 #: Width that brand and model texts are hashed to.
-PRICE_WIDTH, STAY_WIDTH = 4096, 64
+PRICE_WIDTH, STAY_WIDTH = 2048, 64
 
 
 def _holdout(vin: str, share: float) -> Column:
@@ -47,13 +47,13 @@ def price_model(ads: DataFrame, max_price: float = 500000, holdout_share: float
     ``distinct_ads`` output.
     """
     ensure_checkpoint_dir(ads.sparkSession)
-    numbers = {"year": (F.col("model_year") - 2015) / 5, "miles": F.log1p(F.greatest("mileage", F.lit(0.0))) / 10,
+    numbers = {"year": (F.col("model_year").cast("double") - 2015) / 5, "miles": F.log1p(F.greatest("mileage", F.lit(0.0))) / 10,
                "new": F.col("is_new").cast("double")}
     texts = [F.concat_ws("=", F.lit(c), F.coalesce(c, F.lit("(missing)"))).alias(f"{c}_text") for c in ("brand", "model")]
     rows = ads.select("vin", "first_seen", "brand", "model", "model_year", "mileage", "is_new", "ask_price", *_known(numbers), *texts,
                       F.when((F.col("ask_price") > 0) & (F.col("ask_price") < max_price), F.log("ask_price")).alias("label"),
                       F.when(_holdout("vin", holdout_share), "test").otherwise("train").alias("split")).checkpoint()
-    learner = LinearRegression(labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs")
+    learner = LinearRegression(labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="normal")  # one pass over the rows
     model = _pipeline(numbers, ["brand_text", "model_text"], PRICE_WIDTH, learner).fit(rows.filter("split = 'train' and label is not null"))
     return model.transform(rows).select(
         "vin", "first_seen", "brand", "model", "model_year", "mileage", "is_new", "ask_price",
@@ -64,7 +64,7 @@ def _stay_rows(ads: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     price = F.when(F.col("ask_price") > 0, F.log("ask_price"))
     discount = F.when((F.col("msrp") > 0) & (F.col("ask_price") > 0), F.lit(1.0) - F.try_divide("ask_price", "msrp"))
     numbers = {"price": price, "discount": F.greatest(discount, F.lit(-2.0)), "year": F.col("model_year"),
-               "miles": F.col("mileage"), "age": F.year("first_seen") - F.col("model_year")}
+               "miles": F.col("mileage"), "age": F.year("first_seen") - F.col("model_year").cast("double")}
     brand = F.coalesce(F.lower(F.trim("brand")), F.lit("(missing)")).alias("brand_text")
     days = F.datediff("last_seen", "first_seen")
     return ads.select("vin", "first_seen", days.alias("days"), F.log1p(F.greatest(days, F.lit(0)).cast("double")).alias("label"),
@@ -75,7 +75,8 @@ def fit_time_to_sell(ads: DataFrame, before: str = "2020-01-01") -> PipelineMode
     """Learn the stay of ads first seen before a day whose last day is known; save it with ``model.write()``."""
     rows, numbers = _stay_rows(ads)
     learner = GBTRegressor(labelCol="label", maxDepth=5, maxIter=30, stepSize=0.2, seed=3)
-    known = rows.filter((F.col("first_seen") < F.lit(before).cast("date")) & F.col("days").isNotNull())
+    ensure_checkpoint_dir(ads.sparkSession)
+    known = rows.filter((F.col("first_seen") < F.lit(before).cast("date")) & F.col("days").isNotNull()).checkpoint()
     return _pipeline(numbers, ["brand_text"], STAY_WIDTH, learner).fit(known)
 
 

@@ -3,6 +3,7 @@ exact answers, and the learned models against a constant baseline on held-out ad
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from motorlens.functions.vin import vin_is_valid
 from motorlens.operators import cleaning, dealers, dedup, feeds, live, market, models, pricing
 from motorlens.plans import queries
+from motorlens.schemas import CLEAN_LISTING_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +154,13 @@ def test_streamed_distinct_vins_within_bounds(spark, tables_root):
     for r in got:
         ads_n, n = exact[r.state]
         assert r.ads == ads_n and abs(r.distinct_vins_est - n) <= (2 if n < 20 else 0.1 * n)
+
+
+def test_a_year_at_the_end_of_its_range_gets_estimates(spark):
+    """A made-up listing whose model year is the smallest integer."""
+    day = dt.date(2019, 5, 1)
+    rows = [(f"v{k}", day, day + dt.timedelta(k % 9), 20000.0, 15000.0 + k, 10.0, False, "a", "b", -2**31 if k == 3 else 2015, 5, "1") for k in range(60)]
+    ads = spark.createDataFrame(rows, CLEAN_LISTING_SCHEMA)
+    assert market.annual_mileage_by_brand(ads).count() == 1
+    assert models.price_model(ads).count() == 60
+    assert models.predict_time_to_sell(models.fit_time_to_sell(ads), ads).count() == 60
