@@ -184,6 +184,33 @@ def feed_quality_by_hour(messages: DataFrame, delay: str | None = None) -> DataF
     )
 
 
+#: Seconds without an ad from a state that make a silence when exceeded.
+MAX_SILENCE = 60
+
+
+def busy_stretches(ads: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
+    """Per state the stretches in which no two ads are more than ``max_silence`` seconds apart: ``since`` and ``until``.
+
+    On a stream this is one session per stretch; a late ad widens a session or joins two.
+    """
+    session = F.session_window("timestamp", f"{max_silence} seconds")
+    return ads.groupBy(session.alias("session"), "state").agg(F.min("timestamp").alias("since"), F.max("timestamp").alias("until")).drop("session")
+
+
+def feed_gaps(stretches: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
+    """The silences between a state's busy stretches, and after its last one if the rest of the feed goes on.
+
+    An open silence has no ``silent_until`` and lasts up to the newest ad of
+    the whole feed. NULL and blank states are states of their own.
+    """
+    newest = stretches.agg(F.max("until").alias("newest"))
+    next_one = F.lead("since").over(Window.partitionBy("state").orderBy("since"))
+    seconds = F.unix_micros(F.coalesce("silent_until", "newest")) - F.unix_micros("silent_from")
+    gaps = stretches.select("state", F.col("until").alias("silent_from"), next_one.alias("silent_until")).join(F.broadcast(newest))
+    return gaps.withColumn("seconds", seconds / 1e6).filter(F.col("seconds") > max_silence).select(
+        "state", "silent_from", "silent_until", "seconds")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the feed statistics over the raw message tables.
 
@@ -262,3 +289,10 @@ FEED_QUALITY_BY_HOUR_SQL = _us(
     f"count(*) FILTER (WHERE {_vin_ok('vin')}) AS valid_vins, "
     "count(*) FILTER (WHERE year IS NULL OR year = '') AS missing_year FROM ads GROUP BY 1"
 ).replace(f"WITH ads AS ({DECODE_US_ADS_SQL})", f"WITH ads AS ({DECODE_US_ADS_WITH_BAD_SQL})")
+
+FEED_GAPS_SQL = f"""
+WITH a AS (SELECT DISTINCT state, timestamp AS t FROM ({DECODE_US_ADS_SQL})),
+     g AS (SELECT state, t, lead(t) OVER (PARTITION BY state ORDER BY t) AS n, (SELECT max(t) FROM a) AS newest FROM a)
+SELECT state, t AS silent_from, n AS silent_until, (epoch_us(coalesce(n, newest)) - epoch_us(t)) / 1e6 AS seconds
+FROM g WHERE epoch_us(coalesce(n, newest)) - epoch_us(t) > {MAX_SILENCE * 1_000_000}
+"""

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motorlens.functions.messages import encode_json
-from motorlens.operators import cleaning, dealers, dedup, feeds, live, market, models, pricing
+from motorlens.functions.parsing import read_as
+from motorlens.operators import cleaning, comparisons, dealers, dedup, feeds, inventory, live, market, models, pricing
 from motorlens.plans.listing_report import listing_report
 from motorlens.session import new_work_dir
 from motorlens.sources import files, messages
+from motorlens.sources.ad_store import AdStore
 from motorlens.streaming import jobs
 
 ONCE = {"availableNow": True}
@@ -503,6 +505,93 @@ def ads_per_state_watermarked(spark, tables):
     return live.rank_closed_windows(spark.read.parquet(f"{work}/closed"))
 
 
+def ad_price_check_stream(spark, tables):
+    """Streaming job: each US ad's price against what dealers ask for the same car."""
+    work = new_work_dir(spark, "ad_price_check_stream")
+    files.write_table(comparisons.dealer_prices(listings(spark, tables)), f"{work}/dealer_prices")
+    prices, stream = spark.read.parquet(f"{work}/dealer_prices"), _us_stream(spark, tables)
+    return _run_to_topic(spark, "ad_price_check", lambda sinks, ck: jobs.start_price_check(stream, prices, sinks, ck, ONCE),
+                         "partition int, offset long, id long, price double, dealer_cars long, dealer_price double, price_ratio double",
+                         latest_only=False)
+
+
+def feed_gaps_stream(spark, tables):
+    """Streaming job: when ads from a state stopped arriving, and when they resumed."""
+    work = new_work_dir(spark, "feed_gaps_stream")
+    gaps = messages.TableSink(f"{work}/feed_gaps")  # JSON messages would cut the record times to milliseconds
+    q = jobs.start_feed_gaps(_us_stream(spark, tables), [gaps, messages.ConsoleSink()], f"{work}/checkpoints/feed_gaps", trigger=ONCE)
+    q.awaitTermination()
+    return messages.read_file_topic(spark, gaps.path, latest_only=True).drop("batch_id")
+
+
+def live_ads_job(spark, tables):
+    """Replay the raw US ad export to the ad topic and keep four live results from it; return the final ones."""
+    work = new_work_dir(spark, "live_ads_job")
+    accepted, rejected = feeds.replay_us_ads(files.read_table(spark, tables, "us_ad_csv"))
+    ads = messages.FileTopic(f"{work}/topics/usa_cars")
+    ads.deliver(feeds.with_line_header(accepted))
+    files.write_table(rejected, f"{work}/rejected/usa_cars")
+    topic = lambda name: messages.FileTopic(f"{work}/topics/{name}")
+    jobs.run_live_results(lambda: messages.read_message_files(spark, f"{ads.path}/batch_id=*"),
+                          lambda name: [topic(name), messages.ConsoleSink()], f"{work}/checkpoints", ONCE)
+
+    def result(name: str, schema: str, latest_only: bool = True) -> DataFrame:
+        return messages.decode_topic(messages.read_file_topic(spark, topic(name).path, latest_only), schema)
+
+    verdicts = result("vin_check", "is_vin_valid boolean", latest_only=False).groupBy("is_vin_valid").count()
+    figures = {
+        "vin_check": verdicts.select(F.col("is_vin_valid").cast("string"), "count"),
+        "avg_mileage": result("avg_mileage", "year string, AvgMileage double"),
+        "exc_condition": result("exc_condition", "manufacturer string, NumOfCars long"),
+    }
+    parts = [frame.toDF("item", "figure").select(F.lit(name).alias("topic"), "item", F.col("figure").cast("double").alias("figure"))
+             for name, frame in figures.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- stays and comparisons
+
+def merge_listing_deliveries(spark, tables):
+    """Merge the raw listings into a stored table of ads, one delivery per year in which ads were last seen."""
+    work = new_work_dir(spark, "merge_listing_deliveries")
+    last_seen = F.coalesce(F.year(read_as("date", F.col("lastSeen"))), F.lit(0))
+    raw_listings(spark, tables).withColumn("delivery", last_seen).write.partitionBy("delivery").parquet(f"{work}/deliveries")
+    store = AdStore(spark, f"{work}/ads")
+    for row in spark.read.parquet(f"{work}/deliveries").select("delivery").distinct().orderBy("delivery").collect():
+        store.merge(cleaning.clean_listings(spark.read.parquet(f"{work}/deliveries/delivery={row['delivery']}")))
+    return store.read()
+
+
+def daily_inventory(spark, tables):
+    """Ads of each brand on the market day by day, with arrivals and departures."""
+    return inventory.daily_inventory(ads(spark, tables))
+
+
+def stay_survival_curve(spark, tables):
+    """Share of each brand's ads still on offer after a number of days, those not yet gone included."""
+    return inventory.stay_survival_curve(cleaning.clean_listings(files.read_table(spark, tables, "tracked_listings")))
+
+
+def vehicle_stays(spark, tables):
+    """How long each vehicle was on the market, with ads that follow each other closely taken together."""
+    return inventory.vehicle_stays(ads(spark, tables))
+
+
+def odometer_rollbacks(spark, tables):
+    """Ads with a lower mileage than the same vehicle's ad before."""
+    return inventory.odometer_rollbacks(plausible(spark, tables))
+
+
+def used_price_index(spark, tables):
+    """Monthly index of what dealers ask for the same cars."""
+    return comparisons.used_price_index(listings(spark, tables))
+
+
+def price_as_of_listing(spark, tables):
+    """What another dealer last asked for the same car before."""
+    return comparisons.price_as_of_listing(listings(spark, tables))
+
+
 # ---------------------------------------------------------------- batch job
 
 def listing_report_job(spark, tables):

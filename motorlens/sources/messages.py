@@ -100,20 +100,35 @@ class FileTopic:
     def send(self, messages: DataFrame, batch_id: int = 0) -> None:
         messages.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def deliver(self, messages: DataFrame) -> None:
+        """Send ready messages with the envelope that a broker would add, so that jobs can subscribe to the folder."""
+        place = F.monotonically_increasing_id()
+        self.send(messages.select(
+            F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(os.path.basename(self.path)).alias("topic"),
+            F.shiftright(place, 33).cast("int").alias("partition"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+            *(["headers"] if "headers" in messages.columns else [])))
 
-class ConsoleSink:
-    """Prints each trigger's rows as JSON lines, all of them unless ``rows`` sets a number.
 
-    Rows come to the driver one partition at a time.
-    """
+class TableSink:
+    """A folder of typed rows as Parquet, each trigger's in ``batch_id=<n>``, replaced if the trigger is replayed."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+
+class ConsoleSink:
+    """Prints the first ``rows`` rows of each trigger as JSON lines; no others reach the driver."""
 
-    def __init__(self, rows: int | None = None):
+    def __init__(self, rows: int = 20):
         self.rows = rows
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         print(f"batch {batch_id}")
-        shown = rows if self.rows is None else rows.limit(self.rows)
-        for row in encode_json(shown).toLocalIterator():
+        for row in encode_json(rows.limit(self.rows)).collect():
             print(row["value"])
 
 

@@ -9,13 +9,13 @@ restarted job resumes after its last committed trigger.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motorlens.operators import feeds, live
+from motorlens.operators import comparisons, feeds, live
 from motorlens.sources.files import write_table
 from motorlens.sources.messages import ENVELOPE
 
@@ -25,17 +25,19 @@ def _trigger(writer, trigger: dict | None):
 
 
 def fan_out(result: DataFrame, sinks: Sequence, mode: str, checkpoint: str, trigger: dict | None = None,
-            name: str | None = None) -> StreamingQuery:
+            name: str | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start one query that writes each trigger's rows to every sink.
 
     The trigger's rows are persisted once and released after the last sink,
-    so they are computed a single time.
+    so they are computed a single time. ``finish`` turns them into what is
+    written, with operations that a stream itself doesn't allow.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            rows = finish(batch) if finish else batch
             for sink in sinks:
-                sink.write(batch, batch_id)
+                sink.write(rows, batch_id)
         finally:
             batch.unpersist()
 
@@ -132,6 +134,54 @@ def start_combined_mileage(us_messages: DataFrame, eu_messages: DataFrame, sinks
                    "combined_mileage")
 
 
+def start_price_check(messages: DataFrame, prices: DataFrame, sinks: Sequence, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Append each message's price against what dealers ask for the same car (topic ``ad_price_check``).
+
+    ``prices`` is a stored ``comparisons.dealer_prices`` table; every trigger reads it.
+    """
+    ads = feeds.decode_us_ads(messages, columns=["id", "price", "year", "manufacturer", "model"], keep=("partition", "offset"))
+    return fan_out(comparisons.check_prices(ads, prices), sinks, "append", checkpoint, trigger, "ad_price_check")
+
+
+def start_feed_gaps(messages: DataFrame, sinks: Sequence, checkpoint: str, max_silence: int = live.MAX_SILENCE,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Republish each trigger when ads from a state stopped arriving and when they resumed (topic ``feed_gaps``).
+
+    The state kept is one row per stretch of messages without a silence, not
+    the messages. It is kept for good, so a late message still mends a gap.
+    """
+    ads = feeds.decode_us_ads(messages, columns=["timestamp", "state"])
+    return fan_out(live.busy_stretches(ads, max_silence), sinks, "complete", checkpoint, trigger, "feed_gaps",
+                   lambda stretches: live.feed_gaps(stretches, max_silence))
+
+
+#: The live results kept from the US ad topic, by the topic that each is published to.
+LIVE_RESULTS = {"vin_check": start_vin_check, "avg_mileage": start_avg_mileage, "exc_condition": start_excellent_condition,
+                "ads_per_state": start_ads_per_state}
+
+
+def run_live_results(read: Callable[[], DataFrame], sinks: Callable[[str], Sequence], checkpoints: str, trigger: dict | None = None) -> None:
+    """Keep all live results from one topic until the trigger has no more data or one of them fails.
+
+    ``read`` subscribes to the topic and ``sinks`` gives each result its
+    sinks. Every result has its own checkpoint below ``checkpoints``, so after
+    a stop each goes on where it was, whichever had got further. If one
+    fails, the others are stopped too and the error is raised, so that a
+    restart finds none of them still running.
+    """
+    running = []
+    try:
+        for name, start in LIVE_RESULTS.items():
+            running.append(start(read(), sinks(name), f"{checkpoints.rstrip('/')}/{name}", trigger))
+        waiting = list(running)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def start_ads_per_state_snapshots(messages: DataFrame, folder: str, checkpoint: str,
                                   trigger: dict | None = None, k: int = 10) -> StreamingQuery:
     """Replace ``folder`` with the current busiest-window table as headed CSV on

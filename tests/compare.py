@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["dealer_listings", "birth_counts", "us_ad_feed", "eu_ad_feed", "us_ad_csv"]
+TABLES = ["dealer_listings", "birth_counts", "us_ad_feed", "eu_ad_feed", "us_ad_csv", "tracked_listings"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
