@@ -1,8 +1,9 @@
 """Documents that contain passages of a benchmark, found even if words in them were exchanged.
 
-When at most k words of a passage were exchanged, one of any k + 1 separate
-parts of it is intact. Such parts are the seeds: their hashes are looked up in
-the documents, and around every hit the two texts are compared token by token.
+Seeds are spaced: a mask takes every (k + 1)-th token and ignores those between.
+When at most k words of a passage were exchanged, one of the k + 1 places where
+the mask can start meets none of them. The seeds' hashes are looked up in the
+documents, and around every hit the two texts are compared token by token.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from motorlens.llm.texts import hashes, id_and_text, map_texts, rolling
 
 #: Share of equal tokens that makes an overlap.
 SIMILARITY = 0.8
+#: Items of fewer tokens, such as "Yes", are found only where they are a whole line.
+SHORT = 3
 #: Tokens of a long item that suffice as an overlap.
 PASSAGE = 25
 #: Benchmark tokens that a task holds at a time; a larger benchmark is searched in several blocks.
@@ -36,17 +39,16 @@ def tokens(text: str) -> np.ndarray:
     return hashes(text.lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION).split())
 
 
-def seed_places(size: int) -> tuple[int, np.ndarray]:
-    """The length of an item's seeds and where they start, so that every overlap with the item holds one intact.
+def seed_places(size: int) -> tuple[int, int, np.ndarray]:
+    """An item's mask (tokens it takes, and how far they are apart) and where to lay it, so that every overlap keeps a seed.
 
-    An item of up to ``PASSAGE`` tokens is cut into one part more than tokens
-    may differ. A longer one also overlaps by any ``PASSAGE`` of its tokens;
-    its seeds start at every token and are as long as the longest run that is
-    sure to be equal.
+    A longer item than ``PASSAGE`` tokens also overlaps by any ``PASSAGE`` of
+    them, so its seeds start at every token.
     """
-    differing = min(size, PASSAGE) - math.ceil(SIMILARITY * min(size, PASSAGE) - 1e-9)
-    length = min(size, PASSAGE) // (differing + 1)
-    return length, np.arange(size - length + 1) if size > PASSAGE else np.arange(differing + 1) * length
+    part = min(size, PASSAGE)
+    stride = part - math.ceil(SIMILARITY * part - 1e-9) + 1
+    taken = part // stride
+    return taken, stride, np.arange(size - (taken - 1) * stride if size > PASSAGE else stride)
 
 
 def _chunks(sizes: np.ndarray) -> Iterator[slice]:
@@ -72,18 +74,22 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.starts = self.ends - self.sizes
         self.codes = np.concatenate([t for _, t in items])
-        places: dict[int, list[np.ndarray]] = {}
-        for size, start in zip(self.sizes.tolist(), self.starts):
-            length, at = seed_places(size)
-            places.setdefault(length, []).append(at + start)
+        self.lines: dict[bytes, list[int]] = {}
+        places: dict[tuple[int, int], list[np.ndarray]] = {}
+        for k, (size, start) in enumerate(zip(self.sizes.tolist(), self.starts)):
+            if size < SHORT:
+                self.lines.setdefault(items[k][1].tobytes(), []).append(k)
+                continue
+            *mask, at = seed_places(size)
+            places.setdefault(tuple(mask), []).append(at + start)
         self.seeds = []
-        for length, found in places.items():
+        for mask, found in places.items():
             at = np.concatenate(found)
-            marks = rolling(self.codes, length)[at]
+            marks = rolling(self.codes, *mask)[at]
             order = np.argsort(marks, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[marks >> np.uint64(64 - _FILTER_BITS)] = True
-            self.seeds.append((length, marks[order], at[order], seen))
+            self.seeds.append((mask, marks[order], at[order], seen))
 
     def overlaps(self, text: str) -> Iterator[tuple[int, int, int, float]]:
         """Items found in a text: item, first token in the text, tokens compared, share of equal ones."""
@@ -95,12 +101,23 @@ class Block:
                 best[k] = found
         for k, found in best.items():
             yield self.ids[k], *found
+        yield from self._whole_lines(text) if self.lines else ()
+
+    def _whole_lines(self, text: str) -> Iterator[tuple[int, int, int, float]]:
+        """Short items that are a line of the text, at the first such line."""
+        at, found = 0, set()
+        for line in map(tokens, text.split("\n")):
+            for k in self.lines.get(line.tobytes(), ()) if len(line) < SHORT else ():
+                if k not in found:
+                    found.add(k)
+                    yield self.ids[k], at, len(line), 1.0
+            at += len(line)
 
     def _hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that share a seed with the text, and how far the text's tokens are from theirs, in order."""
         places = [np.zeros(0, np.int64)]
-        for length, marks, at, seen in self.seeds:
-            own = rolling(codes, length)
+        for mask, marks, at, seen in self.seeds:
+            own = rolling(codes, *mask)
             here = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
             low, high = (np.searchsorted(marks, own[here], side) for side in ("left", "right"))
             here, low, sizes = (x[high > low] for x in (here, low, high - low))
@@ -163,8 +180,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``start_word`` and ``n_words`` tell where the best alignment lies and
     ``similarity`` the share of equal words, 0.8 or more over the whole item
-    or over ``PASSAGE`` words of a longer one. Words are compared without case
-    and punctuation. The benchmark is a query set searched in blocks of
+    or over ``PASSAGE`` words of a longer one. An item of fewer than ``SHORT``
+    words must be a whole line. Words are compared without case and punctuation. The benchmark is a query set searched in blocks of
     bounded size; every document is searched whole. Items or documents without
     a word match nothing.
     """

@@ -54,12 +54,12 @@ def hashes(items: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
-def rolling(codes: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` consecutive codes, put together from runs half as long."""
-    out, depth = codes[: len(codes) if len(codes) >= length else 0], 1
+def rolling(codes: np.ndarray, length: int, stride: int = 1) -> np.ndarray:
+    """From every place on, a 64-bit hash of ``length`` codes that lie ``stride`` apart, put together from runs half as long."""
+    out, depth = codes[: len(codes) if len(codes) > (length - 1) * stride else 0], 1
     while depth < length and len(out):
         step = min(depth, length - depth)
-        out = (out[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ out[step:]
+        out = (out[: -step * stride] * np.uint64(0x9E3779B97F4A7C15)) ^ out[step * stride :]
         out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         depth += step
     return out

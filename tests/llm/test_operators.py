@@ -193,7 +193,7 @@ def test_benchmark_passages_with_exchanged_words(spark, docs, nothing):
 
 def test_every_benchmark_item_with_a_fifth_of_its_words_exchanged_is_found():
     rng = random.Random(12)
-    items = [(size, prose(size, 900 + size).split()) for size in range(1, 61)]
+    items = [(size, prose(size, 900 + size).split()) for size in range(decontamination.SHORT, 61)]
     block = decontamination.Block([(k, decontamination.tokens(" ".join(words))) for k, words in items])
     for size, words in items:
         for trial in range(12):
@@ -256,6 +256,14 @@ def test_toxicity_in_other_languages(spark):
     assert kept.filter("toxic = 1").count() <= 2 and kept.count() >= 760
 
 
+def test_very_short_items_must_be_a_whole_line(spark):
+    texts = ["I said yes to it", "Is it so?\nYes.\nGood\nyes", "yes and no", ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Good!")], "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in decontamination.contaminated(table, benchmark).collect()}
+    assert found == {(1, 1, 3, 1), (1, 2, 4, 1)}
+
+
 def test_names_and_long_runs_are_no_credentials(spark):
     """Lines that only look like assignments of a secret, and a run without a space whose characters vary in width."""
     lines = ["Author: Tolkien", "Written by author: McDonald", "Secretary: Müller", "Authority: EPA", "authorized: 14:30h", "SECRETARY: SMITH-2",
