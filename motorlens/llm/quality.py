@@ -14,10 +14,18 @@ MIN_WORDS = 50
 MIN_KEPT = 0.6
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 SPACES = "\x20\t\n\r\x0b\x0c"
+#: Phrases of page furniture in the languages of the corpus. They count where they make up much of a line.
 BOILERPLATE = re.compile(
-    r"(?i)\b(licen[sc]ed under|all rights reserved|copyright|cookie policy|privacy policy|terms of (?:use|service)|"
-    r"subscribe to|sign up|log ?in|click here|read more|share this|javascript is disabled)\b"
+    r"\b(?:licen[sc]ed under|all rights reserved|copyright|cookie policy|privacy policy|terms of (?:use|service)|subscribe to|sign up|log ?in|"
+    r"click here|read more|share this|javascript is disabled|(?:diese seite|wir|unsere website) (?:nutzen|verwende[nt]) cookies|alle rechte vorbehalten|"
+    r"datenschutzerklärung|nutzungsbedingungen|impressum|newsletter abonnieren|mehr lesen|weiterlesen|jetzt anmelden|tous droits réservés|"
+    r"politique de confidentialité|mentions légales|conditions d'utilisation|en savoir plus|lire la suite|s'inscrire|se connecter|"
+    r"todos los derechos reservados|política de (?:privacidad|cookies)|aviso legal|condiciones de uso|leer más|iniciar sesión|suscríbete)\b"
 )
+#: What a sentence, a heading's colon or a closing quotation ends with.
+CLOSED = re.compile(r"[.!?:;…。！？][\"'”’»)\]]*\s*$")
+#: Lines of fewer words that no sentence sign closes are menu entries or labels, if they stand in a run of such lines.
+LABEL_WORDS, LABEL_RUN = 5, 3
 NAVIGATION = re.compile(r"\s[|>»•·/]\s|^\s*[|•·»]")
 
 
@@ -31,7 +39,7 @@ def line_fault(line: str, seen: bool) -> str | None:
         return "repeated"
     if len(NAVIGATION.findall(line)) * 4 >= len(words) > 1:
         return "navigation"
-    if BOILERPLATE.search(line) and len(words) <= 30:
+    if sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line.lower())) * 3 >= len(words):
         return "boilerplate"
     if len(SYMBOLS.findall(line)) * 10 > size:
         return "symbols"
@@ -42,11 +50,27 @@ def line_fault(line: str, seen: bool) -> str | None:
     return None
 
 
+def label_lines(lines: list[str]) -> set[int]:
+    """Which lines belong to a run of short ones without a closing sign; blank lines don't end a run."""
+    found, run = set(), []
+    for k, line in enumerate([*lines, "The end."]):
+        if not line.strip():
+            continue
+        if len(line.split(None, LABEL_WORDS)) < LABEL_WORDS and not CLOSED.search(line):
+            run.append(k)
+            continue
+        if len(run) >= LABEL_RUN:
+            found.update(run)
+        run = []
+    return found
+
+
 def clean_lines(text: str) -> tuple[str, int]:
     """The text of the lines that pass, and the number of words in them."""
-    kept, seen, n = [], set(), 0
-    for line in text.split("\n"):
-        if line_fault(line, line in seen) is None:
+    kept, seen, n, lines = [], set(), 0, text.split("\n")
+    labels = label_lines(lines)
+    for k, line in enumerate(lines):
+        if k not in labels and line_fault(line, line in seen) is None:
             kept.append(line)
             n += len(line.split())
         seen.add(line)
@@ -95,8 +119,9 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``base_failed`` marks fewer than ``MIN_WORDS`` words, or more than half of
     them in three-word runs that repeat. Otherwise lines that are repeated,
-    navigation, boilerplate, full of symbols, shouted or repetitive are
-    removed, and the document is kept if enough of it is left. A NULL text is
+    navigation, mostly boilerplate, full of symbols, shouted or repetitive are
+    removed, and so are runs of short
+    lines that no sentence sign closes. The document is kept if enough of it is left. A NULL text is
     an empty one, which fails. Every row is judged by itself.
     """
     def rows_of(part):

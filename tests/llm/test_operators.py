@@ -221,6 +221,8 @@ def test_quality_measures(docs):
         row = got[doc_id]
         assert (row.n_words, row.n_repeat_words, row.base_failed) == (len(own), len(hit), failed)
         assert row.word_chars == sum(len(w.decode()) for w in own) and not (failed and row.kept)
+        lines = [line for line in (text or "").split("\n") if line.encode().split()]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
     assert got[5].kept and quality.clean_lines("Home | News | Shop\nA good line of text.\nA good line of text.")[0] == "A good line of text."
 
 
@@ -264,6 +266,16 @@ def test_very_short_items_must_be_a_whole_line(spark):
     assert found == {(1, 1, 3, 1), (1, 2, 4, 1)}
 
 
+def test_lines_of_prose_stay_and_page_furniture_goes():
+    prose_lines = ["She wanted to read more books about the history of her town.", "Er wollte mehr lesen, doch die Bücherei der kleinen Stadt war schon zu.",
+                   "A verse without a sign\nat its end", "Results:\nThree runs were made."]
+    for text in prose_lines:
+        assert quality.clean_lines(text)[0] == text
+    furniture = ["Read more", "Alle Rechte vorbehalten", "En savoir plus", "Iniciar sesión", "Home\nProducts\n\nAbout us\nContact", "© 2020 Copyright, all rights reserved"]
+    for text in furniture:
+        assert quality.clean_lines(f"{text}\nA sentence stays.")[0].strip() == "A sentence stays."
+
+
 def test_names_and_long_runs_are_no_credentials(spark):
     """Lines that only look like assignments of a secret, and a run without a space whose characters vary in width."""
     lines = ["Author: Tolkien", "Written by author: McDonald", "Secretary: Müller", "Authority: EPA", "authorized: 14:30h", "SECRETARY: SMITH-2",
@@ -307,6 +319,16 @@ def test_conversations_from_quotes(spark):
                    5: (5, 0, None, "Is it ready?"), 6: (6, 0, None, "Alone"), 7: (7, 0, None, ""), 8: (1, 1, 1, "")}
 
 
+def test_parts_of_messages_find_them(spark):
+    # Invented mail: a reply that quotes one paragraph rewrapped, one that answers between quotes, one that quotes a line too short to tell.
+    first = "The garden gate is broken again.\n\nCould someone bring\nthe long ladder on Friday?\n\nOk?"
+    rows = [(1, first), (2, "I can.\n> Could someone bring the long\n> ladder on Friday?"), (3, "> The garden gate is broken again.\nSince when?\n> the long ladder on Friday?\nNo."),
+            (4, "Yes\n> Ok?"), (5, "Since Monday, I fear.\n> Since when?\n>> The garden gate is broken again."), (6, "Could someone bring\nthe long ladder on Friday?")]
+    got = {r.message_id: (r.conversation_id, r.turn, r.parent_id)
+           for r in quotes.conversations_from_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: (1, 0, None), 2: (1, 1, 1), 3: (1, 1, 1), 4: (4, 0, None), 5: (5, 0, None), 6: (6, 0, None)}
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 40
     rows = [(1, "http://a.example/", page), (2, None, page), (3, "u", "short"), (4, "v", "short"), (5, "w", None), (6, "x", page + "\r\n\r\n"), (7, "y", prose(40000, 3))]
