@@ -13,6 +13,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from motorlens.operators.graph import join_hot
 #: A snapshot has this many buckets at least, and so many digests in one on average at most.
 BUCKETS = 256
 BUCKET_DIGESTS = 1 << 19
+#: Up to so many digests, texts are looked for by a filter that every task holds (about 60 MB); beyond, by a join.
+HELD_DIGESTS = 50_000_000
 
 
 def sha256(text: Column) -> Column:
@@ -48,10 +51,13 @@ def _groups(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.count(F.lit(1)).alias("size"))
 
 
+def _place(digest: str, buckets: int) -> tuple[Column, Column]:
+    """A digest's bucket and its 64-bit key there."""
+    return F.pmod(F.xxhash64(digest), F.lit(buckets)).cast("int").alias("bucket"), F.xxhash64(F.lit(1), digest).alias("key")
+
+
 def _keyed(digests: DataFrame, buckets: int) -> DataFrame:
-    """Each digest with its bucket and its 64-bit key there."""
-    return digests.select("digest", F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket"),
-                          F.xxhash64(F.lit(1), "digest").alias("key"))
+    return digests.select("digest", *_place("digest", buckets))
 
 
 def _keys(rows: pa.Table) -> np.ndarray:
@@ -64,16 +70,18 @@ def _built(rows: pa.Table) -> pa.Table:
         made._asdict().items(), (pa.int32(), pa.int32(), pa.binary()))}})
 
 
+def _filters(digests: DataFrame, buckets: int) -> DataFrame:
+    return _keyed(digests, buckets).select("bucket", "key").groupBy("bucket").applyInArrow(
+        _built, "bucket int, seed int, segment int, slots binary")
+
+
 def take_snapshot(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   digest: Callable[[Column], Column] = sha256) -> Snapshot:
     """Digest all documents and build the filters, each from one bucket of digests."""
     texts = id_and_text(docs, id_col, text_col)
     digests = _digests(texts, digest)
     buckets = max(BUCKETS, digests.count() // BUCKET_DIGESTS)
-    keyed = _keyed(digests.select("digest").distinct(), buckets)
-    filters = keyed.select("bucket", "key").groupBy("bucket").applyInArrow(
-        _built, "bucket int, seed int, segment int, slots binary")
-    return Snapshot(texts, digests, stored(filters, "filters"), buckets)
+    return Snapshot(texts, digests, stored(_filters(digests.select("digest").distinct(), buckets), "filters"), buckets)
 
 
 def _screened(rows: pa.Table, filters: pa.Table) -> pa.Table:
@@ -96,10 +104,31 @@ def screen(digests: DataFrame, snapshot: Snapshot) -> DataFrame:
         _screened, f"digest {digests.schema['digest'].dataType.simpleString()}")
 
 
+def _with_digest_among(texts: DataFrame, digests: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """The texts that have one of these digests, and perhaps a few others."""
+    marked, n = texts.withColumn("digest", digest(F.col("text"))), digests.count()
+    if n > HELD_DIGESTS:
+        return join_hot(marked, digests, "digest", "doc_id")
+    buckets = 1 + n // BUCKET_DIGESTS
+    rows = _filters(digests, buckets).collect()
+    held = texts.sparkSession.sparkContext.broadcast({r["bucket"]: FuseFilter(*(r[k] for k in FuseFilter._fields)) for r in rows})
+
+    @F.pandas_udf("boolean")
+    def among(bucket: pd.Series, key: pd.Series) -> pd.Series:
+        found, keys = np.zeros(len(key), bool), key.to_numpy().view(np.uint64)
+        for k in bucket.unique():
+            if k in held.value:
+                here = (bucket == k).to_numpy()
+                found[here] = held.value[k].may_hold(keys[here])
+        return pd.Series(found)
+
+    return marked.filter(among(*_place("digest", buckets)))
+
+
 def _equal_texts(texts: DataFrame, digests: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """The texts of these digests, one row for each that differs in a byte. Copies are put together before they move on."""
-    found = join_hot(texts.withColumn("digest", digest(F.col("text"))), digests, "digest", "doc_id")
-    return found.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return _with_digest_among(texts, digests, digest).groupBy("digest", "text").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
 
 
 def exact_duplicates(delivery: DataFrame, snapshot: Snapshot, id_col: str = "doc_id", text_col: str = "text",
@@ -125,8 +154,7 @@ def exact_duplicates(delivery: DataFrame, snapshot: Snapshot, id_col: str = "doc
     groups = stored(_equal_texts(both, suspects, digest).drop("text"), "equal-texts")
     mixed = stored(groups.groupBy("digest").count().filter("count > 1").select("digest"), "mixed-digests")
     if not mixed.isEmpty():  # different texts with one digest: their documents are told apart by the text
-        apart = join_hot(both.withColumn("digest", digest(F.col("text"))), mixed, "digest", "doc_id")
-        apart = apart.join(_equal_texts(both, mixed, digest), ["digest", "text"]).drop("text")
+        apart = _with_digest_among(both, mixed, digest).join(mixed, "digest", "left_semi").join(_equal_texts(both, mixed, digest), ["digest", "text"]).drop("text")
         marks, groups = (t.join(mixed, "digest", "left_anti") for t in (marks, groups))
     found = marks.join(groups, "digest", "left").select(
         "digest", "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

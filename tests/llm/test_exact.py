@@ -37,7 +37,9 @@ def plain(rows):
 
 @pytest.mark.parametrize("digest", [exact.sha256, first_byte])
 @pytest.mark.parametrize("before, now", [(STORED, DELIVERED), ([], DELIVERED), (STORED, []), ([], [])])
-def test_duplicates_equal_those_found_by_text(spark, digest, before, now):
+@pytest.mark.parametrize("held", [exact.HELD_DIGESTS, 0])
+def test_duplicates_equal_those_found_by_text(spark, monkeypatch, held, digest, before, now):
+    monkeypatch.setattr(exact, "HELD_DIGESTS", held)
     found = exact.exact_duplicates(frame(spark, now), exact.take_snapshot(frame(spark, before), digest=digest), digest=digest)
     rows = found.collect()
     assert sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows), key=str) == plain(before + now)
