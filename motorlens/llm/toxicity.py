@@ -10,6 +10,7 @@ it may learn from. Its posterior labels train a linear classifier.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.llm.texts import stored
@@ -45,8 +46,12 @@ STEM = 5
 LABELLED = 20_000
 #: A typical word is so many times as frequent in toxic documents as in others,
 TYPICAL_RATIO = 10
-#: and occurs in so many toxic documents, and in this share of them, at least.
+#: occurs in so many toxic documents, and in this share of them, at least,
 TYPICAL_DOCUMENTS, TYPICAL_SHARE = 5, 0.002
+#: and differs from others by a likelihood ratio (G squared) that chance won't reach among 100,000 words.
+SIGNIFICANT = 20
+#: Odd multipliers; each orders a text's runs of three words anew, and near copies mostly share the first run of an order.
+ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Different words that a task counts before it passes them on.
 COUNTED = 300_000
 #: Documents the classifier is fitted on, about, chosen by a hash of their id.
@@ -145,23 +150,50 @@ def labelled_sample(labels: DataFrame) -> DataFrame:
         "tried", F.pmod(F.xxhash64("doc_id", F.lit("tried")), F.lit(3)) == 0), "labelled")
 
 
+def first_runs(text: str | None) -> list[int]:
+    """The smallest hash of a text's runs of three words, in each of the ``ORDERS``."""
+    words = WORD.findall((text or "").lower())
+    runs = np.array([zlib.crc32("\x20".join(words[i : i + 3]).encode()) for i in range(max(len(words) - 2, 1))], np.uint64)
+    return [int((runs * order >> np.uint64(20)).min()) for order in ORDERS]
+
+
+def without_copies(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The labelled sample with one document of each group of equal or nearly equal texts.
+
+    Otherwise every rare word of a toxic text that was copied often would
+    look typical of toxic texts.
+    """
+    runs = F.pandas_udf(lambda texts: texts.map(first_runs), "array<long>")
+    known = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select(*marks.columns, F.posexplode(runs("text")).alias("order", "run"))
+    first = F.min("doc_id").over(Window.partitionBy("order", "run"))
+    alone = known.withColumn("first", first).groupBy(*marks.columns).agg(F.min("first").alias("first"))
+    return stored(alone.filter("first = doc_id").drop("first"), "labelled")
+
+
 def typical_words(docs: DataFrame, marks: DataFrame) -> list[str]:
     """Words and stems that documents marked as toxic have far more often than others. Whole words end in a space.
 
     ``docs`` has ``doc_id`` and ``text``; ``marks`` is (part of) a labelled sample. Only the typical words return.
     """
-    known = docs.filter("text is not null").join(F.broadcast(marks.select("doc_id", "toxic")), "doc_id")
+    known = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(marks.select("doc_id", "toxic")), "doc_id")
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     counts = known.select("text", "toxic").mapInArrow(_counted_words, "word string, toxic long, other long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     # One more document on the other side keeps a word that was met by chance from looking certain.
     typical = counts.filter(F.col("toxic") >= max(TYPICAL_DOCUMENTS, TYPICAL_SHARE * toxic)).filter(
-        F.col("toxic") * (other + 1) >= TYPICAL_RATIO * (F.col("other") + 1) * (toxic + 1))
+        F.col("toxic") * (other + 1) >= TYPICAL_RATIO * (F.col("other") + 1) * (toxic + 1)).filter(
+        _likelihood_ratio(F.col("toxic"), F.col("other"), toxic / max(toxic + other, 1)) >= SIGNIFICANT)
     found = {row["word"] for row in typical.select("word").collect()}
     return sorted(word for word in found if len(word) <= STEM or word[:STEM] not in found)
 
 
+def _likelihood_ratio(toxic: Column, other: Column, share: float) -> Column:
+    """How far a word's documents are from holding the usual share of toxic ones."""
+    part = lambda n, usual: F.when(n > 0, n * F.log(n / (toxic + other) / usual)).otherwise(0.0)
+    return 2 * (part(toxic, share) + part(other, 1 - share))
+
+
 def _moments(table: DataFrame) -> tuple[int, np.ndarray]:
     """The number of documents and, for each pair of voters, in how many both fire. One row per voter pair returns."""
     fired = table.select(F.expr("filter(transform(votes, (v, i) -> if(v > 0, i, -1)), i -> i >= 0)").alias("on"))
@@ -278,7 +310,7 @@ def _learned(docs: DataFrame, labels: DataFrame | None, learn_from: Column | Non
     """The votes on all documents, the typical words among the voters, and the model."""
     known = F.lit(True) if learn_from is None else learn_from
     labels = None if labels is None else labels.filter(known)
-    marks = None if labels is None else labelled_sample(labels)
+    marks = None if labels is None else without_copies(docs, labelled_sample(labels))
     typical = [] if marks is None else typical_words(docs, marks)
     voted = stored(docs.select("doc_id", votes(F.col("text"), typical).alias("votes")), "votes")
     share = None if labels is None else labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]

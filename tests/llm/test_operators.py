@@ -258,6 +258,24 @@ def test_toxicity_in_other_languages(spark):
     assert kept.filter("toxic = 1").count() <= 2 and kept.count() >= 760
 
 
+def test_words_of_a_copied_toxic_text_are_not_typical(spark):
+    # Made-up texts: one toxic text has 40 near copies, so its rare words occur in many toxic documents and in no others.
+    rng, rows = random.Random(10), []
+    copied = [f"rare{chr(97 + k % 26)}{chr(97 + k // 26)}word" for k in range(200)]
+    for k in range(600):
+        words, toxic = prose(rng.randint(10, 200), k).split(), k % 10 == 0 or k >= 560
+        if k >= 560:
+            words = list(copied)
+            words[rng.randrange(200)] = "changed"
+        for _ in range(2 if toxic else 0):
+            words.insert(rng.randrange(len(words)), "schuftük")
+        rows.append((k, " ".join(words), int(toxic)))
+    table = spark.createDataFrame([*rows, (600, None, 0), (601, "", 0)], "doc_id long, text string, toxic int")
+    marks = toxicity.without_copies(table, toxicity.labelled_sample(table))
+    assert marks.filter("doc_id >= 560 and toxic = 1").count() <= 3 and marks.filter("doc_id < 560").count() >= 550
+    assert set(toxicity.typical_words(table, marks)) == {"schuf"}
+
+
 def test_very_short_items_must_be_a_whole_line(spark):
     texts = ["I said yes to it", "Is it so?\nYes.\nGood\nyes", "yes and no", ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
