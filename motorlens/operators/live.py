@@ -211,6 +211,34 @@ def feed_gaps(stretches: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame
         "state", "silent_from", "silent_until", "seconds")
 
 
+#: The fields that ads are counted by, in every combination.
+CUBE_FIELDS = ("state", "manufacturer", "condition")
+
+
+def ad_cube(ads: DataFrame) -> DataFrame:
+    """Ads and their prices per hour of record time, for every subset of ``CUBE_FIELDS`` and each combination of values.
+
+    ``by_<field>`` tells whether a field belongs to the subset, since NULL is
+    also a value of its own. Ads are first counted by all fields at once; the
+    subtotals add up those counts.
+    """
+    priced = (F.col("price") > 0) & (F.col("price") < 500_000)
+    cells = ads.groupBy(F.window("timestamp", "1 hour").alias("w"), *CUBE_FIELDS).agg(
+        F.count(F.lit(1)).alias("ads"), F.count_if(priced).alias("priced_ads"),
+        F.coalesce(F.sum(F.when(priced, F.col("price").cast("double"))), F.lit(0.0)).alias("price_sum"))
+    subsets = F.array(*(F.struct(*(F.lit(bool(n >> k & 1)).alias(f"by_{f}") for k, f in enumerate(CUBE_FIELDS))) for n in range(8)))
+    rows = cells.select(F.col("w.start").alias("hour"), *CUBE_FIELDS, "ads", "priced_ads", "price_sum", F.inline(subsets))
+    return ad_cube_totals(rows.select(
+        "hour", *(F.col(f"by_{f}") for f in CUBE_FIELDS), *(F.when(F.col(f"by_{f}"), F.col(f)).alias(f) for f in CUBE_FIELDS),
+        "ads", "priced_ads", "price_sum"))
+
+
+def ad_cube_totals(parts: DataFrame) -> DataFrame:
+    """One row per hour, subset and combination of values, from counts of parts of the feed."""
+    return parts.groupBy("hour", *(f"by_{f}" for f in CUBE_FIELDS), *CUBE_FIELDS).agg(
+        *(F.sum(c).alias(c) for c in ("ads", "priced_ads", "price_sum")))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the feed statistics over the raw message tables.
 
@@ -296,3 +324,11 @@ WITH a AS (SELECT DISTINCT state, timestamp AS t FROM ({DECODE_US_ADS_SQL})),
 SELECT state, t AS silent_from, n AS silent_until, (epoch_us(coalesce(n, newest)) - epoch_us(t)) / 1e6 AS seconds
 FROM g WHERE epoch_us(coalesce(n, newest)) - epoch_us(t) > {MAX_SILENCE * 1_000_000}
 """
+
+_PRICED = "FILTER (WHERE price > 0 AND price < 500000)"
+AD_CUBE_SQL = _us(
+    "SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS hour, grouping(state) = 0 AS by_state, "
+    "grouping(manufacturer) = 0 AS by_manufacturer, grouping(condition) = 0 AS by_condition, state, manufacturer, condition, "
+    f"count(*) AS ads, count(*) {_PRICED} AS priced_ads, CAST(coalesce(sum(price) {_PRICED}, 0) AS DOUBLE) AS price_sum "
+    "FROM ads GROUP BY time_bucket(INTERVAL 1 HOUR, timestamp), CUBE (state, manufacturer, condition)"
+)

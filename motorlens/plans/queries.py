@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from motorlens.functions.messages import encode_json
 from motorlens.functions.parsing import read_as
-from motorlens.operators import cleaning, comparisons, dealers, dedup, feeds, inventory, live, market, models, pricing
+from motorlens.operators import cleaning, comparisons, dealers, dedup, feeds, forecasts, inventory, live, market, models, pricing
 from motorlens.plans.listing_report import listing_report
 from motorlens.session import new_work_dir
 from motorlens.sources import files, messages
 from motorlens.sources.ad_store import AdStore
+from motorlens.sources.day_summaries import DaySummaries
 from motorlens.streaming import jobs
 
 ONCE = {"availableNow": True}
@@ -524,6 +525,14 @@ def feed_gaps_stream(spark, tables):
     return messages.read_file_topic(spark, gaps.path, latest_only=True).drop("batch_id")
 
 
+def ad_cube_stream(spark, tables):
+    """Streaming job: hourly ads and prices by state, manufacturer and condition, with all subtotals."""
+    work = new_work_dir(spark, "ad_cube_stream")
+    counts = messages.TableSink(f"{work}/ad_cube")
+    jobs.start_ad_cube(_us_stream(spark, tables), [counts], f"{work}/checkpoints/ad_cube", ONCE).awaitTermination()
+    return live.ad_cube_totals(messages.read_file_topic(spark, counts.path))
+
+
 def live_ads_job(spark, tables):
     """Replay the raw US ad export to the ad topic and keep four live results from it; return the final ones."""
     work = new_work_dir(spark, "live_ads_job")
@@ -592,6 +601,18 @@ def price_as_of_listing(spark, tables):
     return comparisons.price_as_of_listing(listings(spark, tables))
 
 
+def vehicles_in_any_period(spark, tables):
+    """About how many vehicles were advertised in each period of whole months, from stored summaries of its days."""
+    summaries = DaySummaries(spark, f"{new_work_dir(spark, 'vehicles_in_any_period')}/days")
+    summaries.add(listings(spark, tables))
+    return summaries.vehicles_by_months()
+
+
+def brand_volume_forecast(spark, tables):
+    """Expected ads of each brand in the twelve months from July 2020 on, beside those that came."""
+    return forecasts.brand_volume_forecast(listings(spark, tables))
+
+
 # ---------------------------------------------------------------- batch job
 
 def listing_report_job(spark, tables):

@@ -156,6 +156,16 @@ def start_feed_gaps(messages: DataFrame, sinks: Sequence, checkpoint: str, max_s
                    lambda stretches: live.feed_gaps(stretches, max_silence))
 
 
+def start_ad_cube(messages: DataFrame, sinks: Sequence, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count each trigger's messages by hour, state, manufacturer and condition, with all subtotals.
+
+    No state is kept: counts of different triggers add up (``live.ad_cube_totals``), so
+    a message may come as late as it likes and a trigger costs only its own messages.
+    """
+    ads = feeds.decode_us_ads(messages, columns=["timestamp", *live.CUBE_FIELDS, "price"])
+    return fan_out(ads, sinks, "append", checkpoint, trigger, "ad_cube", live.ad_cube)
+
+
 #: The live results kept from the US ad topic, by the topic that each is published to.
 LIVE_RESULTS = {"vin_check": start_vin_check, "avg_mileage": start_avg_mileage, "exc_condition": start_excellent_condition,
                 "ads_per_state": start_ads_per_state}
