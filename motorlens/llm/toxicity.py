@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.llm.texts import stored
@@ -164,10 +164,10 @@ def without_copies(docs: DataFrame, marks: DataFrame) -> DataFrame:
     look typical of toxic texts.
     """
     runs = F.pandas_udf(lambda texts: texts.map(first_runs), "array<long>")
-    known = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select(*marks.columns, F.posexplode(runs("text")).alias("order", "run"))
-    first = F.min("doc_id").over(Window.partitionBy("order", "run"))
-    alone = known.withColumn("first", first).groupBy(*marks.columns).agg(F.min("first").alias("first"))
-    return stored(alone.filter("first = doc_id").drop("first"), "labelled")
+    known = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("doc_id", F.posexplode(runs("text")).alias("order", "run"))
+    # The document with the smallest id of its group comes first in every order.
+    firsts = known.groupBy("order", "run").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    return stored(marks.join(firsts.filter(F.col("count") >= len(ORDERS)), "doc_id", "left_semi"), "labelled")
 
 
 def typical_words(docs: DataFrame, marks: DataFrame) -> list[str]:
