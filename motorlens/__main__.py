@@ -55,7 +55,7 @@ def _stream(args) -> None:
     else:
         sinks = [messages.FileTopic(os.path.join(args.output, out_topic))]
     if args.console:
-        sinks.append(messages.ConsoleSink())
+        sinks.append(jobs.console(args.job))
     trigger = {"availableNow": True} if args.once else None
     us = _source(spark, args, args.us_topic)
     if args.job == "combined_mileage":
